@@ -20,7 +20,12 @@ from starforge.plans.warehouse import (
     build_state_dim,
 )
 
-ARRIVALS = F.count(F.lit(1)).alias("arrivals")
+
+
+def arrivals_count():
+    """count(*) named arrivals."""
+    return F.count(F.lit(1)).alias("arrivals")
+
 MONTH = ["arrive_year", "arrive_month"]
 # File months every delivery covers: the 24 months from 2015-01 to 2016-12.
 FIRST_FILE_MONTH = (2015, 1)
@@ -37,14 +42,14 @@ def state_by_code(states: DataFrame) -> DataFrame:
 
 
 def seasonal_trend(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    counts = fact.groupBy(*MONTH, "pers_country_resid", "visa").agg(ARRIVALS)
+    counts = fact.groupBy(*MONTH, "pers_country_resid", "visa").agg(arrivals_count())
     named = lookup_join(counts, country_names(countries, "pers_country_resid"),
                         "pers_country_resid", "left")
     return named.select(*MONTH, "pers_country_resid", "country", "visa", "arrivals")
 
 
 def regional_trend(fact: DataFrame, states: DataFrame) -> DataFrame:
-    counts = fact.groupBy(F.col("arrive_to_state").alias("state_code")).agg(ARRIVALS)
+    counts = fact.groupBy(F.col("arrive_to_state").alias("state_code")).agg(arrivals_count())
     joined = lookup_join(counts, state_by_code(states), "state_code", "left")
     return joined.select(
         "state_code", "state", "arrivals", "pop_total",
@@ -54,13 +59,13 @@ def regional_trend(fact: DataFrame, states: DataFrame) -> DataFrame:
 
 def demographic_trend(fact: DataFrame) -> DataFrame:
     band = (F.floor(F.col("pers_age") / F.lit(10)) * F.lit(10)).cast("int").alias("age_band")
-    return (fact.groupBy(band, F.col("pers_gender").alias("gender"), "visa").agg(ARRIVALS)
+    return (fact.groupBy(band, F.col("pers_gender").alias("gender"), "visa").agg(arrivals_count())
             .select("age_band", "gender", "visa", "arrivals"))
 
 
 def rollup_counts(fact: DataFrame) -> DataFrame:
     """Arrivals per year-month-mode, year-month, year and overall in one aggregation."""
-    grouped = fact.rollup(*MONTH, "arrive_by").agg(ARRIVALS, F.grouping_id().alias("_gid"))
+    grouped = fact.rollup(*MONTH, "arrive_by").agg(arrivals_count(), F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "year_month_mode")
              .when(F.col("_gid") == 1, "year_month")
              .when(F.col("_gid") == 3, "year")
@@ -82,12 +87,12 @@ def monthly_shares(counts: DataFrame, group: str, rank_as: str) -> DataFrame:
 
 
 def port_traffic(fact: DataFrame) -> DataFrame:
-    counts = fact.groupBy(*MONTH, "arrive_port").agg(ARRIVALS)
+    counts = fact.groupBy(*MONTH, "arrive_port").agg(arrivals_count())
     return monthly_shares(counts, "arrive_port", "port_rank")
 
 
 def top_ports(fact: DataFrame, k: int = 10) -> DataFrame:
-    counts = fact.groupBy(*MONTH, "arrive_port").agg(ARRIVALS)
+    counts = fact.groupBy(*MONTH, "arrive_port").agg(arrivals_count())
     order = Window.partitionBy(*MONTH).orderBy(F.col("arrivals").desc(), F.col("arrive_port").asc())
     ranked = counts.withColumn("position", F.row_number().over(order))
     return ranked.where(F.col("position") <= k).select(
@@ -95,7 +100,7 @@ def top_ports(fact: DataFrame, k: int = 10) -> DataFrame:
 
 
 def airline_shares(air_fact: DataFrame) -> DataFrame:
-    counts = air_fact.groupBy(*MONTH, "arrive_airline").agg(ARRIVALS)
+    counts = air_fact.groupBy(*MONTH, "arrive_airline").agg(arrivals_count())
     return monthly_shares(counts, "arrive_airline", "airline_rank")
 
 
@@ -126,7 +131,7 @@ def state_moving_average(fact: DataFrame, first: tuple[int, int] = FIRST_FILE_MO
     Empty months come from exploding a fixed list of months per distinct state
     (a generator, not a join); the counts join back null-safely.
     """
-    counts = fact.groupBy("arrive_to_state", *MONTH).agg(ARRIVALS)
+    counts = fact.groupBy("arrive_to_state", *MONTH).agg(arrivals_count())
     months = F.array(*[F.struct(F.lit(y).alias("arrive_year"), F.lit(m).alias("arrive_month"))
                        for y, m in month_spine(first, last)])
     spine = (counts.select("arrive_to_state").distinct()
@@ -151,7 +156,7 @@ def state_moving_average(fact: DataFrame, first: tuple[int, int] = FIRST_FILE_MO
 def birth_mismatch(fact: DataFrame, countries: DataFrame) -> DataFrame:
     resid, birth = F.col("pers_country_resid"), F.col("pers_country_birth")
     counts = (fact.where(resid.isNotNull()).groupBy("pers_country_resid")
-              .agg(ARRIVALS,
+              .agg(arrivals_count(),
                    F.count_if(birth.isNotNull() & (birth != resid)).alias("born_elsewhere"),
                    F.count_if(birth.isNull()).alias("unknown_birth")))
     named = lookup_join(counts, country_names(countries, "pers_country_resid"),
