@@ -10,15 +10,16 @@ import pytest
 
 from conftest import assert_matches_sql
 
-PLAN_MODULES = ["warehouse", "trends", "audits", "profiling", "labels", "airports", "climate",
-                "stays", "joins"]
+PLAN_MODULES = ["plans.warehouse", "plans.trends", "plans.audits", "plans.profiling",
+                "plans.labels", "plans.airports", "plans.climate", "plans.stays", "plans.joins",
+                "streaming.arrivals"]
 
 
 def _pairs():
     out = []
     for name in PLAN_MODULES:
         try:
-            mod = importlib.import_module(f"starforge.plans.{name}")
+            mod = importlib.import_module(f"starforge.{name}")
         except ModuleNotFoundError:
             continue
         for attr in sorted(dir(mod)):
