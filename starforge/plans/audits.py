@@ -23,7 +23,6 @@ from starforge.plans.warehouse import (
     STAGE_COUNTRIES_SQL,
     STAGE_TEMPERATURES_SQL,
     Warehouse,
-    build_date_dim,
     shape_airports,
     shape_temperatures,
 )
@@ -161,12 +160,20 @@ TABLE_REFERENCES: list[tuple[str, str, str, str]] = [
 ]
 
 
-def contract_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Types, keys, not-null columns and references of the six tables, one row per check."""
+def contract_checks(tables: dict[str, DataFrame],
+                    schemas: dict[str, DataFrame] | None = None,
+                    fact_refs: DataFrame | None = None) -> DataFrame:
+    """Types, keys, not-null columns and references of the six tables, one row per check.
+
+    `schemas` may give the full tables for the type checks (their schemas only
+    are read) while `tables` holds just the columns the data checks use;
+    `fact_refs` may give the fact's referencing columns from the raw records.
+    """
     spark = next(iter(tables.values())).sparkSession
+    typed = schemas or tables
     type_rows = []
     for table, columns in TABLE_TYPES.items():
-        actual = {f.name: f.dataType.simpleString() for f in tables[table].schema.fields}
+        actual = {f.name: f.dataType.simpleString() for f in typed[table].schema.fields}
         for column, declared in columns:
             type_rows.append((f"type:{table}.{column}", 0 if actual.get(column) == declared else 1))
     checks = [spark.createDataFrame(type_rows, "check string, violations bigint")]
@@ -176,7 +183,8 @@ def contract_checks(tables: dict[str, DataFrame]) -> DataFrame:
             checks.append(quality.not_null_check(f"not_null:{table}.{column}", tables[table],
                                                  [column]))
     for table, column, target, target_col in TABLE_REFERENCES:
-        checks.append(quality.reference_check(f"ref:{table}.{column}", tables[table], column,
+        source = fact_refs if table == "i94data" and fact_refs is not None else tables[table]
+        checks.append(quality.reference_check(f"ref:{table}.{column}", source, column,
                                               tables[target], target_col))
     return quality.report(checks)
 
@@ -261,9 +269,14 @@ def temperature_arrival_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_contract(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    tables = wh.tables()
-    tables["date"] = build_date_dim(wh.records_of("arrive_date", "depart_date"))
-    return contract_checks(tables)
+    full = wh.tables()
+    data = dict(full)
+    # Row checks of the fact use its id and arrival date; reference checks count distinct
+    # values, which need no deduplication.
+    data["i94data"] = wh.fact_of("i94_id", "arrive_date")
+    refs = wh.records_of("arrive_date", "depart_date", "pers_country_birth",
+                         "pers_country_resid", "arrive_to_state")
+    return contract_checks(data, full, refs)
 
 
 # Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------

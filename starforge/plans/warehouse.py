@@ -236,17 +236,24 @@ class Warehouse:
         }
 
 
-def gate_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """The ten blocking checks: keys unique and non-null, country codes resolvable."""
+def gate_checks(tables: dict[str, DataFrame], codes: DataFrame | None = None) -> list[DataFrame]:
+    """The ten blocking checks: keys unique and non-null, country codes resolvable.
+
+    `codes` may supply the fact's country codes from the raw records (copies
+    included): the reference checks count distinct values, which copies cannot change.
+    """
     fact, date, countries = tables["i94data"], tables["date"], tables["countries"]
     states, races = tables["states"], tables["state_race_counts"]
+    code_rows = fact if codes is None else codes
     return [
         quality.unique_check("i94_unique", fact, ["i94_id"]),
         quality.not_null_check("i94_not_null", fact, ["i94_id"]),
         quality.unique_check("date_unique", date, ["date"]),
         quality.not_null_check("date_not_null", date, ["date"]),
-        quality.reference_check("countries_resid", fact, "pers_country_resid", countries, "id"),
-        quality.reference_check("countries_birth", fact, "pers_country_birth", countries, "id"),
+        quality.reference_check("countries_resid", code_rows, "pers_country_resid", countries,
+                                "id"),
+        quality.reference_check("countries_birth", code_rows, "pers_country_birth", countries,
+                                "id"),
         quality.unique_check("states_unique", states, ["state", "state_code"]),
         quality.not_null_check("states_not_null", states, ["state", "state_code"]),
         quality.unique_check("races_unique", races, ["state", "state_code", "race"]),
@@ -331,8 +338,15 @@ def stage_temperatures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten blocking checks as a report, without writing anything."""
-    return quality.report(gate_checks(Warehouse(spark, folder).tables()))
+    """The ten blocking checks as a report, without writing anything.
+
+    The fact's row checks need only its id, so its deduplicating shuffle carries
+    one column; the code checks read the raw codes without deduplication.
+    """
+    wh = Warehouse(spark, folder)
+    tables = {**wh.tables(), "i94data": wh.fact_of("i94_id")}
+    codes = wh.records_of("pers_country_resid", "pers_country_birth")
+    return quality.report(gate_checks(tables, codes))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
