@@ -453,3 +453,31 @@ SELECT dt, AverageTemperature AS temp_avg, AverageTemperatureUncertainty AS temp
        State AS state, TRY_CAST(try_strptime(dt, '%Y-%m-%d') AS DATE) AS date
 FROM state_temperatures WHERE Country = 'United States'
 """
+
+QUALITY_GATE_SQL = f"""
+WITH fact AS ({FACT_ARRIVALS_SQL}), date AS ({DIM_DATE_SQL}), countries AS ({DIM_COUNTRIES_SQL}),
+states AS ({DIM_STATES_SQL}), races AS ({DIM_STATE_RACE_COUNTS_SQL}),
+c AS (
+  SELECT 'i94_unique' AS "check",
+         (SELECT count(*) FROM (SELECT i94_id FROM fact GROUP BY i94_id HAVING count(*) > 1))
+           AS violations
+  UNION ALL SELECT 'i94_not_null', (SELECT count(*) FROM fact WHERE i94_id IS NULL)
+  UNION ALL SELECT 'date_unique',
+         (SELECT count(*) FROM (SELECT date FROM date GROUP BY date HAVING count(*) > 1))
+  UNION ALL SELECT 'date_not_null', (SELECT count(*) FROM date WHERE date IS NULL)
+  UNION ALL SELECT 'countries_resid',
+         (SELECT count(DISTINCT pers_country_resid) FROM fact WHERE pers_country_resid IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM countries WHERE id = pers_country_resid))
+  UNION ALL SELECT 'countries_birth',
+         (SELECT count(DISTINCT pers_country_birth) FROM fact WHERE pers_country_birth IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM countries WHERE id = pers_country_birth))
+  UNION ALL SELECT 'states_unique', (SELECT count(*) FROM (SELECT state, state_code FROM states
+         GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'states_not_null',
+         (SELECT count(*) FROM states WHERE state IS NULL OR state_code IS NULL)
+  UNION ALL SELECT 'races_unique', (SELECT count(*) FROM (SELECT state, state_code, race FROM races
+         GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'races_not_null',
+         (SELECT count(*) FROM races WHERE state IS NULL OR state_code IS NULL OR race IS NULL))
+SELECT "check", violations, violations = 0 AS passed FROM c
+"""
