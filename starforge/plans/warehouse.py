@@ -26,6 +26,7 @@ from starforge.functions import (
     strip_quotes,
 )
 from starforge.operators import quality
+from starforge.operators.columns import rename_columns
 from starforge.operators.dimensional import (
     add_placeholder_members,
     date_dimension,
@@ -165,11 +166,9 @@ def shape_airports(raw_airports: DataFrame, country: str = HOME_COUNTRY) -> Data
 
 
 def shape_cities(cities: DataFrame) -> DataFrame:
-    return cities.select(
-        "city", "state",
-        *[F.col(src).alias(dst) for src, dst in CITY_COLUMNS.items()
-          if src not in ("city", "state", "state_code", "race", "count")],
-        "state_code", "race", F.col("count").alias("race_count"))
+    """City demographics under warehouse names, at city and race grain."""
+    renamed = rename_columns(cities, {src: dst for src, dst in CITY_COLUMNS.items() if src != dst})
+    return renamed.select(*CITY_COLUMNS.values())
 
 
 def shape_temperatures(raw: DataFrame, country: str = HOME_COUNTRY_NAME) -> DataFrame:
