@@ -74,7 +74,8 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
     out = warehouse.rstrip("/")
     paths = {"i94data": f"{out}/i94data", "date": f"{out}/date", "countries": f"{out}/countries"}
     raw = RawInputs(spark, raw_folder)
-    batch = shape_fact(raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month)))
+    batch = shape_fact(raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month)),
+                       clustered=True)
     batch = batch.persist()
     try:
         existing_fact = _read_or_none(spark, paths["i94data"])
@@ -95,7 +96,7 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
         dates = _read_or_none(spark, paths["date"])
         if dates is not None:
             new_dates = new_dates.join(lookup_side(dates.select("date")), "date", "left_anti")
-        append_rows(new_dates, paths["date"], DATE_PARTITIONS)
+        append_rows(new_dates.repartition(*DATE_PARTITIONS), paths["date"], DATE_PARTITIONS)
 
         replace_partitions(batch, paths["i94data"], FACT_PARTITIONS)
     finally:
@@ -171,9 +172,10 @@ def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_fact_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the fact in many small files per month, then compact it; returns rows per month."""
+    """Write the fact as a hash-distributed job leaves it (a file per task and month), then
+    compact each month; returns rows per month."""
     out = new_run_folder(spark, "compacted")
-    fact = shape_fact(RawInputs(spark, folder).arrivals)
     path = f"{out}/i94data"
-    (fact.repartition(64).write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(path))
+    fact = shape_fact(RawInputs(spark, folder).arrivals)
+    fact.write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(path)
     return compact_partitions(spark, path, list(FACT_PARTITIONS))

@@ -206,7 +206,8 @@ def daily_port_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def validate_arrivals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load valid records into a new warehouse folder, set the rest aside; return the rule rows."""
     out = new_run_folder(spark, "validated")
-    paths = load_with_quarantine(shape_fact(Warehouse(spark, folder).raw.arrivals), out)
+    paths = load_with_quarantine(shape_fact(Warehouse(spark, folder).raw.arrivals, clustered=True),
+                                 out)
     return read_parquet(spark, paths["quarantine"]).select("i94_id", "rule")
 
 

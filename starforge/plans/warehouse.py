@@ -112,7 +112,8 @@ def decoded_records(raw_arrivals: DataFrame, columns: Sequence[str] | None = Non
     return raw_arrivals.select(*[fn(src).alias(name) for name, src, fn in _fact_spec(columns)])
 
 
-def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
+               clustered: bool = False) -> DataFrame:
     """Raw arrival records to fact rows, one per record; `columns` picks a subset.
 
     Rows that share a record id are identical deliveries, so a distinct over
@@ -120,10 +121,21 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None) ->
     aggregation over just those columns: the shuffle carries what the caller
     needs, and no sort is required. Decoding happens after the shuffle, on
     the narrow raw values.
+
+    With `clustered`, the one shuffle is a range partitioning on (file year,
+    file month, record id). Copies still meet in one task, so the distinct
+    needs no second exchange, and each task then holds a slice of a single
+    month: a partitioned write makes about one file per task instead of one
+    per task and month.
     """
     spec = _fact_spec(columns)
     sources = list(dict.fromkeys([RECORD_KEY, *[src for _, src, _ in spec]]))
-    unique = raw_arrivals.select(*sources).distinct()
+    narrow = raw_arrivals.select(*sources)
+    if clustered:
+        missing = [c for c in ("i94yr", "i94mon") if c not in sources]
+        narrow = raw_arrivals.select(*sources, *missing).repartitionByRange(
+            F.col("i94yr"), F.col("i94mon"), F.col(RECORD_KEY))
+    unique = narrow.distinct()
     return unique.select(*[fn(src).alias(name) for name, src, fn in spec])
 
 
@@ -266,7 +278,9 @@ def write_warehouse(tables: dict[str, DataFrame], out_folder: str) -> dict[str,
     paths = {name: f"{out}/{name}" for name in tables}
     for name in ("countries", "states", "state_race_counts", "airports"):
         write_table(tables[name], paths[name])
-    write_partitioned(tables["date"], paths["date"], DATE_PARTITIONS)
+    # The date dimension is small (one row per day): one task, and so one file, per month.
+    write_partitioned(tables["date"].repartition(*DATE_PARTITIONS), paths["date"],
+                      DATE_PARTITIONS)
     write_partitioned(tables["i94data"], paths["i94data"], FACT_PARTITIONS)
     return paths
 
@@ -279,7 +293,7 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str) ->
     copy keeps its lineage, so a lost executor's blocks are recomputed.
     """
     wh = Warehouse(spark, raw_folder)
-    fact = wh.fact.persist()
+    fact = shape_fact(wh.raw.arrivals, clustered=True).persist()
     try:
         tables = {**wh.tables(), "i94data": fact}
         tables["date"] = build_date_dim(fact)
