@@ -32,7 +32,7 @@ from starforge.operators.dimensional import (
     date_dimension,
     rollup_at_grain,
 )
-from starforge.session import new_run_folder
+from starforge.session import cut_lineage, new_run_folder
 from starforge.sources import RawInputs, read_parquet, write_partitioned, write_table
 
 HOME_COUNTRY = "US"
@@ -194,13 +194,20 @@ def shape_temperatures(raw: DataFrame, country: str = HOME_COUNTRY_NAME) -> Data
 
 
 class Warehouse:
-    """The six warehouse tables built lazily from one folder of raw inputs."""
+    """The six warehouse tables built lazily from one folder of raw inputs.
+
+    The small dimensions are materialized once per Warehouse in the shared
+    checkpoint folder the first time they are used, so a job that joins a
+    dimension in two roles, or checks its size before broadcasting it, scans
+    the raw records for it only once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = RawInputs(spark, folder)
         self.fact = shape_fact(self.raw.arrivals)
         self.records = decoded_records(self.raw.arrivals)
         self.stage_countries = shape_countries(self.raw.countries)
+        self._small: dict[str, DataFrame] = {}
 
     def fact_of(self, *columns: str, where: Column | None = None) -> DataFrame:
         """Fact rows with only `columns`, optionally of raw records meeting `where`.
@@ -215,22 +222,29 @@ class Warehouse:
         """Decoded raw rows, copies included, with only `columns`."""
         return decoded_records(self.raw.arrivals, columns)
 
+    def _materialized(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._small:
+            self._small[name] = cut_lineage(build())
+        return self._small[name]
+
     @property
     def date(self) -> DataFrame:
         # Distinct dates do not depend on repeated deliveries: no dedup shuffle needed.
-        return build_date_dim(self.records_of("arrive_date", "depart_date"))
+        return self._materialized(
+            "date", lambda: build_date_dim(self.records_of("arrive_date", "depart_date")))
 
     @property
     def countries(self) -> DataFrame:
-        return build_country_dim(self.stage_countries, self.records_of("pers_country_birth"))
+        return self._materialized("countries", lambda: build_country_dim(
+            self.stage_countries, self.records_of("pers_country_birth")))
 
     @property
     def states(self) -> DataFrame:
-        return build_state_dim(self.raw.cities)
+        return self._materialized("states", lambda: build_state_dim(self.raw.cities))
 
     @property
     def state_race_counts(self) -> DataFrame:
-        return build_race_counts(self.raw.cities)
+        return self._materialized("state_race_counts", lambda: build_race_counts(self.raw.cities))
 
     @property
     def airports(self) -> DataFrame:
@@ -295,9 +309,14 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str) ->
     wh = Warehouse(spark, raw_folder)
     fact = shape_fact(wh.raw.arrivals, clustered=True).persist()
     try:
-        tables = {**wh.tables(), "i94data": fact}
-        tables["date"] = build_date_dim(fact)
-        tables["countries"] = build_country_dim(wh.stage_countries, fact)
+        tables = {
+            "i94data": fact,
+            "date": build_date_dim(fact),
+            "countries": build_country_dim(wh.stage_countries, fact),
+            "states": wh.states,
+            "state_race_counts": wh.state_race_counts,
+            "airports": wh.airports,
+        }
         quality.enforce(quality.report(gate_checks(tables)))
         paths = write_warehouse(tables, out_folder)
     finally:
@@ -315,7 +334,7 @@ def fact_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).date
+    return build_date_dim(Warehouse(spark, folder).records_of("arrive_date", "depart_date"))
 
 
 def stage_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +342,8 @@ def stage_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).countries
+    wh = Warehouse(spark, folder)
+    return build_country_dim(wh.stage_countries, wh.records_of("pers_country_birth"))
 
 
 def dim_states(spark: SparkSession, folder: str) -> DataFrame:
