@@ -40,3 +40,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Settings a job of this library works best with. They are applied only where the
+# cluster's own configuration leaves them unset.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(app_name: str = "starforge") -> SparkSession:
+    """A session with the recommended settings wherever the submitted configuration is silent."""
+    from pyspark import SparkConf
+
+    submitted = SparkConf()
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not submitted.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
