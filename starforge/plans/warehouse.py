@@ -117,10 +117,12 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
     """Raw arrival records to fact rows, one per record; `columns` picks a subset.
 
     Rows that share a record id are identical deliveries, so a distinct over
-    the id and the raw columns in use removes the copies. It runs as a hash
-    aggregation over just those columns: the shuffle carries what the caller
-    needs, and no sort is required. Decoding happens after the shuffle, on
-    the narrow raw values.
+    the id and the raw columns in use removes the copies. The rows are first
+    hash-partitioned on the id, which already meets the distinct's
+    distribution: the one shuffle carries just the columns in use, and the
+    aggregation runs once after it instead of also map-side, where nearly
+    unique keys would cost a hash table per task and reduce nothing. Decoding
+    happens after the shuffle, on the narrow raw values.
 
     With `clustered`, the one shuffle is a range partitioning on (file year,
     file month, record id). Copies still meet in one task, so the distinct
@@ -130,7 +132,7 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
     """
     spec = _fact_spec(columns)
     sources = list(dict.fromkeys([RECORD_KEY, *[src for _, src, _ in spec]]))
-    narrow = raw_arrivals.select(*sources)
+    narrow = raw_arrivals.select(*sources).repartition(F.col(RECORD_KEY))
     if clustered:
         missing = [c for c in ("i94yr", "i94mon") if c not in sources]
         narrow = raw_arrivals.select(*sources, *missing).repartitionByRange(
