@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.plans.warehouse import STAGE_TEMPERATURES_SQL, shape_temperatures
+from starforge.operators.dimensional import lookup_join
+from starforge.plans.labels import (
+    LABEL_LOOKUP_TABLES_SQL,
+    MERGED_LOOKUPS_SQL,
+    STATE_BLOCK,
+    block_labels,
+)
+from starforge.plans.warehouse import (
+    FACT_ARRIVALS_SQL,
+    STAGE_TEMPERATURES_SQL,
+    Warehouse,
+    shape_temperatures,
+)
 from starforge.sources import RawInputs
 
 TOP_ANOMALIES = 5
@@ -52,6 +64,27 @@ def warming_trend(temps: DataFrame) -> DataFrame:
     return out.select("state", "points", slope.alias("slope_per_decade"), "mean_temp")
 
 
+def arrivals_climate(fact: DataFrame, state_names: DataFrame, temps: DataFrame) -> DataFrame:
+    """Arrivals per destination state and calendar month of arrival, beside the state's normal
+    temperature for that month.
+
+    Destination codes are named by the state block of the label text; names
+    match the temperature series ignoring case and outer spaces. Arrivals are
+    counted first, so only one row per state and month meets the lookups.
+    """
+    counts = (fact.where(F.col("arrive_date").isNotNull())
+              .groupBy("arrive_to_state", F.month("arrive_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("arrivals")))
+    names = state_names.select(F.col("code").alias("arrive_to_state"),
+                               F.col("label").alias("state_name"),
+                               F.upper(F.trim("label")).alias("_key"))
+    normals = climatology(temps).select(F.upper(F.trim("state")).alias("_key"), "month",
+                                        "mean_temp")
+    named = lookup_join(counts, names, "arrive_to_state", "left")
+    return (lookup_join(named, normals, ["_key", "month"], "left")
+            .select("arrive_to_state", "state_name", "month", "arrivals", "mean_temp"))
+
+
 # Queries over a folder of raw inputs -------------------------------------------------------
 
 def state_temperature_climatology(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +99,13 @@ def state_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
     return warming_trend(shape_temperatures(RawInputs(spark, folder).temperatures))
 
 
+def arrivals_with_climate(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse(spark, folder)
+    return arrivals_climate(wh.fact_of("arrive_to_state", "arrive_date"),
+                            block_labels(spark, folder, STATE_BLOCK),
+                            shape_temperatures(wh.raw.temperatures))
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
 
 _USABLE = f"SELECT * FROM ({STAGE_TEMPERATURES_SQL}) WHERE date IS NOT NULL AND temp_avg IS NOT NULL"
@@ -92,3 +132,15 @@ SELECT state, count(*) AS points,
        avg(temp_avg) AS mean_temp
 FROM t GROUP BY state
 """
+
+ARRIVALS_WITH_CLIMATE_SQL = f"""
+WITH lookups AS ({LABEL_LOOKUP_TABLES_SQL}), fact AS ({FACT_ARRIVALS_SQL}),
+s AS (SELECT code, label FROM ({MERGED_LOOKUPS_SQL}) WHERE block = 'addrl'),
+n AS (SELECT upper(trim(state)) AS k, month(date) AS month, avg(temp_avg) AS mean_temp
+      FROM ({_USABLE}) GROUP BY ALL),
+c AS (SELECT arrive_to_state, CAST(month(arrive_date) AS INTEGER) AS month, count(*) AS arrivals
+      FROM fact WHERE arrive_date IS NOT NULL GROUP BY ALL)
+SELECT c.arrive_to_state, s.label AS state_name, c.month, c.arrivals, n.mean_temp
+FROM c LEFT JOIN s ON c.arrive_to_state = s.code
+LEFT JOIN n ON upper(trim(s.label)) = n.k AND c.month = n.month
+"""

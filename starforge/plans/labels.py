@@ -124,6 +124,17 @@ def match_ports_to_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
     return joined.select("code", "id", "port_city", "port_state")
 
 
+def port_state_flows(fact: DataFrame, ports: DataFrame) -> DataFrame:
+    """Arrivals per state of the port of entry (from its label) and destination state.
+
+    Counts per (port, destination) come first, so only distinct ports meet the labels.
+    """
+    counts = fact.groupBy("arrive_port", "arrive_to_state").agg(F.count(F.lit(1)).alias("n"))
+    places = port_places(ports).select(F.col("code").alias("arrive_port"), "port_state")
+    joined = lookup_join(counts, places, "arrive_port", "left")
+    return joined.groupBy("port_state", "arrive_to_state").agg(F.sum("n").alias("arrivals"))
+
+
 # Queries over a folder of raw inputs -------------------------------------------------------
 
 def label_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +156,11 @@ def arrivals_by_port_name(spark: SparkSession, folder: str) -> DataFrame:
     return port_names(fact, block_labels(spark, folder, PORT_BLOCK))
 
 
+def arrivals_by_port_state(spark: SparkSession, folder: str) -> DataFrame:
+    fact = Warehouse(spark, folder).fact_of("arrive_port", "arrive_to_state")
+    return port_state_flows(fact, block_labels(spark, folder, PORT_BLOCK))
+
+
 def unknown_code_report(spark: SparkSession, folder: str) -> DataFrame:
     cols = [c for c, _, _ in CODED_COLUMNS]
     records = RawInputs(spark, folder).arrivals.select("cicid", *cols).distinct()
@@ -272,3 +288,13 @@ SELECT "column", block, count(*) FILTER (WHERE value IS NULL) AS null_records,
        count(DISTINCT value) FILTER (WHERE value IS NOT NULL AND NOT known) AS unknown_codes
 FROM m GROUP BY ALL
 """
+
+ARRIVALS_BY_PORT_STATE_SQL = f"""
+WITH lookups AS ({LABEL_LOOKUP_TABLES_SQL}), fact AS ({FACT_ARRIVALS_SQL}),
+p AS (SELECT code, label FROM ({MERGED_LOOKUPS_SQL}) WHERE block = 'portl'),
+f AS (SELECT fact.arrive_to_state,
+             CASE WHEN p.label LIKE '%,%' THEN trim(regexp_extract(p.label, ',([^,]*)$', 1)) END
+               AS port_state
+      FROM fact LEFT JOIN p ON fact.arrive_port = p.code)
+SELECT port_state, arrive_to_state, count(*) AS arrivals FROM f GROUP BY ALL
+"""

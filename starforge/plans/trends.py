@@ -195,6 +195,15 @@ def late_reports(fact: DataFrame) -> DataFrame:
     )
 
 
+def class_mix(fact: DataFrame) -> DataFrame:
+    """Arrivals per file month, visa category and class of admission, with the class's share
+    of its category in that month."""
+    counts = fact.groupBy(*MONTH, "visa", "visa_type").agg(arrivals_count())
+    category = Window.partitionBy(*MONTH, "visa")
+    return counts.select(*MONTH, "visa", "visa_type", "arrivals",
+                         ratio(F.col("arrivals"), F.sum("arrivals").over(category)).alias("share"))
+
+
 # Queries over a folder of raw inputs -------------------------------------------------------
 
 def trend_seasonal(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +265,10 @@ def match_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return match_rates(Warehouse(spark, folder).fact_of(*MONTH, "match_flag", "depart_date"))
 
 
+def visa_type_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return class_mix(Warehouse(spark, folder).fact_of(*MONTH, "visa", "visa_type"))
+
+
 def late_reported_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return late_reports(Warehouse(spark, folder).fact_of(*MONTH, "arrive_date"))
 
@@ -393,3 +406,11 @@ SELECT arrive_year, arrive_month, count(*) AS records,
          AS max_lag_days
 FROM f GROUP BY ALL
 """
+
+VISA_TYPE_MIX_SQL = f"""
+WITH fact AS ({FACT_ARRIVALS_SQL}),
+c AS (SELECT arrive_year, arrive_month, visa, visa_type, count(*) AS arrivals FROM fact GROUP BY ALL)
+SELECT arrive_year, arrive_month, visa, visa_type, arrivals,
+       arrivals / sum(arrivals) OVER (PARTITION BY arrive_year, arrive_month, visa) AS share
+FROM c
+"""
