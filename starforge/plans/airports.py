@@ -38,7 +38,7 @@ def airport_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbors(shape_airports(RawInputs(spark, folder).airports))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 AIRPORT_NEAREST_NEIGHBORS_SQL = f"""
 WITH a AS (SELECT id, CAST(lat AS DOUBLE) AS lat, CAST(long AS DOUBLE) AS lon

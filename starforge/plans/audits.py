@@ -271,7 +271,7 @@ def check_contract(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     full = wh.tables()
     data = dict(full)
-    # Row checks of the fact use its id and arrival date; reference checks count distinct
+    # Row checks of the fact use its id and arrival date; foreign-key checks count distinct
     # values, which need no deduplication.
     data["i94data"] = wh.fact_of("i94_id", "arrive_date")
     refs = wh.records_of("arrive_date", "depart_date", "pers_country_birth",
@@ -279,7 +279,7 @@ def check_contract(spark: SparkSession, folder: str) -> DataFrame:
     return contract_checks(data, full, refs)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 CHECK_UNIQUE_IDS_SQL = """
 SELECT cicid, count(*) AS copies FROM arrival_records GROUP BY cicid HAVING count(*) > 1

@@ -106,7 +106,7 @@ def arrivals_with_climate(spark: SparkSession, folder: str) -> DataFrame:
                             shape_temperatures(wh.raw.temperatures))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 _USABLE = f"SELECT * FROM ({STAGE_TEMPERATURES_SQL}) WHERE date IS NOT NULL AND temp_avg IS NOT NULL"
 

@@ -89,7 +89,7 @@ def airport_by_local_code(spark: SparkSession, folder: str) -> DataFrame:
     return airports_by_code(shape_airports(RawInputs(spark, folder).airports))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 AIRPORT_BY_LOCAL_CODE_SQL = f"""
 WITH a AS ({DIM_AIRPORTS_SQL}),

@@ -177,7 +177,7 @@ def port_airport_match(spark: SparkSession, folder: str) -> DataFrame:
     return match_ports_to_airports(block_labels(spark, folder, PORT_BLOCK), airports)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 
 def _literal(text: str) -> str:

@@ -62,7 +62,7 @@ def city_measures_long(spark: SparkSession, folder: str) -> DataFrame:
     return measures_long(shape_cities(RawInputs(spark, folder).cities))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 PROFILE_NULL_COUNTS_SQL = """
 SELECT * FROM (

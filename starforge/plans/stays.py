@@ -211,7 +211,7 @@ def validate_arrivals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, paths["quarantine"]).select("i94_id", "rule")
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 STAY_LENGTH_BY_VISA_SQL = f"""
 WITH fact AS ({FACT_ARRIVALS_SQL}),

@@ -273,7 +273,7 @@ def late_reported_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return late_reports(Warehouse(spark, folder).fact_of(*MONTH, "arrive_date"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 TREND_SEASONAL_SQL = f"""
 WITH fact AS ({FACT_ARRIVALS_SQL}), countries AS ({DIM_COUNTRIES_SQL}),

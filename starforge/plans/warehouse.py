@@ -267,7 +267,7 @@ def gate_checks(tables: dict[str, DataFrame], codes: DataFrame | None = None) ->
     """The ten blocking checks: keys unique and non-null, country codes resolvable.
 
     `codes` may supply the fact's country codes from the raw records (copies
-    included): the reference checks count distinct values, which copies cannot change.
+    included): the foreign-key checks count distinct values, which copies cannot change.
     """
     fact, date, countries = tables["i94data"], tables["date"], tables["countries"]
     states, races = tables["states"], tables["state_race_counts"]
@@ -389,7 +389,7 @@ def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return build_warehouse_to(spark, folder, new_run_folder(spark, "warehouse"))
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 # Day number to date with the same guards as epoch_days_to_date.
 _DAY_SQL = ("CASE WHEN {c} IS NULL OR isnan({c}) OR {c} = 0 OR {c} < -715509 OR {c} >= 2936550 "

@@ -176,7 +176,7 @@ def stream_dimension_extend(spark: SparkSession, folder: str) -> DataFrame:
     return added_members(spark, out, stage)
 
 
-# Reference SQL (DuckDB) over the raw tables, used by the tests ----------------------------
+# Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 STREAM_ARRIVALS_INGEST_SQL = FACT_ARRIVALS_SQL
 

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL beside it returns the same rows as DuckDB running
+"""Every query that has expected-result SQL beside it returns the same rows as DuckDB running
 that SQL over the same raw tables, on the regular tables and on the odd ones
 (nulls, repeated rows, repeated keys)."""
 
@@ -34,10 +34,10 @@ PAIRS = _pairs()
 
 
 @pytest.mark.parametrize("query,sql", PAIRS)
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sf001, sql)
 
 
 @pytest.mark.parametrize("query,sql", PAIRS)
-def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
+def test_matches_expected_sql_on_odd_rows(spark, odd, query, sql):
     assert_matches_sql(query(spark, odd), odd, sql)
