@@ -12,22 +12,30 @@ from pyspark.sql import functions as F
 from starforge.functions import date_parts
 
 # Largest lookup, in rows, that joins broadcast; bigger ones take a shuffle join
-# (with adaptive execution splitting skewed keys).
+# (with adaptive execution splitting skewed keys). A session may change it with
+# the setting below.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS_SETTING = "starforge.broadcast.maxRows"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, None)
+    return int(value) if value else BROADCAST_MAX_ROWS
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when `df` has at most `max_rows` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """`df` marked for broadcast when its size is checked to be small, else unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int | None = None) -> DataFrame:
     """Join a lookup onto a large table, broadcasting the lookup only behind a size check."""
     return big.join(lookup_side(small, max_rows), on, how)
 

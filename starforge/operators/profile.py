@@ -65,7 +65,7 @@ def top_values(df: DataFrame, column: str, k: int = 10) -> DataFrame:
 
 
 def column_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """column, rows, present, distinct_values (distinct non-null), one scan per column."""
+    """column, rows, present, distinct_values (exact, distinct non-null), one scan per column."""
     cols = list(df.columns if columns is None else columns)
     _require_columns(df, cols)
     parts = [df.select(c).agg(F.count(F.lit(1)).alias("rows"),
@@ -77,15 +77,44 @@ def column_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def droppable_columns(df: DataFrame, min_present: float = 0.5) -> DataFrame:
-    """Columns mostly null (present share below `min_present`) or holding at most one value."""
-    stats = column_stats(df).withColumn("present_share", ratio("present", "rows"))
-    share = F.coalesce(F.col("present_share"), F.lit(0.0))
-    reasons = F.filter(
-        F.array(F.when(share < F.lit(min_present), F.lit("mostly_null")),
-                F.when(F.col("distinct_values") <= 1, F.lit("constant"))),
-        lambda r: r.isNotNull())
-    return stats.select("column", F.explode(reasons).alias("reason"), "present_share",
-                        "distinct_values")
+    """Columns mostly null (present share below `min_present`) or holding at most one value.
+
+    One aggregation over all columns finds rows, present values, minimum and
+    maximum; a column is constant when its minimum equals its maximum (or it
+    has no value), which needs no distinct count. Exact distinct counts are
+    then taken only for the mostly-null columns the answer lists, so a
+    column with billions of distinct values is never counted distinct.
+    """
+    cols = df.columns
+    first = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.struct(F.count(F.col(c)).alias("present"),
+                              (F.min(c) == F.max(c)).alias("single")).alias(c)
+                     for c in cols]).first()
+    rows = first["_rows"]
+    found = []
+    for c in cols:
+        present, single = first[c]["present"], bool(first[c]["single"])
+        share = present / rows if rows else None
+        mostly_null = share is None or share < min_present
+        constant = present == 0 or single
+        if mostly_null or constant:
+            found.append((c, share, mostly_null, constant, present, single))
+    spark = df.sparkSession
+    schema = "column string, reason string, present_share double, distinct_values bigint"
+    known = [(c, "constant", share, 0 if present == 0 else 1)
+             for c, share, _, constant, present, _ in found if constant]
+    out = spark.createDataFrame(known, schema)
+    counted = [c for c, _, mostly_null, constant, _, _ in found if mostly_null and not constant]
+    if counted:
+        exact = column_stats(df, counted).select(
+            "column", F.lit("mostly_null").alias("reason"),
+            ratio("present", "rows").alias("present_share"), "distinct_values")
+        out = out.unionByName(exact)
+    small = [(c, "mostly_null", share, 0 if present == 0 else 1)
+             for c, share, mostly_null, constant, present, _ in found if mostly_null and constant]
+    if small:
+        out = out.unionByName(spark.createDataFrame(small, schema))
+    return out
 
 
 def date_bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import cast_integer
-from starforge.operators.dimensional import lookup_join
+from starforge.session import cut_lineage
 from starforge.sources import RawInputs
 
 DISTINCT_RSD = 0.01
@@ -66,9 +66,12 @@ def heavy_hitters(raw: DataFrame, support: float = HIT_SUPPORT, floor: float = H
     rates = (keyed.groupBy("arrive_year", "arrive_month").agg(F.count(F.lit(1)).alias("_n"))
              .select("arrive_year", "arrive_month",
                      F.least(F.lit(1.0), F.lit(float(target)) / F.col("_n")).alias("_rate")))
-    sampled = (lookup_join(keyed, rates, ["arrive_year", "arrive_month"], "inner")
+    # One row per file month: bounded by the calendar, so it is materialized once and broadcast.
+    rates = cut_lineage(rates)
+    sampled = (keyed.join(F.broadcast(rates), ["arrive_year", "arrive_month"])
                .where(unit_hash(F.col("cicid"), seed) < F.col("_rate"))
-               .select("arrive_year", "arrive_month", "cicid", "arrive_port").distinct())
+               .select("arrive_year", "arrive_month", "cicid", "arrive_port")
+               .repartition(F.col("cicid")).distinct())
     counts = sampled.groupBy("arrive_year", "arrive_month", "arrive_port").agg(
         F.count(F.lit(1)).alias("_k"))
     totals = sampled.groupBy("arrive_year", "arrive_month").agg(F.count(F.lit(1)).alias("_m"))
@@ -84,7 +87,7 @@ def stratified_sample(raw: DataFrame, fraction: float = DEFAULT_FRACTION,
     """Each record kept with probability `fraction`, decided by a hash of its id and the seed;
     the same seed and input give the same rows. Months are strata of independent draws."""
     kept = raw.where(unit_hash(F.col("cicid"), seed) < F.lit(fraction))
-    return (kept.select("cicid", *file_month(raw)).distinct()
+    return (kept.select("cicid", *file_month(raw)).repartition(F.col("cicid")).distinct()
             .select(cast_integer("cicid").alias("i94_id"), "arrive_year", "arrive_month"))
 
 

@@ -19,6 +19,7 @@ from starforge.plans.warehouse import (
     DIM_AIRPORTS_SQL,
     FACT_ARRIVALS_SQL,
     Warehouse,
+    distinct_raw,
     shape_airports,
     shape_countries,
 )
@@ -163,7 +164,7 @@ def arrivals_by_port_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_code_report(spark: SparkSession, folder: str) -> DataFrame:
     cols = [c for c, _, _ in CODED_COLUMNS]
-    records = RawInputs(spark, folder).arrivals.select("cicid", *cols).distinct()
+    records = distinct_raw(RawInputs(spark, folder).arrivals, cols)
     return unknown_codes(records, lookups(spark, folder))
 
 

@@ -103,6 +103,13 @@ def _fact_spec(columns):
     return [spec for spec in FACT_COLUMNS if spec[0] in columns]
 
 
+def distinct_raw(raw_arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One raw row per record with the record id and `columns`: copies removed by one shuffle
+    on the id (see shape_fact)."""
+    cols = list(dict.fromkeys([RECORD_KEY, *columns]))
+    return raw_arrivals.select(*cols).repartition(F.col(RECORD_KEY)).distinct()
+
+
 def decoded_records(raw_arrivals: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every raw row, copies included, decoded to fact columns.
 
