@@ -23,6 +23,7 @@ from starforge.plans.warehouse import (
     STAGE_COUNTRIES_SQL,
     STAGE_TEMPERATURES_SQL,
     Warehouse,
+    distinct_row_ids,
     shape_airports,
     shape_temperatures,
 )
@@ -273,7 +274,7 @@ def check_contract(spark: SparkSession, folder: str) -> DataFrame:
     data = dict(full)
     # Row checks of the fact use its id and arrival date; foreign-key checks count distinct
     # values, which need no deduplication.
-    data["i94data"] = wh.fact_of("i94_id", "arrive_date")
+    data["i94data"] = distinct_row_ids(wh.raw.arrivals, ["arrive_date"])
     refs = wh.records_of("arrive_date", "depart_date", "pers_country_birth",
                          "pers_country_resid", "arrive_to_state")
     return contract_checks(data, full, refs)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import day_span, epoch_days_to_date, parse_mmddyyyy
+from starforge.functions import cast_integer, day_span, epoch_days_to_date, parse_mmddyyyy
 from starforge.operators.dimensional import with_scalars
 from starforge.plans.warehouse import (
     FACT_ARRIVALS_SQL,
@@ -132,9 +132,15 @@ def port_anomalies(fact: DataFrame, window_days: int = TRAILING_DAYS,
             .select("arrive_port", "day", "arrivals", "trailing_mean", "trailing_sd"))
 
 
-def rule_checks() -> list[tuple[str, Column]]:
-    """Validation rules over fact columns: name and the condition that breaks it."""
-    a, d, age = F.col("arrive_date"), F.col("depart_date"), F.col("pers_age")
+def rule_checks(columns: dict[str, Column] | None = None) -> list[tuple[str, Column]]:
+    """Validation rules over fact columns: name and the condition that breaks it.
+
+    `columns` may give the fact columns as expressions over other inputs (the raw record).
+    """
+    cols = columns or {}
+    a = cols.get("arrive_date", F.col("arrive_date"))
+    d = cols.get("depart_date", F.col("depart_date"))
+    age = cols.get("pers_age", F.col("pers_age"))
     return [
         ("arrive_date_missing", a.isNull()),
         ("age_out_of_range", age.isNotNull() & ((age < 0) | (age > MAX_AGE))),
@@ -142,30 +148,37 @@ def rule_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def broken_rules(fact: DataFrame) -> Column:
+def broken_rules(columns: dict[str, Column] | None = None) -> Column:
     """Array of the names of the rules a fact row breaks (empty when valid)."""
-    flags = [F.when(cond, F.lit(name)) for name, cond in rule_checks()]
+    flags = [F.when(cond, F.lit(name)) for name, cond in rule_checks(columns)]
     return F.filter(F.array(*flags), lambda r: r.isNotNull())
 
 
 def quarantine_rows(fact: DataFrame) -> DataFrame:
     """One row per (record, rule broken)."""
-    return fact.select("i94_id", F.explode(broken_rules(fact)).alias("rule"))
+    return fact.select("i94_id", F.explode(broken_rules()).alias("rule"))
 
 
-def load_with_quarantine(fact: DataFrame, out_folder: str) -> dict[str, str]:
-    """Write valid fact rows to i94data and rule breakers, with their rules, to quarantine."""
+def load_with_quarantine(raw_arrivals: DataFrame, out_folder: str) -> dict[str, str]:
+    """Write valid records to i94data and rule breakers, with their rules, to quarantine.
+
+    The rules are decided on each raw row (copies are identical, so a record
+    and its copies agree) before deduplication. The large valid part and the
+    small quarantined part are then each deduplicated and written in one pass,
+    and nothing is cached.
+    """
     out = out_folder.rstrip("/")
     paths = {"i94data": f"{out}/i94data", "quarantine": f"{out}/quarantine"}
-    flagged = fact.withColumn("rules", broken_rules(fact)).persist()
-    try:
-        write_partitioned(flagged.where(F.size("rules") == 0).drop("rules"), paths["i94data"],
-                          FACT_PARTITIONS)
-        write_table(flagged.where(F.size("rules") > 0)
-                    .select("*", F.explode("rules").alias("rule")).drop("rules"),
-                    paths["quarantine"])
-    finally:
-        flagged.unpersist()
+    raw_rules = broken_rules({"arrive_date": epoch_days_to_date("arrdate"),
+                              "depart_date": epoch_days_to_date("depdate"),
+                              "pers_age": cast_integer("i94bir")})
+    flagged = raw_arrivals.withColumn("_rules", raw_rules)
+    valid = shape_fact(flagged.where(F.size("_rules") == 0).drop("_rules"), clustered=True)
+    write_partitioned(valid, paths["i94data"], FACT_PARTITIONS)
+    held = shape_fact(flagged.where(F.size("_rules") > 0).drop("_rules"))
+    write_table(held.withColumn("_rules", broken_rules())
+                .select("*", F.explode("_rules").alias("rule")).drop("_rules"),
+                paths["quarantine"])
     return paths
 
 
@@ -206,8 +219,7 @@ def daily_port_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def validate_arrivals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load valid records into a new warehouse folder, set the rest aside; return the rule rows."""
     out = new_run_folder(spark, "validated")
-    paths = load_with_quarantine(shape_fact(Warehouse(spark, folder).raw.arrivals, clustered=True),
-                                 out)
+    paths = load_with_quarantine(Warehouse(spark, folder).raw.arrivals, out)
     return read_parquet(spark, paths["quarantine"]).select("i94_id", "rule")
 
 

@@ -110,6 +110,26 @@ def distinct_raw(raw_arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
     return raw_arrivals.select(*cols).repartition(F.col(RECORD_KEY)).distinct()
 
 
+def distinct_row_ids(raw_arrivals: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """i94_id (and the fact `columns`) of every distinct raw row, narrow enough for key
+    checks at any size.
+
+    A row is represented by its id and a 96-bit fingerprint of all its
+    columns (two independent hashes). The distinct then keeps one entry per
+    distinct row, so two different rows that share an id both remain and
+    the uniqueness check sees them, while the shuffle carries three numbers
+    per row instead of the whole record.
+    """
+    cols = [F.col(c) for c in raw_arrivals.columns]
+    spec = [s for s in _fact_spec(columns) if s[0] != "i94_id"] if columns else []
+    sources = [src for _, src, _ in spec if src != RECORD_KEY]
+    prints = raw_arrivals.select(F.col(RECORD_KEY), F.xxhash64(*cols).alias("_h64"),
+                                 F.hash(*cols).alias("_h32"), *sources)
+    unique = prints.repartition(F.col(RECORD_KEY)).distinct()
+    return unique.select(cast_integer(RECORD_KEY).alias("i94_id"),
+                         *[fn(src).alias(name) for name, src, fn in spec])
+
+
 def decoded_records(raw_arrivals: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Every raw row, copies included, decoded to fact columns.
 
@@ -311,25 +331,26 @@ def write_warehouse(tables: dict[str, DataFrame], out_folder: str) -> dict[str,
 def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
     """Build, gate and write the star schema; returns (table, rows) read back.
 
-    The fact is persisted (memory, then disk) while the gate and the writes
-    use it, so the raw records are read and deduplicated once; the persisted
-    copy keeps its lineage, so a lost executor's blocks are recomputed.
+    Nothing as large as the fact is cached. The gate reads narrow inputs: the
+    record ids after a one-column deduplication, and the raw country codes
+    (copies cannot change distinct values). The small dimensions are
+    materialized once in the shared checkpoint folder and serve both the gate
+    and the writes. Only after every check passes is the fact computed in
+    full, once, by the write itself.
     """
     wh = Warehouse(spark, raw_folder)
-    fact = shape_fact(wh.raw.arrivals, clustered=True).persist()
-    try:
-        tables = {
-            "i94data": fact,
-            "date": build_date_dim(fact),
-            "countries": build_country_dim(wh.stage_countries, fact),
-            "states": wh.states,
-            "state_race_counts": wh.state_race_counts,
-            "airports": wh.airports,
-        }
-        quality.enforce(quality.report(gate_checks(tables)))
-        paths = write_warehouse(tables, out_folder)
-    finally:
-        fact.unpersist()
+    tables = {
+        "i94data": shape_fact(wh.raw.arrivals, clustered=True),
+        "date": wh.date,
+        "countries": wh.countries,
+        "states": wh.states,
+        "state_race_counts": wh.state_race_counts,
+        "airports": wh.airports,
+    }
+    checks = gate_checks({**tables, "i94data": distinct_row_ids(wh.raw.arrivals)},
+                         wh.records_of("pers_country_resid", "pers_country_birth"))
+    quality.enforce(quality.report(checks))
+    paths = write_warehouse(tables, out_folder)
     counts = [read_parquet(spark, path).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table"), "rows")
               for name, path in paths.items()]
@@ -382,11 +403,12 @@ def stage_temperatures(spark: SparkSession, folder: str) -> DataFrame:
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The ten blocking checks as a report, without writing anything.
 
-    The fact's row checks need only its id, so its deduplicating shuffle carries
-    one column; the code checks read the raw codes without deduplication.
+    The fact's row checks need one id per distinct row, so its deduplicating
+    shuffle carries the id and a row fingerprint; the code checks read the raw
+    codes without deduplication.
     """
     wh = Warehouse(spark, folder)
-    tables = {**wh.tables(), "i94data": wh.fact_of("i94_id")}
+    tables = {**wh.tables(), "i94data": distinct_row_ids(wh.raw.arrivals)}
     codes = wh.records_of("pers_country_resid", "pers_country_birth")
     return quality.report(gate_checks(tables, codes))
 

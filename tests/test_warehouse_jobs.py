@@ -103,8 +103,9 @@ def test_compaction_keeps_every_row(spark, sf0001):
 
 def test_quarantine_splits_every_record_once(spark, sf0001):
     out = new_run_folder(spark, "test-quarantine")
-    fact = warehouse.Warehouse(spark, sf0001).fact
-    paths = stays.load_with_quarantine(fact, out)
+    wh = warehouse.Warehouse(spark, sf0001)
+    fact = wh.fact
+    paths = stays.load_with_quarantine(wh.raw.arrivals, out)
     valid = read(spark, paths["i94data"]).select("i94_id")
     held = read(spark, paths["quarantine"]).select("i94_id").distinct()
     assert valid.count() + held.count() == fact.count()
