@@ -73,12 +73,31 @@ def overstays(fact: DataFrame, as_of: date) -> DataFrame:
                     F.datediff(F.lit(as_of), allowed).alias("days_over")))
 
 
+def running_totals(per_day: DataFrame, day: str, columns: list[str]) -> DataFrame:
+    """Add the running sum of each column, ordered by `day`, as a two-level prefix sum.
+
+    Days are grouped by year. A year's running offset is the sum of all earlier
+    years (one row per year, so that window is tiny), and the running sum
+    within a year is a window partitioned by year. No window ever holds the
+    whole series in one task.
+    """
+    with_year = per_day.withColumn("_year", F.year(day))
+    totals = with_year.groupBy("_year").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    earlier = Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_year", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0))
+                                       .alias(f"_o_{c}") for c in columns])
+    within = Window.partitionBy("_year").orderBy(day).rowsBetween(Window.unboundedPreceding,
+                                                                   Window.currentRow)
+    joined = with_year.join(F.broadcast(offsets), "_year")
+    return joined.select(*per_day.columns, *[
+        (F.col(f"_o_{c}") + F.sum(c).over(within)).alias(f"running_{c}") for c in columns])
+
+
 def daily_presence(fact: DataFrame) -> DataFrame:
     """Arrivals, departures, visitors present and open stays for every day of the arrival span.
 
     Each record becomes at most two events (its arrival and its departure day);
     per-day sums of the events, on a spine of days, give the running totals.
-    The running window covers one row per calendar day, a bounded series.
     """
     a, d = F.col("arrive_date"), F.col("depart_date")
     recs = fact.where(a.isNotNull())
@@ -95,13 +114,13 @@ def daily_presence(fact: DataFrame) -> DataFrame:
     spine = bounds.select(F.explode(F.sequence("first", "last")).alias("day"))
     filled = spine.join(per_day, "day", "left").na.fill(
         0, ["arrived", "departed", "delta", "opened"])
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    summed = running_totals(filled, "day", ["delta", "opened"])
+    return summed.select(
         "day",
         F.col("arrived").cast("bigint").alias("arrived"),
         F.col("departed").cast("bigint").alias("departed"),
-        F.sum("delta").over(running).cast("bigint").alias("present"),
-        F.sum("opened").over(running).cast("bigint").alias("open_stays"))
+        F.col("running_delta").cast("bigint").alias("present"),
+        F.col("running_opened").cast("bigint").alias("open_stays"))
 
 
 def port_anomalies(fact: DataFrame, window_days: int = TRAILING_DAYS,
