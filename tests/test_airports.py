@@ -66,6 +66,16 @@ def test_nearest_neighbors_invented_points(spark):
     assert "f" not in got
 
 
+def test_many_points_on_one_spot(spark):
+    # Made-up coordinates: fifty points stacked on one spot and one point nearby.
+    pts = [(f"p{i:02d}", 5.0, 5.0) for i in range(50)] + [("q", 5.001, 5.0)]
+    df = spark.createDataFrame(pts, "id string, lat double, long double")
+    got = {r[0]: (r[1], r[2]) for r in nearest_neighbors(df).collect()}
+    assert got["p00"] == ("p01", 0.0)
+    assert all(got[f"p{i:02d}"] == ("p00", 0.0) for i in range(1, 50))
+    assert got["q"][0] == "p00" and 0.1 < got["q"][1] < 0.2
+
+
 def test_single_point_has_no_neighbor(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0)], "id string, lat double, long double")
     assert nearest_neighbors(df).count() == 0
