@@ -234,7 +234,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.raw = RawInputs(spark, folder)
         self.fact = shape_fact(self.raw.arrivals)
-        self.records = decoded_records(self.raw.arrivals)
         self.stage_countries = shape_countries(self.raw.countries)
         self._small: dict[str, DataFrame] = {}
 

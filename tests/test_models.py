@@ -47,3 +47,13 @@ def test_segments_cover_every_record(spark, sf0001):
     n = Warehouse(spark, sf0001).fact.count()
     assert seg.count() == n and seg.select("i94_id").distinct().count() == n
     assert seg.select("segment").distinct().count() <= models.SEGMENTS
+
+
+def test_segment_profiles_add_up(spark, sf0001):
+    wh = Warehouse(spark, sf0001)
+    fact = wh.fact_of("i94_id", "pers_age", "arrive_date", "depart_date", "visa", "arrive_by",
+                      "pers_country_resid")
+    segments = models.traveler_clusters(fact)
+    profiles = models.segment_profiles(fact, segments).collect()
+    assert sum(r["records"] for r in profiles) == fact.count()
+    assert all(r["main_visa"] in models.VISA_CLASSES + ["Other"] for r in profiles)

@@ -135,3 +135,27 @@ def test_placeholders_skip_null_and_are_idempotent(spark):
     assert sorted(tuple(r) for r in once.collect()) == [(1, "one"), (148, "Nonexistent 148")]
     twice = add_placeholder_members(once, "id", fact, "code", placeholder_label)
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_unpivot_and_derive(spark):
+    from starforge.operators.columns import derive_columns
+
+    df = spark.createDataFrame([("c1", 1.0, 2.0)], "city string, a double, b double")
+    long = profile.unpivot_columns(df, ["a", "b"], "measure", "value")
+    assert sorted(tuple(r) for r in long.collect()) == [("c1", "a", 1.0), ("c1", "b", 2.0)]
+    derived = derive_columns(df, {"a": F.col("a") * 10, "c": F.lit(1)})
+    assert derived.columns == ["city", "a", "b", "c"] and derived.first()["a"] == 10.0
+
+
+def test_quarantine_rows_list_each_broken_rule(spark):
+    from datetime import date
+
+    from starforge.plans.stays import quarantine_rows
+
+    rows = [(1, None, None, 30), (2, date(2016, 1, 5), date(2016, 1, 1), 130),
+            (3, date(2016, 1, 5), date(2016, 1, 9), 40)]
+    fact = spark.createDataFrame(rows, "i94_id int, arrive_date date, depart_date date, "
+                                       "pers_age int")
+    got = sorted(tuple(r) for r in quarantine_rows(fact).collect())
+    assert got == [(1, "arrive_date_missing"), (2, "age_out_of_range"),
+                   (2, "departs_before_arrival")]
