@@ -58,20 +58,27 @@ def date_dimension(table: DataFrame, date_cols: Sequence[str]) -> DataFrame:
     return dates.select("date", *date_parts("date"))
 
 
-def add_placeholder_members(dim: DataFrame, key: str, candidates: DataFrame,
-                            candidate_key: str, label: Callable[[Column], Column],
-                            label_col: str = "name") -> DataFrame:
-    """Add one member per distinct non-null candidate key that `dim` lacks.
+def missing_members(dim: DataFrame, key: str, candidates: DataFrame, candidate_key: str,
+                    label: Callable[[Column], Column], label_col: str = "name") -> DataFrame:
+    """One placeholder row per distinct non-null candidate key that `dim` lacks.
 
     Candidates are reduced to distinct keys before the anti join, so a large
-    fact contributes only its distinct codes. Rerunning on the result adds nothing.
+    fact contributes only its distinct codes.
     """
     missing = (candidates
                .select(F.col(candidate_key).alias(key))
                .where(F.col(key).isNotNull())
                .distinct()
                .join(lookup_side(dim.select(key)), key, "left_anti"))
-    placeholders = missing.select(key, label(F.col(key)).alias(label_col))
+    return missing.select(key, label(F.col(key)).alias(label_col))
+
+
+def add_placeholder_members(dim: DataFrame, key: str, candidates: DataFrame,
+                            candidate_key: str, label: Callable[[Column], Column],
+                            label_col: str = "name") -> DataFrame:
+    """`dim` plus one member per distinct non-null candidate key it lacks.
+    Rerunning on the result adds nothing."""
+    placeholders = missing_members(dim, key, candidates, candidate_key, label, label_col)
     return dim.select(key, label_col).unionByName(placeholders)
 
 

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import quality
-from starforge.operators.dimensional import lookup_side
+from starforge.functions import placeholder_label
+from starforge.operators.dimensional import missing_members
 from starforge.plans.warehouse import (
     DATE_PARTITIONS,
     FACT_PARTITIONS,
     RawInputs,
-    build_country_dim,
     build_date_dim,
     shape_countries,
     shape_fact,
@@ -88,14 +88,15 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
         if countries is None:
             write_table(shape_countries(raw.countries), paths["countries"])
             countries = read_parquet(spark, paths["countries"])
-        new_members = build_country_dim(countries.select("id", "name"), batch).join(
-            lookup_side(countries.select("id")), "id", "left_anti")
+        new_members = missing_members(countries, "id", batch, "pers_country_birth",
+                                      placeholder_label)
         append_rows(new_members, paths["countries"])
 
         new_dates = build_date_dim(batch)
         dates = _read_or_none(spark, paths["date"])
         if dates is not None:
-            new_dates = new_dates.join(lookup_side(dates.select("date")), "date", "left_anti")
+            # One row per calendar day (years 1 to 9999 at most): always small enough to broadcast.
+            new_dates = new_dates.join(F.broadcast(dates.select("date")), "date", "left_anti")
         append_rows(new_dates.repartition(*DATE_PARTITIONS), paths["date"], DATE_PARTITIONS)
 
         replace_partitions(batch, paths["i94data"], FACT_PARTITIONS)

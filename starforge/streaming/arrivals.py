@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.functions import epoch_days_to_date
-from starforge.operators.dimensional import lookup_side
+from starforge.functions import epoch_days_to_date, placeholder_label
+from starforge.operators.dimensional import lookup_side, missing_members
 from starforge.plans.warehouse import (
     DATE_PARTITIONS,
     DIM_COUNTRIES_SQL,
@@ -23,7 +23,6 @@ from starforge.plans.warehouse import (
     STAGE_COUNTRIES_SQL,
     FACT_NAMES,
     FACT_PARTITIONS,
-    build_country_dim,
     build_date_dim,
     decoded_records,
     shape_countries,
@@ -120,13 +119,14 @@ def extend_dimensions(stream: DataFrame, warehouse: str, stage_countries: DataFr
             write_table(stage_countries, country_path)
             countries = read_parquet(spark, country_path)
         records = decoded_records(batch, ["arrive_date", "depart_date", "pers_country_birth"])
-        new_members = build_country_dim(countries.select("id", "name"), records).join(
-            lookup_side(countries.select("id")), "id", "left_anti")
+        new_members = missing_members(countries, "id", records, "pers_country_birth",
+                                      placeholder_label)
         append_rows(new_members, country_path)
         new_dates = build_date_dim(records)
         dates = _existing(spark, date_path)
         if dates is not None:
-            new_dates = new_dates.join(lookup_side(dates.select("date")), "date", "left_anti")
+            # One row per calendar day at most: always small enough to broadcast.
+            new_dates = new_dates.join(F.broadcast(dates.select("date")), "date", "left_anti")
         append_rows(new_dates, date_path, DATE_PARTITIONS)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
