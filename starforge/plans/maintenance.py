@@ -24,6 +24,7 @@ from starforge.plans.warehouse import (
     FACT_PARTITIONS,
     RawInputs,
     build_date_dim,
+    build_warehouse_to,
     shape_countries,
     shape_fact,
 )
@@ -74,8 +75,8 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
     out = warehouse.rstrip("/")
     paths = {"i94data": f"{out}/i94data", "date": f"{out}/date", "countries": f"{out}/countries"}
     raw = RawInputs(spark, raw_folder)
-    batch = shape_fact(raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month)),
-                       clustered=True)
+    # One month only: each task of the hash distinct already writes a single file.
+    batch = shape_fact(raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month)))
     batch = batch.persist()
     try:
         existing_fact = _read_or_none(spark, paths["i94data"])
@@ -162,14 +163,18 @@ def compact_partitions(spark: SparkSession, table_path: str,
 # Queries over a folder of raw inputs -------------------------------------------------------
 
 def monthly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill a new warehouse one delivery month at a time; returns the final row counts."""
-    warehouse = new_run_folder(spark, "refreshed")
-    result = None
-    for year, month in delivery_months(RawInputs(spark, folder).arrivals):
-        result = refresh_month(spark, folder, warehouse, year, month)
-    if result is None:
+    """Build a warehouse from every delivery month but the latest, then load the latest month
+    into it incrementally; returns the row counts after the load."""
+    raw = RawInputs(spark, folder)
+    months = delivery_months(raw.arrivals)
+    if not months:
         raise RefreshError("no delivery month in the raw records")
-    return result
+    year, month = months[-1]
+    warehouse = new_run_folder(spark, "refreshed")
+    latest = (F.col("i94yr") == year) & (F.col("i94mon") == month)
+    if len(months) > 1:
+        build_warehouse_to(spark, folder, warehouse, ~latest).collect()
+    return refresh_month(spark, folder, warehouse, year, month)
 
 
 def compact_fact_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -231,9 +231,12 @@ class Warehouse:
     the raw records for it only once.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, arrivals_where: Column | None = None):
         self.raw = RawInputs(spark, folder)
-        self.fact = shape_fact(self.raw.arrivals)
+        # The arrival records in scope: all of them, or those meeting a condition on raw columns.
+        self.arrivals = (self.raw.arrivals if arrivals_where is None
+                         else self.raw.arrivals.where(arrivals_where))
+        self.fact = shape_fact(self.arrivals)
         self.stage_countries = shape_countries(self.raw.countries)
         self._small: dict[str, DataFrame] = {}
 
@@ -243,12 +246,12 @@ class Warehouse:
         The condition is on raw columns and runs before deduplication (copies
         are identical, so it selects whole records); it reaches the Parquet scan.
         """
-        raw = self.raw.arrivals if where is None else self.raw.arrivals.where(where)
+        raw = self.arrivals if where is None else self.arrivals.where(where)
         return shape_fact(raw, columns)
 
     def records_of(self, *columns: str) -> DataFrame:
         """Decoded raw rows, copies included, with only `columns`."""
-        return decoded_records(self.raw.arrivals, columns)
+        return decoded_records(self.arrivals, columns)
 
     def _materialized(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._small:
@@ -327,7 +330,8 @@ def write_warehouse(tables: dict[str, DataFrame], out_folder: str) -> dict[str,
     return paths
 
 
-def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str) -> DataFrame:
+def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str,
+                       arrivals_where: Column | None = None) -> DataFrame:
     """Build, gate and write the star schema; returns (table, rows) read back.
 
     Nothing as large as the fact is cached. The gate reads narrow inputs: the
@@ -335,18 +339,19 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str) ->
     (copies cannot change distinct values). The small dimensions are
     materialized once in the shared checkpoint folder and serve both the gate
     and the writes. Only after every check passes is the fact computed in
-    full, once, by the write itself.
+    full, once, by the write itself. `arrivals_where` limits the build to the
+    arrival records meeting a condition on raw columns (say, some delivery months).
     """
-    wh = Warehouse(spark, raw_folder)
+    wh = Warehouse(spark, raw_folder, arrivals_where)
     tables = {
-        "i94data": shape_fact(wh.raw.arrivals, clustered=True),
+        "i94data": shape_fact(wh.arrivals, clustered=True),
         "date": wh.date,
         "countries": wh.countries,
         "states": wh.states,
         "state_race_counts": wh.state_race_counts,
         "airports": wh.airports,
     }
-    checks = gate_checks({**tables, "i94data": distinct_row_ids(wh.raw.arrivals)},
+    checks = gate_checks({**tables, "i94data": distinct_row_ids(wh.arrivals)},
                          wh.records_of("pers_country_resid", "pers_country_birth"))
     quality.enforce(quality.report(checks))
     paths = write_warehouse(tables, out_folder)

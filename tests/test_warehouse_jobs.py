@@ -110,3 +110,10 @@ def test_quarantine_splits_every_record_once(spark, sf0001):
     held = read(spark, paths["quarantine"]).select("i94_id").distinct()
     assert valid.count() + held.count() == fact.count()
     assert valid.join(held, "i94_id").count() == 0
+
+
+def test_latest_month_loaded_into_a_built_warehouse(spark, sf0001):
+    wh = warehouse.Warehouse(spark, sf0001)
+    counts = {r["table"]: r["rows"] for r in maintenance.monthly_refresh(spark, sf0001).collect()}
+    assert counts == {"i94data": wh.fact.count(), "date": wh.date.count(),
+                      "countries": wh.countries.count()}
