@@ -65,7 +65,7 @@ def train_visa_model(features: DataFrame) -> PipelineModel:
                       strategy="median")
     assembler = VectorAssembler(inputCols=[*cat_cols, *[f"{c}_f" for c in VISA_NUMERIC]],
                                 outputCol="features", handleInvalid="keep")
-    classifier = LogisticRegression(family="multinomial", maxIter=60, regParam=1e-4,
+    classifier = LogisticRegression(family="multinomial", maxIter=20, regParam=1e-4,
                                     labelCol="label", featuresCol="features")
     training = features.where(F.col("label").isNotNull() & ~_holdout()).persist()
     try:
