@@ -50,10 +50,15 @@ def not_null_check(name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def reference_check(name: str, fact: DataFrame, fk: str, dim: DataFrame, pk: str) -> DataFrame:
-    """Distinct non-null foreign-key values with no dimension row (exact comparison)."""
+    """Distinct non-null foreign-key values with no dimension row (exact comparison).
+
+    Both sides are reduced to distinct keys first, so adaptive execution
+    sees their real sizes after the shuffle and broadcasts the smaller one
+    without a separate counting job.
+    """
     values = fact.select(F.col(fk).alias("_v")).where(F.col("_v").isNotNull()).distinct()
     keys = dim.select(F.col(pk).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    return check(name, values.join(lookup_side(keys), "_v", "left_anti").agg(F.count(F.lit(1))))
+    return check(name, values.join(keys, "_v", "left_anti").agg(F.count(F.lit(1))))
 
 
 def report(checks: Sequence[DataFrame]) -> DataFrame:
