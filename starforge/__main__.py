@@ -28,7 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     compact = sub.add_parser("compact", help="rewrite a partitioned table into larger files")
     compact.add_argument("--table", required=True)
     compact.add_argument("--target-mb", type=int, default=128)
-    run = sub.add_parser("run", help="run a job, module.function of starforge.plans")
+    run = sub.add_parser("run", help="run a job: module.function under starforge.plans, or "
+                                      "plans.module.function / streaming.module.function")
     run.add_argument("job")
     run.add_argument("--raw", required=True)
     run.add_argument("--out", required=True)
@@ -46,7 +47,8 @@ def main(argv: list[str] | None = None) -> None:
         compact_partitions(spark, args.table, target_bytes=args.target_mb * 1024 * 1024).show()
     else:
         module, _, name = args.job.rpartition(".")
-        job = getattr(importlib.import_module(f"starforge.plans.{module}"), name)
+        package = module if module.startswith(("plans.", "streaming.")) else f"plans.{module}"
+        job = getattr(importlib.import_module(f"starforge.{package}"), name)
         job(spark, args.raw).write.mode("overwrite").parquet(args.out)
 
 

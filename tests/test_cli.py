@@ -15,3 +15,9 @@ def test_build_command(spark, sf0001, tmp_path):
     out = str(tmp_path / "warehouse")
     main(["build", "--raw", sf0001, "--out", out])
     assert spark.read.parquet(f"{out}/i94data").count() > 0
+
+
+def test_run_streaming_job(spark, sf0001, tmp_path):
+    out = str(tmp_path / "counts")
+    main(["run", "streaming.arrivals.stream_daily_port_counts", "--raw", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() > 0
