@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from starforge.operators.labels import merged_labels, parse_label_files, split_place
 
@@ -82,3 +84,25 @@ def test_split_place(spark):
     city, state = split_place(df["label"])
     got = [tuple(r) for r in df.select(city, state).collect()]
     assert got == [("A, B", "CC"), ("NOCOMMA", None), (None, None)]
+
+
+label_text = st.text(alphabet=st.sampled_from(list("ABC xyz,;=-'()")), min_size=1, max_size=12)
+code_text = st.text(alphabet=st.sampled_from(list("ABC0129")), min_size=1, max_size=4)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(code_text, label_text, st.booleans()), min_size=1, max_size=6,
+                unique_by=lambda e: e[0]))
+def test_generated_blocks_match_the_line_reader(spark, entries):
+    # Made-up label text for the test: one block, one entry per line, quoted or bare codes.
+    lines = ["/* generated; value fake */", "  value $gen"]
+    for code, label, quoted in entries:
+        shown = f"'{code}'" if quoted else code
+        lines.append(f"   {shown}\t=\t'{label.replace(chr(39), chr(39) * 2)}'")
+    lines[-1] += " ;"
+    lines.append("end ;")
+    content = "\r\n".join(lines) + "\r\n"
+    files = spark.createDataFrame([("gen.fmt", content)], "file_name string, content string")
+    got = sorted(tuple(r) for r in parse_label_files(files).collect())
+    assert got == sorted(brute_force_entries("gen.fmt", content))
+    assert len(got) == len(entries)
