@@ -4,6 +4,8 @@ invented points with ties, repeats and a lone point."""
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from starforge.operators.spatial import nearest_neighbors
 from starforge.plans.airports import LINK_COLUMNS, airport_code_clusters
@@ -79,3 +81,33 @@ def test_many_points_on_one_spot(spark):
 def test_single_point_has_no_neighbor(spark):
     df = spark.createDataFrame([("a", 1.0, 2.0)], "id string, lat double, long double")
     assert nearest_neighbors(df).count() == 0
+
+
+def brute_nearest(points):
+    import math
+
+    def dist(p, q):
+        p1, p2 = math.radians(p[1]), math.radians(q[1])
+        dp, dl = p2 - p1, math.radians(q[2]) - math.radians(p[2])
+        h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
+        return 2 * 6371.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    out = {}
+    for p in points:
+        others = [(dist(p, q), q[0]) for q in points if q[0] != p[0]]
+        if others:
+            d, n = min(others)
+            out[p[0]] = (n, round(d, 6))
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(-60, 60), st.integers(-170, 170), st.integers(0, 3)),
+                min_size=2, max_size=25))
+def test_nearest_neighbors_match_all_pairs(spark, raw):
+    # Made-up points for the test: coarse grid positions, some stacked on one spot.
+    points = [(f"p{i:02d}", lat + 0.001 * jitter, float(lon)) for i, (lat, lon, jitter)
+              in enumerate(raw)]
+    df = spark.createDataFrame(points, "id string, lat double, long double")
+    got = {r[0]: (r[1], round(r[2], 6)) for r in nearest_neighbors(df).collect()}
+    assert got == brute_nearest(points)
