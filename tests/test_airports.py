@@ -111,3 +111,18 @@ def test_nearest_neighbors_match_all_pairs(spark, raw):
     df = spark.createDataFrame(points, "id string, lat double, long double")
     got = {r[0]: (r[1], round(r[2], 6)) for r in nearest_neighbors(df).collect()}
     assert got == brute_nearest(points)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(*[st.one_of(st.none(), st.sampled_from("abcdef"))] * 3),
+                min_size=1, max_size=20))
+def test_clusters_match_union_find_on_generated_codes(spark, codes):
+    # Made-up airport rows for the test: a few shared code values per column.
+    rows = [{"ident": f"K{i:02d}", "gps_code": g, "local_code": l, "iata_code": a}
+            for i, (g, l, a) in enumerate(codes)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows],
+                               "ident string, gps_code string, local_code string, iata_code string")
+    from starforge.plans.airports import code_clusters
+
+    got = {r[0]: (r[1], r[2]) for r in code_clusters(df).collect()}
+    assert got == union_find_clusters(rows)
