@@ -40,7 +40,9 @@ ENDINGS = 2048
 ENDING_BYTES = 3
 CLASSES = 32
 SWEEPS = 10
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
+# Tokens of a block whose probabilities are computed at once.
+STEP_TOKENS = 1 << 18
 
 BLOCK_SCHEMA = ("block long, doc_ids array<long>, learn array<boolean>, firsts array<long>, "
                 "tokens binary, words array<struct<place:int,word:long,n:int,ending:int>>")
@@ -48,6 +50,16 @@ SCORE_SCHEMA = ("doc_id long, held_out boolean, n_tokens long, n_known long, tra
                 "base_score double, score double")
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Places as 32-bit integers, all their first bytes before all their second ones and so on:
+    the high bytes are nearly all zero and vanish when Spark compresses them."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack_places(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Blocks (BLOCK_SCHEMA) of at least `block_bytes` of text from rows (doc_id, text, learn)."""
     from pyspark import TaskContext
@@ -61,7 +73,12 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         ends = np.concatenate([p[3] for p in parts])
         counts = np.concatenate([p[4] for p in parts])
         learn = np.concatenate([p[1] for p in parts])
-        distinct, where, tokens = np.unique(hashes, return_index=True, return_inverse=True)
+        distinct, where, tokens, often = np.unique(hashes, return_index=True, return_inverse=True,
+                                                   return_counts=True)
+        order = np.argsort(-often, kind="stable")  # small numbers for frequent words compress well
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        distinct, where, tokens = distinct[order], where[order], place[tokens]
         learned = np.bincount(tokens, weights=np.repeat(learn, counts), minlength=len(distinct))
         words = pa.StructArray.from_arrays(
             [pa.array(np.arange(len(distinct), dtype=np.int32)), pa.array(distinct.view(np.int64)),
@@ -72,7 +89,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         return pa.RecordBatch.from_arrays(
             [pa.array([(task << 32) + serial]), one(pa.concat_arrays([p[0] for p in parts])),
              one(pa.array(learn)), one(pa.array(firsts)),
-             pa.array([tokens.astype("<i4").tobytes()], pa.binary()), one(words)],
+             pa.array([pack_places(tokens)], pa.binary()), one(words)],
             ["block", "doc_ids", "learn", "firsts", "tokens", "words"])
 
     for batch in batches:
@@ -175,6 +192,11 @@ class ClassModel:
         return self.transitions[before, classes] + np.where(units == 0, 0.0, emission)
 
 
+def is_frequent(n, tokens: int):
+    """Whether a corpus count, or a column or array of them, makes a word a unit of its own."""
+    return (n > 0) & (n * FREQUENT_SHARE >= tokens)
+
+
 def units_of(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Unit of each word: 1 and up for frequent words, then one for each ending."""
     units = 1 + len(frequent) + endings.astype(np.int64)
@@ -186,16 +208,13 @@ def units_of(words: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np
 
 def with_borders(tokens: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Insert -1 behind each text's tokens; also returns where each text then begins."""
-    out = np.insert(tokens.astype(np.int64), firsts[1:], -1)
+    out = np.insert(tokens, firsts[1:], -1)
     return out, firsts + np.arange(len(firsts))
 
 
-def block_arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens with borders, text starts, and the hashes and endings of a block's word list."""
-    words = row["words"].values
-    tokens, at = with_borders(np.frombuffer(row["tokens"].as_py(), "<i4"),
-                              row["firsts"].values.to_numpy())
-    return tokens, at, words.field("word").to_numpy(), words.field("ending").to_numpy()
+def block_tokens(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """A block's tokens with a border behind each text, and where each text begins."""
+    return with_borders(unpack_places(row["tokens"].as_py()), row["firsts"].values.to_numpy())
 
 
 def unit_pairs(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
@@ -207,12 +226,17 @@ def unit_pairs(blocks: DataFrame, frequent: np.ndarray) -> np.ndarray:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {n: batch.column(n)[k] for n in batch.schema.names}
-                tokens, at, words, endings = block_arrays(row)
-                units = np.append(units_of(words, endings, frequent), 0)[tokens]
-                learn = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), np.diff(at))
-                before = np.concatenate([[0], units[:-1]])
-                keys, n = np.unique((before * size + units)[learn], return_counts=True)
-                pairs[keys] += n
+                tokens, at = block_tokens(row)
+                words = row["words"].values
+                unit_of = np.append(units_of(words.field("word").to_numpy(),
+                                             words.field("ending").to_numpy(), frequent), 0)
+                learned = row["learn"].values.to_numpy(zero_copy_only=False)
+                for a, b in steps(at, STEP_TOKENS):
+                    units = unit_of[tokens[at[a]:at[b]]]
+                    learn = np.repeat(learned[a:b], np.diff(at[a:b + 1]))
+                    before = np.concatenate([[0], units[:-1]])
+                    keys, n = np.unique((before * size + units)[learn], return_counts=True)
+                    pairs[keys] += n
         keys = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(pairs[keys])], ["pair", "n"])
 
@@ -228,7 +252,7 @@ def train(blocks: DataFrame, vocabulary: DataFrame, texts: int) -> ClassModel:
     total = vocabulary.agg(F.sum("n").alias("n"), F.count("*").alias("v"),
                            F.count_if(F.col("n") == 1).alias("n1"), F.count_if(F.col("n") == 2).alias("n2")).first()
     tokens, distinct = (total.n or 0) + texts, total.v + (texts > 0)
-    often = F.col("n") * FREQUENT_SHARE >= tokens
+    often = is_frequent(F.col("n"), tokens)
     common = vocabulary.where(often).select("word", "n").toArrow().sort_by("word")
     rare = (vocabulary.where(~often).groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v"))
             .toArrow())
@@ -257,31 +281,33 @@ def train(blocks: DataFrame, vocabulary: DataFrame, texts: int) -> ClassModel:
 
 
 def score_blocks(blocks: DataFrame, counts: DataFrame, model: ClassModel) -> DataFrame:
-    """Scores (SCORE_SCHEMA) of all documents; `counts` holds (of_block, place, n) of known
-    words."""
+    """Scores (SCORE_SCHEMA) of all documents; `counts` holds (of_block, place, n, key)
+    of every block's words: the corpus count, and the word itself if it is frequent, else its
+    ending."""
     shared = blocks.sparkSession.sparkContext.broadcast(model)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         m = shared.value
         row = {n: left.column(n)[0] for n in left.column_names}
-        tokens, at, words, endings = block_arrays(row)
+        tokens, at = block_tokens(row)
         learn = row["learn"].values.to_numpy(zero_copy_only=False)
-        n = np.zeros(len(words) + 1, dtype=np.int64)
-        n[right.column("place").to_numpy()] = right.column("n").to_numpy()
-        n[-1] = m.texts
-        known = n[tokens]
-        base = np.log10((known + 1) / (m.tokens + m.distinct + 1))
-        if m.distinct:
-            units = np.append(units_of(words, endings, m.frequent), 0)[tokens]
-            scores = m.score(units, known)
-        else:
-            scores = base
-        sums = lambda x: np.add.reduceat(x, at[:-1])
-        size = len(learn)
+        n, unit_of = np.zeros(right.num_rows + 1, np.int64), np.zeros(right.num_rows + 1, np.int64)
+        place, count, key = (right.column(c).to_numpy() for c in ("place", "n", "key"))
+        n[place], n[-1] = count, m.texts
+        often = is_frequent(count, m.tokens)
+        unit_of[place] = np.where(often, 1 + np.searchsorted(m.frequent, key), 1 + len(m.frequent) + key)
+        sums = []
+        for a, b in steps(at, STEP_TOKENS):
+            part = tokens[at[a]:at[b]]
+            known = n[part]
+            base = np.log10((known + 1) / (m.tokens + m.distinct + 1))
+            scores = m.score(unit_of[part], known) if m.distinct else base
+            sums.append([np.add.reduceat(x, at[a:b] - at[a]) for x in ((known > 0).astype(np.int64), base, scores)])
+        n_known, base_score, score = map(np.concatenate, zip(*sums))
         return pa.table({
             "doc_id": row["doc_ids"].values, "held_out": pa.array(~learn), "n_tokens": np.diff(at),
-            "n_known": sums((known > 0).astype(np.int64)), "train_tokens": np.full(size, m.tokens),
-            "base_score": sums(base), "score": sums(scores)})
+            "n_known": n_known, "train_tokens": np.full(len(learn), m.tokens),
+            "base_score": base_score, "score": score})
 
     return blocks.groupBy("block").cogroup(counts.groupBy("of_block")).applyInArrow(score, SCORE_SCHEMA)
 
@@ -306,8 +332,12 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     vocabulary = spark.read.schema("word long, n long, ending int").parquet(f"{folder}/vocabulary")
     texts = blocks.select(F.sum(F.size(F.filter("learn", lambda x: x)))).first()[0] or 0
     model = train(blocks, vocabulary, texts)
-    counts = words.select(F.col("block").alias("of_block"), "place", "word").join(vocabulary.select("word", "n"), "word").drop("word")
-    return score_blocks(blocks, counts, model)
+    n = F.coalesce("n", F.lit(0))
+    counts = (words.select(F.col("block").alias("of_block"), "place", "word", "ending")
+              .join(vocabulary.select("word", "n"), "word", "left")
+              .select("of_block", "place", n.alias("n"),
+                      F.when(is_frequent(n, model.tokens), F.col("word")).otherwise(F.col("ending")).alias("key")))
+    return score_blocks(blocks.drop("words"), counts, model)
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
