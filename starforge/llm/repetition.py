@@ -128,6 +128,20 @@ def repetition_report(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(report, REPORT_SCHEMA)
 
 
+def keep_varied(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, that pass the rules."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buffer, offsets = text_buffer(batch.column(place))
+            kept = [repetition_figures(buffer[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])["kept"]
+                    for a, b in steps(offsets)]
+            yield batch.filter(pa.array(np.concatenate([np.zeros(0, bool), *kept])))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_repetition(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Repetition figures and verdicts of all documents."""
     return repetition_report(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -187,6 +187,22 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int
     return prints.join(classes, prints.fingerprint == classes.print).drop("print")
 
 
+def keep_one_each(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of `docs`, with all their columns, that represent their group of near copies: those
+    with the group's smallest id. Of repeated rows with one id and text, one stays. Rows with a null
+    id stay, as nothing tells them apart."""
+    found = near_duplicates(docs, length, max_bits)
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
+    first = docs.join(copies, docs["doc_id"] == F.col("other_id"), "left_anti")
+    repeated = (found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+                .select(F.col("doc_id").alias("other_id")))
+    if repeated.isEmpty():
+        return first
+    same = first["doc_id"] == F.col("other_id")
+    return (first.join(repeated, same, "left_anti")
+            .unionByName(first.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])))
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of all documents."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
