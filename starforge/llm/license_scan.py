@@ -22,8 +22,9 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # Every text that a rule can match holds one of these.
-ANCHORS = [" licen", " copyright", " copyleft ", " reserved ", " public domain ", " permission ",
-           " redistribution ", " warranty ", " gpl", " lgpl", " agpl", " cc "]
+ANCHORS = [" licen", " copyright", " reserved ", " public domain ", " permission ", " redistribution ",
+           " warranties ", " advertising materials ", " endorse ", " altered ", " want to ", " proprietary ",
+           " prohibited ", " gpl", " lgpl", " agpl", " cc ", " bsd ", " openrail "]
 
 TEXT, NOTICE, MENTION = 0, 1, 2
 CONFIDENCE = {TEXT: 1.0, NOTICE: 0.9, MENTION: 0.6}
