@@ -1,5 +1,5 @@
 """Dimensional-modelling operators: date dimension, placeholder members,
-grain-aware rollups, lookups with a size-checked broadcast, code bucketing.
+grain-aware rollups, code bucketing.
 """
 
 from __future__ import annotations
@@ -11,35 +11,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions import date_parts
 
-# Largest lookup, in rows, that joins broadcast; bigger ones take a shuffle join
-# (with adaptive execution splitting skewed keys). A session may change it with
-# the setting below.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_ROWS_SETTING = "starforge.broadcast.maxRows"
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_SETTING, None)
-    return int(value) if value else BROADCAST_MAX_ROWS
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when `df` has at most `max_rows` rows; stops counting past the bound."""
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
-
-
-def lookup_side(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """`df` marked for broadcast when its size is checked to be small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int | None = None) -> DataFrame:
-    """Join a lookup onto a large table, broadcasting the lookup only behind a size check."""
-    return big.join(lookup_side(small, max_rows), on, how)
-
-
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of `df`."""
     return df.join(F.broadcast(one_row), how="cross")
@@ -69,7 +40,7 @@ def missing_members(dim: DataFrame, key: str, candidates: DataFrame, candidate_k
                .select(F.col(candidate_key).alias(key))
                .where(F.col(key).isNotNull())
                .distinct()
-               .join(lookup_side(dim.select(key)), key, "left_anti"))
+               .join(dim.select(key), key, "left_anti"))
     return missing.select(key, label(F.col(key)).alias(label_col))
 
 
@@ -104,7 +75,7 @@ def bucket_invalid_codes(table: DataFrame, col: str, valid_codes: DataFrame, cod
                          out_col: str, other: str) -> DataFrame:
     """Add `out_col`: the code when it is on the valid list, null when null, else `other`."""
     valid = valid_codes.select(F.col(code_col).alias("_valid_code")).distinct()
-    joined = lookup_join(table, valid, table[col] == F.col("_valid_code"), "left")
+    joined = table.join(valid, table[col] == F.col("_valid_code"), "left")
     bucket = (F.when(F.col(col).isNull(), F.lit(None).cast("string"))
               .when(F.col("_valid_code").isNotNull(), F.col(col))
               .otherwise(F.lit(other)))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starforge.functions import percentage
-from starforge.operators.dimensional import lookup_side
 
 
 class QualityGateError(RuntimeError):
@@ -84,7 +83,7 @@ def missing_references(fact: DataFrame, fk: str, dim: DataFrame, pk: str,
     """
     counts = fact.groupBy(fk).agg(F.count(F.lit(1)).alias(count_as))
     keys = dim.select(F.col(pk).alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    return counts.join(lookup_side(keys), fk, "left_anti")
+    return counts.join(keys, fk, "left_anti")
 
 
 def key_coverage(values: DataFrame, key: str, targets: DataFrame, target_key: str) -> DataFrame:
@@ -96,7 +95,7 @@ def key_coverage(values: DataFrame, key: str, targets: DataFrame, target_key: st
     target_values = (targets.select(F.col(target_key).alias("_t"))
                      .where(F.col("_t").isNotNull()).distinct()
                      .withColumn("_hit", F.lit(True)))
-    joined = distinct_values.join(lookup_side(target_values),
+    joined = distinct_values.join(target_values,
                                   distinct_values["_v"] == target_values["_t"], "left")
     return joined.agg(F.count_if(F.col("_hit")).alias("matched"),
                       F.count(F.lit(1)).alias("total")) \

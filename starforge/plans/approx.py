@@ -1,28 +1,21 @@
-"""Approximate answers whose cost does not grow with the deduplicating shuffle.
+"""Approximate answers: distinct counts, heavy hitters and samples.
 
-Distinct counts use HyperLogLog++ sketches, merged map-side. Heavy hitters and
-samples select records by a hash of their id: copies of a record share the
-id and so are kept or dropped together, and only the kept rows are shuffled
-to remove copies.
+Distinct counts use HyperLogLog++ sketches, merged map-side. Samples select
+records by a hash of their id: copies of a record share the id and so are kept
+or dropped together, and only the kept rows are shuffled to remove copies.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import cast_integer
-from starforge.session import cut_lineage
 from starforge.sources import RawInputs
 
 DISTINCT_RSD = 0.01
 HIT_SUPPORT = 0.01
 HIT_FLOOR = 0.005
-SHARE_ERROR = 0.0025
-# Standard errors of headroom between a share estimate and its error bound.
-SIGMAS = 7.0
 DEFAULT_FRACTION = 0.01
 DEFAULT_SEED = 17
 _UNIT = 2 ** 53
@@ -43,43 +36,18 @@ def distinct_per_month(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
             .agg(F.approx_count_distinct("admnum", rsd).cast("double").alias("travelers_est")))
 
 
-def sample_size_for(error: float, sigmas: float = SIGMAS) -> int:
-    """Records per month that keep a share estimate within `error` at `sigmas` deviations
-    (worst case share 1/2)."""
-    return int(math.ceil((sigmas * 0.5 / error) ** 2))
-
-
-def heavy_hitters(raw: DataFrame, support: float = HIT_SUPPORT, floor: float = HIT_FLOOR,
-                  error: float = SHARE_ERROR, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Ports with a share of their file month's records of at least `support`, none below
-    `floor`, each share estimated within `error`.
+def heavy_hitters(raw: DataFrame, support: float = HIT_SUPPORT, floor: float = HIT_FLOOR) -> DataFrame:
+    """Ports with a share of their file month's records of at least `support`, none below `floor`.
 
-    Each month is sampled by record-id hash at rate min(1, m / n) with m from
-    `sample_size_for`, so a month at any size contributes about m records;
-    months smaller than m are counted exactly. The sampled records are
-    deduplicated and counted per port; the cut sits halfway between floor
-    and support, which the error bound keeps on the right side of both.
+    Every distinct record counts. A month has few ports, so counts per port stay small and exact;
+    the cut lies halfway between floor and support.
     """
     month = file_month(raw)
-    keyed = raw.select(*month, "cicid", F.col("i94port").alias("arrive_port"))
-    target = sample_size_for(error)
-    rates = (keyed.groupBy("arrive_year", "arrive_month").agg(F.count(F.lit(1)).alias("_n"))
-             .select("arrive_year", "arrive_month",
-                     F.least(F.lit(1.0), F.lit(float(target)) / F.col("_n")).alias("_rate")))
-    # One row per file month: bounded by the calendar, so it is materialized once and broadcast.
-    rates = cut_lineage(rates)
-    sampled = (keyed.join(F.broadcast(rates), ["arrive_year", "arrive_month"])
-               .where(unit_hash(F.col("cicid"), seed) < F.col("_rate"))
-               .select("arrive_year", "arrive_month", "cicid", "arrive_port")
-               .repartition(F.col("cicid")).distinct())
-    counts = sampled.groupBy("arrive_year", "arrive_month", "arrive_port").agg(
-        F.count(F.lit(1)).alias("_k"))
-    totals = sampled.groupBy("arrive_year", "arrive_month").agg(F.count(F.lit(1)).alias("_m"))
-    cut = (support + floor) / 2
-    shares = counts.join(totals, ["arrive_year", "arrive_month"]).select(
-        "arrive_year", "arrive_month", "arrive_port",
-        (F.col("_k") / F.col("_m")).alias("share_est"))
-    return shares.where(F.col("share_est") >= F.lit(cut))
+    records = raw.select(*month, "cicid", F.col("i94port").alias("arrive_port")).repartition(F.col("cicid")).distinct()
+    counts = records.groupBy("arrive_year", "arrive_month", "arrive_port").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("arrive_year", "arrive_month"))
+    return (counts.withColumn("share_est", F.col("n") / total).drop("n")
+            .where(F.col("share_est") >= (support + floor) / 2))
 
 
 def stratified_sample(raw: DataFrame, fraction: float = DEFAULT_FRACTION,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import day_span, epoch_days_to_date, percentage
 from starforge.operators import quality
-from starforge.operators.dimensional import lookup_side, with_scalars
+from starforge.operators.dimensional import with_scalars
 from starforge.plans.warehouse import (
     DIM_AIRPORTS_SQL,
     FACT_ARRIVALS_SQL,
@@ -27,6 +27,7 @@ from starforge.plans.warehouse import (
     shape_airports,
     shape_temperatures,
 )
+from starforge.session import staged
 from starforge.sources import RAW_KEYS, RawInputs
 
 # Departures after this day count as "in the future" unless a caller passes another
@@ -71,7 +72,7 @@ def candidate_misses(ports: DataFrame, port_col: str, targets: DataFrame,
 def unmatched_city_rate(airports: DataFrame, cities: DataFrame) -> DataFrame:
     pairs = (cities.select("city", "state_code").where("city IS NOT NULL AND state_code IS NOT NULL")
              .distinct().withColumn("_hit", F.lit(True)))
-    joined = airports.join(lookup_side(pairs), ["city", "state_code"], "left")
+    joined = airports.join(pairs, ["city", "state_code"], "left")
     return joined.agg(
         F.count_if(F.col("local_code").isNotNull() & F.col("_hit").isNull()).alias("misses"),
         F.count(F.lit(1)).alias("total"),
@@ -161,6 +162,13 @@ TABLE_REFERENCES: list[tuple[str, str, str, str]] = [
 ]
 
 
+def distinct_values(df: DataFrame) -> DataFrame:
+    """Distinct non-null values of every column of `df` as (column, value text), in one scan."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                for c in df.columns]))
+    return df.select(pairs.alias("pair")).select("pair.*").where("value IS NOT NULL").distinct()
+
+
 def contract_checks(tables: dict[str, DataFrame],
                     schemas: dict[str, DataFrame] | None = None,
                     fact_refs: DataFrame | None = None) -> DataFrame:
@@ -168,7 +176,8 @@ def contract_checks(tables: dict[str, DataFrame],
 
     `schemas` may give the full tables for the type checks (their schemas only
     are read) while `tables` holds just the columns the data checks use;
-    `fact_refs` may give the fact's referencing columns from the raw records.
+    `fact_refs` may give the distinct values of the fact's referencing columns
+    as rows (column, value), the value as text.
     """
     spark = next(iter(tables.values())).sparkSession
     typed = schemas or tables
@@ -184,7 +193,10 @@ def contract_checks(tables: dict[str, DataFrame],
             checks.append(quality.not_null_check(f"not_null:{table}.{column}", tables[table],
                                                  [column]))
     for table, column, target, target_col in TABLE_REFERENCES:
-        source = fact_refs if table == "i94data" and fact_refs is not None else tables[table]
+        source = tables[table]
+        if table == "i94data" and fact_refs is not None:
+            kind = dict(TABLE_TYPES[table])[column]
+            source = fact_refs.where(F.col("column") == column).select(F.col("value").cast(kind).alias(column))
         checks.append(quality.reference_check(f"ref:{table}.{column}", source, column,
                                               tables[target], target_col))
     return quality.report(checks)
@@ -275,8 +287,8 @@ def check_contract(spark: SparkSession, folder: str) -> DataFrame:
     # Row checks of the fact use its id and arrival date; foreign-key checks count distinct
     # values, which need no deduplication.
     data["i94data"] = distinct_row_ids(wh.raw.arrivals, ["arrive_date"])
-    refs = wh.records_of("arrive_date", "depart_date", "pers_country_birth",
-                         "pers_country_resid", "arrive_to_state")
+    columns = [column for table, column, _, _ in TABLE_REFERENCES if table == "i94data"]
+    refs = staged(distinct_values(wh.records_of(*columns)), "references")
     return contract_checks(data, full, refs)
 
 

@@ -10,14 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.dimensional import lookup_join
-from starforge.plans.labels import (
-    LABEL_LOOKUP_TABLES_SQL,
-    MERGED_LOOKUPS_SQL,
-    STATE_BLOCK,
-    block_labels,
-)
+from starforge.plans.trends import state_by_code
 from starforge.plans.warehouse import (
+    DIM_STATES_SQL,
     FACT_ARRIVALS_SQL,
     STAGE_TEMPERATURES_SQL,
     Warehouse,
@@ -64,24 +59,25 @@ def warming_trend(temps: DataFrame) -> DataFrame:
     return out.select("state", "points", slope.alias("slope_per_decade"), "mean_temp")
 
 
-def arrivals_climate(fact: DataFrame, state_names: DataFrame, temps: DataFrame) -> DataFrame:
+def arrivals_climate(fact: DataFrame, states: DataFrame, temps: DataFrame) -> DataFrame:
     """Arrivals per destination state and calendar month of arrival, beside the state's normal
     temperature for that month.
 
-    Destination codes are named by the state block of the label text; names
-    match the temperature series ignoring case and outer spaces. Arrivals are
-    counted first, so only one row per state and month meets the lookups.
+    Destination codes take their names from the state dimension, which spells
+    them out as the temperature series does; case and outer spaces do not
+    matter. Arrivals are counted first, so only one row per state and month
+    meets the lookups.
     """
     counts = (fact.where(F.col("arrive_date").isNotNull())
               .groupBy("arrive_to_state", F.month("arrive_date").alias("month"))
               .agg(F.count(F.lit(1)).alias("arrivals")))
-    names = state_names.select(F.col("code").alias("arrive_to_state"),
-                               F.col("label").alias("state_name"),
-                               F.upper(F.trim("label")).alias("_key"))
+    names = state_by_code(states).select(F.col("state_code").alias("arrive_to_state"),
+                                         F.col("state").alias("state_name"),
+                                         F.upper(F.trim("state")).alias("_key"))
     normals = climatology(temps).select(F.upper(F.trim("state")).alias("_key"), "month",
                                         "mean_temp")
-    named = lookup_join(counts, names, "arrive_to_state", "left")
-    return (lookup_join(named, normals, ["_key", "month"], "left")
+    named = counts.join(names, "arrive_to_state", "left")
+    return (named.join(normals, ["_key", "month"], "left")
             .select("arrive_to_state", "state_name", "month", "arrivals", "mean_temp"))
 
 
@@ -102,8 +98,7 @@ def state_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals_with_climate(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     return arrivals_climate(wh.fact_of("arrive_to_state", "arrive_date"),
-                            block_labels(spark, folder, STATE_BLOCK),
-                            shape_temperatures(wh.raw.temperatures))
+                            wh.states, shape_temperatures(wh.raw.temperatures))
 
 
 # Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
@@ -134,8 +129,8 @@ FROM t GROUP BY state
 """
 
 ARRIVALS_WITH_CLIMATE_SQL = f"""
-WITH lookups AS ({LABEL_LOOKUP_TABLES_SQL}), fact AS ({FACT_ARRIVALS_SQL}),
-s AS (SELECT code, label FROM ({MERGED_LOOKUPS_SQL}) WHERE block = 'addrl'),
+WITH fact AS ({FACT_ARRIVALS_SQL}),
+s AS (SELECT state_code AS code, min(state) AS label FROM ({DIM_STATES_SQL}) GROUP BY state_code),
 n AS (SELECT upper(trim(state)) AS k, month(date) AS month, avg(temp_avg) AS mean_temp
       FROM ({_USABLE}) GROUP BY ALL),
 c AS (SELECT arrive_to_state, CAST(month(arrive_date) AS INTEGER) AS month, count(*) AS arrivals

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import percentage
-from starforge.operators.dimensional import first_per_key, lookup_join
+from starforge.operators.dimensional import first_per_key
 from starforge.plans.trends import state_by_code
 from starforge.plans.warehouse import (
     DIM_AIRPORTS_SQL,
@@ -50,16 +50,15 @@ def attach_dimensions(fact: DataFrame, countries: DataFrame, states: DataFrame,
         *STAR_COLUMNS,
         F.dayofweek("arrive_date").alias("arrive_weekday"),
         F.dayofweek("depart_date").alias("depart_weekday"))
-    out = lookup_join(out, names.withColumnsRenamed(
+    out = out.join(names.withColumnsRenamed(
         {"id": "pers_country_birth", "name": "birth_country"}), "pers_country_birth", "left")
-    out = lookup_join(out, names.withColumnsRenamed(
+    out = out.join(names.withColumnsRenamed(
         {"id": "pers_country_resid", "name": "resid_country"}), "pers_country_resid", "left")
-    out = lookup_join(out, state_by_code(states).withColumnsRenamed(
+    out = out.join(state_by_code(states).withColumnsRenamed(
         {"state_code": "arrive_to_state", "state": "dest_state", "pop_total": "dest_pop_total"}),
         "arrive_to_state", "left")
-    out = lookup_join(out, airports_by_code(airports).select(
-        F.col("local_code").alias("arrive_port"), F.col("id").alias("_airport")),
-        "arrive_port", "left")
+    out = out.join(airports_by_code(airports).select(
+        F.col("local_code").alias("arrive_port"), F.col("id").alias("_airport")), "arrive_port", "left")
     return out.select(
         "i94_id", "arrive_weekday", "depart_weekday", "birth_country", "resid_country",
         "dest_state", "dest_pop_total",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import whole_number_text
-from starforge.operators.dimensional import bucket_invalid_codes, lookup_join, lookup_side
+from starforge.operators.dimensional import bucket_invalid_codes
 from starforge.operators.labels import (
     BLOCK_KEYWORD,
     COMMENT_PATTERN,
@@ -62,7 +62,7 @@ def port_names(fact: DataFrame, ports: DataFrame) -> DataFrame:
     counts = fact.groupBy("arrive_port").agg(F.count(F.lit(1)).alias("arrivals"))
     places = port_places(ports).withColumnRenamed("code", "arrive_port").withColumn(
         "known", F.lit(True))
-    joined = lookup_join(counts, places, "arrive_port", "left")
+    joined = counts.join(places, "arrive_port", "left")
     return joined.select("arrive_port", "arrivals",
                          F.coalesce("known", F.lit(False)).alias("known"),
                          "port_city", "port_state")
@@ -88,7 +88,7 @@ def unknown_codes(records: DataFrame, label_codes: DataFrame) -> DataFrame:
                               F.col("code").try_cast("bigint").cast("string")).otherwise(F.col("code"))
     valid = (label_codes.select("block", code_key.alias("key")).where("key IS NOT NULL")
              .distinct().withColumn("_known", F.lit(True)))
-    joined = per_code.join(lookup_side(valid), ["block", "key"], "left")
+    joined = per_code.join(valid, ["block", "key"], "left")
     unknown = F.col("value").isNotNull() & F.col("_known").isNull()
     return joined.groupBy("column", "block").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
@@ -121,7 +121,7 @@ def match_ports_to_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
               .withColumn("_city", F.lower(F.col("port_city"))))
     fields = airports.select("id", F.lower(F.trim("city")).alias("_city"),
                              F.col("state_code").alias("port_state"))
-    joined = lookup_join(fields, places, ["_city", "port_state"], "inner")
+    joined = fields.join(places, ["_city", "port_state"], "inner")
     return joined.select("code", "id", "port_city", "port_state")
 
 
@@ -132,7 +132,7 @@ def port_state_flows(fact: DataFrame, ports: DataFrame) -> DataFrame:
     """
     counts = fact.groupBy("arrive_port", "arrive_to_state").agg(F.count(F.lit(1)).alias("n"))
     places = port_places(ports).select(F.col("code").alias("arrive_port"), "port_state")
-    joined = lookup_join(counts, places, "arrive_port", "left")
+    joined = counts.join(places, "arrive_port", "left")
     return joined.groupBy("port_state", "arrive_to_state").agg(F.sum("n").alias("arrivals"))
 
 

@@ -1,19 +1,21 @@
 """Incremental loads and upkeep of a written warehouse: the monthly refresh and
 file compaction.
 
-Both jobs only ever add rows to dimensions and replace whole fact partitions
-with Spark's dynamic partition overwrite, so a rerun after a stop converges
-to the same tables: checks run before the first write, dimensions are written
-before the fact, and every append is an anti join against what is already there.
+Both jobs only ever add rows to dimensions and replace whole fact partitions,
+so a rerun after a stop converges to the same tables: checks run before the
+first write, dimensions are written before the fact, and every append is an anti
+join against what is already there. Compaction keeps a journal of the complete
+copies it swaps in, and a rerun finishes a swap that was cut short.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import quality
@@ -28,8 +30,8 @@ from starforge.plans.warehouse import (
     shape_countries,
     shape_fact,
 )
-from starforge.session import new_run_folder
-from starforge.sources import append_rows, read_parquet, replace_partitions, write_table
+from starforge.session import new_run_folder, shared_root
+from starforge.sources import append_rows, read_if_exists, read_parquet, replace_partitions, write_table
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -38,13 +40,6 @@ class RefreshError(RuntimeError):
     """A batch failed its checks; nothing was written."""
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_parquet(spark, path)
-    except AnalysisException:
-        return None
-
-
 def _table_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     parts = [read_parquet(spark, path).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table"), "rows") for name, path in paths.items()]
@@ -79,13 +74,13 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
     batch = shape_fact(raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month)))
     batch = batch.persist()
     try:
-        existing_fact = _read_or_none(spark, paths["i94data"])
+        existing_fact = read_if_exists(spark, paths["i94data"])
         try:
             quality.enforce(batch_checks(batch, existing_fact, year, month))
         except quality.QualityGateError as err:
             raise RefreshError(str(err)) from err
 
-        countries = _read_or_none(spark, paths["countries"])
+        countries = read_if_exists(spark, paths["countries"])
         if countries is None:
             write_table(shape_countries(raw.countries), paths["countries"])
             countries = read_parquet(spark, paths["countries"])
@@ -94,18 +89,30 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
         append_rows(new_members, paths["countries"])
 
         new_dates = build_date_dim(batch)
-        dates = _read_or_none(spark, paths["date"])
+        dates = read_if_exists(spark, paths["date"])
         if dates is not None:
             # One row per calendar day (years 1 to 9999 at most): always small enough to broadcast.
             new_dates = new_dates.join(F.broadcast(dates.select("date")), "date", "left_anti")
         append_rows(new_dates.repartition(*DATE_PARTITIONS), paths["date"], DATE_PARTITIONS)
 
-        replace_partitions(batch, paths["i94data"], FACT_PARTITIONS)
+        if batch.isEmpty():
+            # A dynamic overwrite leaves partitions alone that it has no rows for.
+            if existing_fact is not None:
+                empty = batch.drop(*FACT_PARTITIONS)
+                empty.write.mode("overwrite").parquet(partition_path(paths["i94data"], FACT_PARTITIONS, (year, month)))
+        else:
+            replace_partitions(batch, paths["i94data"], FACT_PARTITIONS)
     finally:
         batch.unpersist()
     return _table_rows(spark, paths)
 
 
+def partition_path(table_path: str, cols: Sequence[str], key: Sequence) -> str:
+    """Folder of one partition of whole numbers; null has Spark's default name."""
+    parts = [f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(cols, key)]
+    return "/".join([table_path.rstrip("/"), *parts])
+
+
 def delivery_months(raw_arrivals: DataFrame) -> list[tuple[int, int]]:
     """The (year, month) file months present in the raw records, in order (a handful of rows)."""
     months = raw_arrivals.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
@@ -122,40 +129,56 @@ def partition_files(table: DataFrame, partition_cols: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"), F.sum("rows").alias("rows"))
 
 
+def _same_partition(cols: Sequence[str], key: Sequence) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(cols, key)])
+
+
+def _finish_swaps(spark: SparkSession, table_path: str, journal: str, cols: Sequence[str]) -> None:
+    """Bring back partitions that an earlier run removed but did not replace."""
+    entries = read_if_exists(spark, journal)
+    if entries is None:
+        return
+    open_swaps = (entries.groupBy("staging", "files", *cols).agg(F.count_if("done").alias("ended"))
+                  .where("ended = 0").collect())
+    for row in open_swaps:
+        key = [row[c] for c in cols]
+        table = read_if_exists(spark, table_path)
+        # Spark removes a partition before it moves the new one in, so it is whole or missing.
+        if table is None or table.where(_same_partition(cols, key)).isEmpty():
+            replace_partitions(read_parquet(spark, row.staging).repartition(row.files), table_path, cols)
+
+
 def compact_partitions(spark: SparkSession, table_path: str,
                        partition_cols: list[str] | None = None,
                        target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition of a Parquet table into files near `target_bytes`.
 
-    The rewrite is first staged in full under the shared work folder and its
-    row counts are checked against the table; only then are the partitions
-    swapped in by a dynamic partition overwrite, so each partition is replaced
-    by complete files or not at all. Returns (partition..., rows).
+    One partition at a time is copied to the shared folder, checked and noted in
+    a journal; then the copy replaces the partition. A rerun after a stop first
+    puts back, from its copy, a partition that is missing. The journal belongs
+    to the table's path, so the rerun needs the same shared folder.
+    Returns (partition..., rows).
     """
     cols = partition_cols or list(FACT_PARTITIONS)
+    name = hashlib.sha256(table_path.rstrip("/").encode()).hexdigest()[:24]
+    journal = f"{shared_root(spark)}/compaction-journal-{name}"
+    _finish_swaps(spark, table_path, journal, cols)
     table = read_parquet(spark, table_path)
-    stats = partition_files(table, cols).collect()
-    plan = {tuple(r[c] for c in cols): max(1, math.ceil(r["bytes"] / target_bytes))
-            for r in stats}
-    total_files = sum(plan.values())
-    targets = spark.createDataFrame(
-        [(*key, n) for key, n in plan.items()],
-        ", ".join([f"{c} {table.schema[c].dataType.simpleString()}" for c in cols]
-                  + ["_files int"]))
-    data_cols = [c for c in table.columns if c not in cols]
-    spread = (table.join(F.broadcast(targets), cols)
-              .withColumn("_file", F.pmod(F.xxhash64(*data_cols), F.col("_files")))
-              .repartition(max(1, total_files), *cols, "_file")
-              .drop("_file", "_files"))
-    staging = new_run_folder(spark, "compact")
-    spread.write.mode("overwrite").partitionBy(*cols).parquet(staging)
-    staged = read_parquet(spark, staging)
-    before = {key: r["rows"] for r in stats for key in [tuple(r[c] for c in cols)]}
-    after = {tuple(r[c] for c in cols): r["rows"]
-             for r in staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()}
-    if before != after:
-        raise RuntimeError("staged copy differs from the table; the table is unchanged")
-    replace_partitions(staged.select(*table.columns), table_path, cols)
+    for row in partition_files(table, cols).collect():
+        key, files = [row[c] for c in cols], max(1, math.ceil(row["bytes"] / target_bytes))
+        if row["files"] == files:
+            continue
+        staging = new_run_folder(spark, "compact")
+        part = read_parquet(spark, table_path).where(_same_partition(cols, key))
+        part.repartition(files).write.parquet(staging)
+        staged = spark.read.schema(table.schema).parquet(staging)
+        if staged.count() != row["rows"]:
+            raise RuntimeError(f"the copy of partition {key} differs from the table; the table is unchanged")
+        entry = spark.range(1).select(F.lit(staging).alias("staging"), F.lit(files).alias("files"), *[
+            F.lit(v).cast(table.schema[c].dataType).alias(c) for c, v in zip(cols, key)])
+        append_rows(entry.withColumn("done", F.lit(False)), journal)
+        replace_partitions(staged.repartition(files), table_path, cols)
+        append_rows(entry.withColumn("done", F.lit(True)), journal)
     return (read_parquet(spark, table_path).groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("rows")))
 

@@ -8,6 +8,8 @@ Seeds and fixed label orders make the same input give the same output.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -20,6 +22,8 @@ from starforge.functions import VISA_LABELS
 from starforge.operators.dimensional import with_scalars
 from starforge.plans.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SEED = 7
 # Visa categories the classifier predicts, in label-index order.
 VISA_CLASSES = [VISA_LABELS[k] for k in sorted(VISA_LABELS)]
@@ -65,7 +69,7 @@ def train_visa_model(features: DataFrame) -> PipelineModel:
                       strategy="median")
     assembler = VectorAssembler(inputCols=[*cat_cols, *[f"{c}_f" for c in VISA_NUMERIC]],
                                 outputCol="features", handleInvalid="keep")
-    classifier = LogisticRegression(family="multinomial", maxIter=20, regParam=1e-4,
+    classifier = LogisticRegression(family="multinomial", maxIter=200, tol=1e-5, regParam=1e-4,
                                     labelCol="label", featuresCol="features")
     training = features.where(F.col("label").isNotNull() & ~_holdout()).persist()
     try:
@@ -140,12 +144,13 @@ def score_open_stays(fact: DataFrame) -> DataFrame:
 # Monthly forecast ---------------------------------------------------------------------
 
 def seasonal_forecast(fact: DataFrame, horizon: int = FORECAST_MONTHS,
-                      max_growth: float = 2.0) -> DataFrame:
+                      prior_arrivals: float = 20.0) -> DataFrame:
     """Monthly arrivals per (residence country, port) for the `horizon` months after the data.
 
     Seasonal naive with a level adjustment: the same calendar month a year
-    earlier, scaled by the series' last twelve months over the twelve before
-    (bounded to [1/max_growth, max_growth]; 1 when the earlier year is empty).
+    earlier, scaled by the series' last twelve months over the twelve before.
+    A small series says little about its own growth, so both years get
+    `prior_arrivals` more arrivals that grow like all series together.
     """
     keys = ["pers_country_resid", "arrive_port"]
     index = F.col("arrive_year") * 12 + F.col("arrive_month") - 1
@@ -157,8 +162,11 @@ def seasonal_forecast(fact: DataFrame, horizon: int = FORECAST_MONTHS,
         F.sum(F.when(F.col("_age") < 12, F.col("n")).otherwise(0)).alias("_recent"),
         F.sum(F.when((F.col("_age") >= 12) & (F.col("_age") < 24), F.col("n")).otherwise(0))
         .alias("_earlier"))
-    growth = F.when(F.col("_earlier") > 0, F.least(F.lit(max_growth), F.greatest(
-        F.lit(1.0 / max_growth), F.col("_recent") / F.col("_earlier")))).otherwise(F.lit(1.0))
+    overall = series.agg(F.coalesce(F.sum("_recent") / F.nullif(F.sum("_earlier"), F.lit(0)),
+                                    F.lit(1.0)).alias("_overall"))
+    series = with_scalars(series, overall)
+    growth = ((F.col("_recent") + prior_arrivals * F.col("_overall"))
+              / (F.col("_earlier") + prior_arrivals))
     season = (rel.where(F.col("_age") < 12)
               .select(*keys, F.col("arrive_month").alias("_cal"), F.col("n").alias("_same")))
     future = (with_scalars(series, last)
@@ -185,7 +193,8 @@ def segment_features(fact: DataFrame) -> DataFrame:
     return fact.select(
         "i94_id",
         F.col("pers_age").cast("double").alias("age"),
-        F.log1p(F.greatest(F.lit(0), stay).cast("double")).alias("log_stay"),
+        # An unknown stay stays null and is imputed; greatest() alone would make it zero days.
+        F.when(stay.isNotNull(), F.log1p(F.greatest(F.lit(0), stay).cast("double"))).alias("log_stay"),
         "visa", "arrive_by",
         # Country codes come in blocks of a hundred by region of the world.
         F.floor(F.col("pers_country_resid") / 100).cast("string").alias("resid_region"))
@@ -226,7 +235,10 @@ def segment_profiles(fact: DataFrame, segments: DataFrame) -> DataFrame:
 
 def visa_category_model(spark: SparkSession, folder: str) -> DataFrame:
     fact = Warehouse(spark, folder).fact_of("i94_id", "visa", *VISA_CATEGORICAL, *VISA_NUMERIC)
-    return visa_predictions(fact)[0]
+    predictions, accuracy = visa_predictions(fact)
+    held_out = accuracy.first()
+    log.info("visa category: %.4f of %d holdout records right", held_out.accuracy or 0.0, held_out.holdout_records)
+    return predictions
 
 
 def stay_length_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,6 +201,27 @@ def load_with_quarantine(raw_arrivals: DataFrame, out_folder: str) -> dict[str,
     return paths
 
 
+def match_lag(fact: DataFrame) -> DataFrame:
+    """Per port, the days between arrival and matched departure of records flagged as matched.
+
+    Lags are counted per port first, so the median comes from counts: the smallest lag that at
+    least half of the dated records do not exceed.
+    """
+    lags = (fact.where(F.col("match_flag") == "M")
+            .groupBy("arrive_port", F.datediff("depart_date", "arrive_date").alias("lag"))
+            .agg(F.count(F.lit(1)).alias("n")))
+    up_to = F.sum(F.when(F.col("lag").isNotNull(), F.col("n"))).over(
+        Window.partitionBy("arrive_port").orderBy(F.col("lag").asc_nulls_last()))
+    dated = F.sum(F.when(F.col("lag").isNotNull(), F.col("n"))).over(Window.partitionBy("arrive_port"))
+    ranked = lags.select("*", up_to.alias("up_to"), dated.alias("of"))
+    return ranked.groupBy("arrive_port").agg(
+        F.sum("n").alias("matched"),
+        F.coalesce(F.max("of"), F.lit(0)).alias("dated"),
+        F.min("lag").alias("min_days"), F.max("lag").alias("max_days"),
+        (F.sum(F.col("lag") * F.col("n")) / F.max("of")).alias("mean_days"),
+        F.min(F.when(2 * F.col("up_to") >= F.col("of"), F.col("lag"))).alias("median_days"))
+
+
 # Queries over a folder of raw inputs -------------------------------------------------------
 
 def _both_dates() -> Column:
@@ -242,6 +263,10 @@ def validate_arrivals_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, paths["quarantine"]).select("i94_id", "rule")
 
 
+def departure_match_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return match_lag(Warehouse(spark, folder).fact_of("arrive_port", "arrive_date", "depart_date", "match_flag"))
+
+
 # Expected results as DuckDB SQL over the raw tables, used by the tests ------------------
 
 STAY_LENGTH_BY_VISA_SQL = f"""
@@ -300,3 +325,12 @@ SELECT i94_id, 'arrive_date_missing' AS rule FROM fact WHERE arrive_date IS NULL
 UNION ALL SELECT i94_id, 'age_out_of_range' FROM fact WHERE pers_age < 0 OR pers_age > 120
 UNION ALL SELECT i94_id, 'departs_before_arrival' FROM fact WHERE depart_date < arrive_date
 """
+
+DEPARTURE_MATCH_LAG_SQL = f"""
+WITH m AS (SELECT arrive_port, depart_date - arrive_date AS lag
+           FROM ({FACT_ARRIVALS_SQL}) WHERE match_flag = 'M')
+SELECT arrive_port, count(*) AS matched, count(lag) AS dated,
+       CAST(min(lag) AS INTEGER) AS min_days, CAST(max(lag) AS INTEGER) AS max_days, avg(lag) AS mean_days,
+       CAST(quantile_disc(lag, 0.5) AS INTEGER) AS median_days
+FROM m GROUP BY arrive_port
+"""

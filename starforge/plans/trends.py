@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import percentage, ratio
-from starforge.operators.dimensional import first_per_key, lookup_join
+from starforge.operators.dimensional import first_per_key
 from starforge.plans.warehouse import (
     DIM_COUNTRIES_SQL,
     DIM_STATES_SQL,
@@ -43,14 +43,13 @@ def state_by_code(states: DataFrame) -> DataFrame:
 
 def seasonal_trend(fact: DataFrame, countries: DataFrame) -> DataFrame:
     counts = fact.groupBy(*MONTH, "pers_country_resid", "visa").agg(arrivals_count())
-    named = lookup_join(counts, country_names(countries, "pers_country_resid"),
-                        "pers_country_resid", "left")
+    named = counts.join(country_names(countries, "pers_country_resid"), "pers_country_resid", "left")
     return named.select(*MONTH, "pers_country_resid", "country", "visa", "arrivals")
 
 
 def regional_trend(fact: DataFrame, states: DataFrame) -> DataFrame:
     counts = fact.groupBy(F.col("arrive_to_state").alias("state_code")).agg(arrivals_count())
-    joined = lookup_join(counts, state_by_code(states), "state_code", "left")
+    joined = counts.join(state_by_code(states), "state_code", "left")
     return joined.select(
         "state_code", "state", "arrivals", "pop_total",
         F.try_divide(F.lit(1000.0) * F.col("arrivals"), F.col("pop_total").cast("double"))
@@ -159,8 +158,7 @@ def birth_mismatch(fact: DataFrame, countries: DataFrame) -> DataFrame:
               .agg(arrivals_count(),
                    F.count_if(birth.isNotNull() & (birth != resid)).alias("born_elsewhere"),
                    F.count_if(birth.isNull()).alias("unknown_birth")))
-    named = lookup_join(counts, country_names(countries, "pers_country_resid"),
-                        "pers_country_resid", "left")
+    named = counts.join(country_names(countries, "pers_country_resid"), "pers_country_resid", "left")
     return named.select("pers_country_resid", "country", "arrivals", "born_elsewhere",
                         "unknown_birth", percentage("born_elsewhere", "arrivals").alias("share_pct"))
 

@@ -7,6 +7,7 @@ session and the folder of raw inputs. Nothing here acts on data except
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -32,12 +33,15 @@ from starforge.operators.dimensional import (
     date_dimension,
     rollup_at_grain,
 )
-from starforge.session import cut_lineage, new_run_folder
+from starforge.session import new_run_folder, staged
 from starforge.sources import RawInputs, read_parquet, write_partitioned, write_table
 
+log = logging.getLogger(__name__)
+
 HOME_COUNTRY = "US"
 HOME_COUNTRY_NAME = "United States"
 FACT_PARTITIONS = ("arrive_year", "arrive_month")
+MONTHS_PER_YEAR = 12
 DATE_PARTITIONS = ("year", "month")
 
 # Output column of the fact, the raw column it comes from, and how it is decoded.
@@ -121,6 +125,7 @@ def distinct_row_ids(raw_arrivals: DataFrame, columns: Sequence[str] = ()) -> Da
     per row instead of the whole record.
     """
     cols = [F.col(c) for c in raw_arrivals.columns]
+    cols += [c.isNull() for c in cols]  # the hashes skip nulls, so values could change columns unseen
     spec = [s for s in _fact_spec(columns) if s[0] != "i94_id"] if columns else []
     sources = [src for _, src, _ in spec if src != RECORD_KEY]
     prints = raw_arrivals.select(F.col(RECORD_KEY), F.xxhash64(*cols).alias("_h64"),
@@ -151,19 +156,20 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
     unique keys would cost a hash table per task and reduce nothing. Decoding
     happens after the shuffle, on the narrow raw values.
 
-    With `clustered`, the one shuffle is a range partitioning on (file year,
-    file month, record id). Copies still meet in one task, so the distinct
-    needs no second exchange, and each task then holds a slice of a single
-    month: a partitioned write makes about one file per task instead of one
-    per task and month.
+    With `clustered`, the one shuffle hashes the file year, file month and one
+    of a few buckets of the record id. Copies still meet in one task, so the
+    distinct needs no second exchange, and each task holds a few slices of
+    months: a partitioned write makes few files per month, not one per task.
     """
     spec = _fact_spec(columns)
     sources = list(dict.fromkeys([RECORD_KEY, *[src for _, src, _ in spec]]))
     narrow = raw_arrivals.select(*sources).repartition(F.col(RECORD_KEY))
     if clustered:
         missing = [c for c in ("i94yr", "i94mon") if c not in sources]
-        narrow = raw_arrivals.select(*sources, *missing).repartitionByRange(
-            F.col("i94yr"), F.col("i94mon"), F.col(RECORD_KEY))
+        partitions = int(raw_arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.pmod(F.xxhash64(RECORD_KEY), F.lit(max(1, partitions // MONTHS_PER_YEAR)))
+        narrow = raw_arrivals.select(*sources, *missing, bucket.alias("_bucket")).repartition(
+            "i94yr", "i94mon", "_bucket")
     unique = narrow.distinct()
     return unique.select(*[fn(src).alias(name) for name, src, fn in spec])
 
@@ -225,10 +231,9 @@ def shape_temperatures(raw: DataFrame, country: str = HOME_COUNTRY_NAME) -> Data
 class Warehouse:
     """The six warehouse tables built lazily from one folder of raw inputs.
 
-    The small dimensions are materialized once per Warehouse in the shared
-    checkpoint folder the first time they are used, so a job that joins a
-    dimension in two roles, or checks its size before broadcasting it, scans
-    the raw records for it only once.
+    The small dimensions are written once per Warehouse to the shared folder
+    the first time they are used, so a job that joins a dimension in two roles
+    scans the raw records for it only once, and the planner knows its size.
     """
 
     def __init__(self, spark: SparkSession, folder: str, arrivals_where: Column | None = None):
@@ -255,7 +260,7 @@ class Warehouse:
 
     def _materialized(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._small:
-            self._small[name] = cut_lineage(build())
+            self._small[name] = staged(build(), f"dimension-{name}")
         return self._small[name]
 
     @property
@@ -267,7 +272,13 @@ class Warehouse:
     @property
     def countries(self) -> DataFrame:
         return self._materialized("countries", lambda: build_country_dim(
-            self.stage_countries, self.records_of("pers_country_birth")))
+            self.stage_countries, self.country_codes))
+
+    @property
+    def country_codes(self) -> DataFrame:
+        """Distinct pairs of residence and birth codes: one scan serves every check on them."""
+        return self._materialized("country_codes", lambda: self.records_of(
+            "pers_country_resid", "pers_country_birth").distinct())
 
     @property
     def states(self) -> DataFrame:
@@ -317,6 +328,12 @@ def gate_checks(tables: dict[str, DataFrame], codes: DataFrame | None = None) ->
     ]
 
 
+def air_port_match(raw_arrivals: DataFrame, airports: DataFrame) -> DataFrame:
+    """matched, total and pct of the ports of air arrivals found among airport local codes."""
+    air = decoded_records(raw_arrivals.where(F.col("i94mode") == 1), ["arrive_port"])
+    return quality.key_coverage(air, "arrive_port", airports, "local_code")
+
+
 def write_warehouse(tables: dict[str, DataFrame], out_folder: str) -> dict[str, str]:
     """Write the six tables (dimensions first, the fact last); returns their paths."""
     out = out_folder.rstrip("/")
@@ -339,7 +356,9 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str,
     (copies cannot change distinct values). The small dimensions are
     materialized once in the shared checkpoint folder and serve both the gate
     and the writes. Only after every check passes is the fact computed in
-    full, once, by the write itself. `arrivals_where` limits the build to the
+    full, once, by the write itself. The share of air-arrival ports found among
+    airport codes is logged and written to `_reports/air_port_match`; it never
+    blocks. `arrivals_where` limits the build to the
     arrival records meeting a condition on raw columns (say, some delivery months).
     """
     wh = Warehouse(spark, raw_folder, arrivals_where)
@@ -351,10 +370,13 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str,
         "state_race_counts": wh.state_race_counts,
         "airports": wh.airports,
     }
-    checks = gate_checks({**tables, "i94data": distinct_row_ids(wh.arrivals)},
-                         wh.records_of("pers_country_resid", "pers_country_birth"))
+    checks = gate_checks({**tables, "i94data": distinct_row_ids(wh.arrivals)}, wh.country_codes)
     quality.enforce(quality.report(checks))
     paths = write_warehouse(tables, out_folder)
+    report = f"{out_folder.rstrip('/')}/_reports/air_port_match"
+    write_table(air_port_match(wh.arrivals, wh.airports), report)
+    match = read_parquet(spark, report).first()
+    log.info("air-arrival ports among airport codes: %s of %s (%s %%)", match.matched, match.total, match.pct)
     counts = [read_parquet(spark, path).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table"), "rows")
               for name, path in paths.items()]
@@ -363,12 +385,34 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str,
 
 # Queries over a folder of raw inputs -------------------------------------------------------
 
+def _written(spark: SparkSession, df: DataFrame, name: str, partition_cols: Sequence[str] = (),
+             checks: Sequence[DataFrame] = ()) -> DataFrame:
+    """Check a table, write it to a new folder of the shared one and read it back."""
+    if checks:
+        quality.enforce(quality.report(checks))
+    path = new_run_folder(spark, name)
+    if partition_cols:
+        write_partitioned(df, path, partition_cols)
+    else:
+        write_table(df, path)
+    return read_parquet(spark, path, df.schema).select(*df.columns)
+
+
+def _key_checks(name: str, df: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    return [quality.unique_check(f"{name}_unique", df, keys), quality.not_null_check(f"{name}_not_null", df, keys)]
+
+
 def fact_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    return Warehouse(spark, folder).fact
+    """The fact, written by file year and month."""
+    fact = shape_fact(RawInputs(spark, folder).arrivals, clustered=True)
+    return _written(spark, fact, "i94data", FACT_PARTITIONS)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return build_date_dim(Warehouse(spark, folder).records_of("arrive_date", "depart_date"))
+    """The date dimension, checked and written by year and month."""
+    dates = Warehouse(spark, folder).date
+    return _written(spark, dates.repartition(*DATE_PARTITIONS), "date", DATE_PARTITIONS,
+                    _key_checks("date", dates, ["date"]))
 
 
 def stage_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,12 +420,17 @@ def stage_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The country dimension, written once every country code of the fact has a row."""
     wh = Warehouse(spark, folder)
-    return build_country_dim(wh.stage_countries, wh.records_of("pers_country_birth"))
+    checks = [quality.reference_check(name, wh.country_codes, code, wh.countries, "id")
+              for name, code in (("countries_resid", "pers_country_resid"), ("countries_birth", "pers_country_birth"))]
+    return _written(spark, wh.countries, "countries", checks=checks)
 
 
 def dim_states(spark: SparkSession, folder: str) -> DataFrame:
-    return build_state_dim(RawInputs(spark, folder).cities)
+    """The state dimension, checked and written."""
+    states = Warehouse(spark, folder).states
+    return _written(spark, states, "states", checks=_key_checks("states", states, ["state", "state_code"]))
 
 
 def dim_states_row_sum(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,11 +438,15 @@ def dim_states_row_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_state_race_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return build_race_counts(RawInputs(spark, folder).cities)
+    """People per state and race group, checked and written."""
+    races = Warehouse(spark, folder).state_race_counts
+    return _written(spark, races, "state_race_counts",
+                    checks=_key_checks("races", races, ["state", "state_code", "race"]))
 
 
 def dim_airports(spark: SparkSession, folder: str) -> DataFrame:
-    return shape_airports(RawInputs(spark, folder).airports)
+    """The airport dimension, written."""
+    return _written(spark, shape_airports(RawInputs(spark, folder).airports), "airports")
 
 
 def stage_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,8 +466,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """
     wh = Warehouse(spark, folder)
     tables = {**wh.tables(), "i94data": distinct_row_ids(wh.raw.arrivals)}
-    codes = wh.records_of("pers_country_resid", "pers_country_birth")
-    return quality.report(gate_checks(tables, codes))
+    return quality.report(gate_checks(tables, wh.country_codes))
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder as configured, the same for every session of a cluster.
+
+    Spark keeps a session's own checkpoints in a new folder below it.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)).rstrip("/")
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared folder for one run's output."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -42,6 +50,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, purpose: str = "staged") -> DataFrame:
+    """Write `df` once under the shared folder and read it back.
+
+    Unlike a checkpoint, the written files tell the planner their size, so a small table is
+    broadcast in later joins without a size limit in this library.
+    """
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Settings a job of this library works best with. They are applied only where the
 # cluster's own configuration leaves them unset.
 RECOMMENDED_SETTINGS = {

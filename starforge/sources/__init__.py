@@ -6,6 +6,8 @@ from starforge.sources.tables import (
     RAW_SCHEMAS,
     RawInputs,
     read_delimited,
+    read_if_exists,
+    read_named_columns,
     read_parquet,
     read_table,
     table_path,
@@ -17,6 +19,8 @@ __all__ = [
     "RawInputs",
     "append_rows",
     "read_delimited",
+    "read_if_exists",
+    "read_named_columns",
     "read_parquet",
     "read_table",
     "replace_partitions",

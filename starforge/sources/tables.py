@@ -7,7 +7,9 @@ source changes shape. Each raw table is stored as `<folder>/<name>.parquet`.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -93,29 +95,66 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",",
-                   schema: StructType | None = None) -> DataFrame:
+                   schema: StructType | None = None, infer: bool = True) -> DataFrame:
     """Read delimited text with a header line.
 
     With a schema the columns are bound by position and typed without an
-    inference pass; without one the types are inferred (an extra full read).
+    inference pass; without one the types are inferred (an extra full read), or
+    all columns are text if `infer` is false.
     """
     reader = spark.read.option("header", True).option("sep", sep)
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", infer)
     else:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing is there; any other fault is raised."""
+    try:
+        return read_parquet(spark, path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_named_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read delimited text whose header names the columns of `schema` in any order.
+
+    Case, spaces and hyphens in the header do not matter (`Foreign-born` is `foreign_born`). The
+    separator is the semicolon if the header has more of them than commas. A value that does not
+    fit its declared type becomes null, and columns outside the schema are left out.
+    """
+    header = spark.read.text(path).first()[0]
+    rows = read_delimited(spark, path, ";" if header.count(";") > header.count(",") else ",",
+                          infer=False)
+    plain = {c.strip().lower().replace(" ", "_").replace("-", "_"): c for c in rows.columns}
+    return rows.select(*[F.col(f"`{plain[f.name.lower()]}`").try_cast(f.dataType).alias(f.name)
+                         for f in schema.fields])
+
+
 class RawInputs:
-    """The raw tables of one delivery folder, read lazily with declared schemas."""
+    """The raw tables of one delivery folder, read lazily with declared schemas.
+
+    Each is `<name>.parquet` or, where that is missing, `<name>.csv`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        try:
+            return read_table(self.spark, self.folder, name)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            try:
+                return read_named_columns(self.spark, f"{self.folder.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+            except AnalysisException:
+                raise err from None
 
     @property
     def arrivals(self) -> DataFrame:

@@ -8,13 +8,12 @@ against what the tables already hold, so nothing is written twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.functions import epoch_days_to_date, placeholder_label
-from starforge.operators.dimensional import lookup_side, missing_members
+from starforge.operators.dimensional import missing_members
 from starforge.plans.warehouse import (
     DATE_PARTITIONS,
     DIM_COUNTRIES_SQL,
@@ -29,7 +28,7 @@ from starforge.plans.warehouse import (
     shape_fact,
 )
 from starforge.session import new_run_folder
-from starforge.sources import RawInputs, append_rows, read_parquet, table_path, write_table
+from starforge.sources import RawInputs, append_rows, read_if_exists, read_parquet, table_path, write_table
 from starforge.sources.tables import ARRIVAL_RECORDS
 
 
@@ -41,13 +40,6 @@ def arrival_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_parquet(spark, path)
-    except AnalysisException:
-        return None
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -65,12 +57,11 @@ def ingest_fact(stream: DataFrame, table: str, checkpoint: str,
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
         fact = shape_fact(batch)
-        existing = _existing(spark, table)
+        existing = read_if_exists(spark, table)
         if existing is not None:
             keys = list(FACT_PARTITIONS) + ["i94_id"]
-            months = fact.select(*FACT_PARTITIONS).distinct()
-            held = existing.select(*keys).join(lookup_side(months), list(FACT_PARTITIONS),
-                                               "left_semi")
+            months = decoded_records(batch, FACT_PARTITIONS).distinct()  # copies change no month
+            held = existing.select(*keys).join(months, list(FACT_PARTITIONS), "left_semi")
             fact = fact.join(held, keys, "left_anti")
         append_rows(fact, table, FACT_PARTITIONS)
 
@@ -114,7 +105,7 @@ def extend_dimensions(stream: DataFrame, warehouse: str, stage_countries: DataFr
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        countries = _existing(spark, country_path)
+        countries = read_if_exists(spark, country_path)
         if countries is None:
             write_table(stage_countries, country_path)
             countries = read_parquet(spark, country_path)
@@ -123,7 +114,7 @@ def extend_dimensions(stream: DataFrame, warehouse: str, stage_countries: DataFr
                                       placeholder_label)
         append_rows(new_members, country_path)
         new_dates = build_date_dim(records)
-        dates = _existing(spark, date_path)
+        dates = read_if_exists(spark, date_path)
         if dates is not None:
             # One row per calendar day at most: always small enough to broadcast.
             new_dates = new_dates.join(F.broadcast(dates.select("date")), "date", "left_anti")

@@ -1,20 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from datetime import date, datetime
-from decimal import Decimal
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("arrival_records", "country_codes", "label_files", "city_demographics",
-              "airport_codes", "state_temperatures")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -50,48 +43,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, datetime):
-        return v.isoformat()
-    if isinstance(v, date):
-        return v.isoformat()
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    rel = duck(folder).sql(sql)
-    return rel.columns, sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
-
-
-def assert_matches_sql(df, folder: str, sql: str) -> None:
-    cols, expected = rows_of_sql(folder, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = rows_of_spark(df)
-    assert len(got) == len(expected), (len(got), len(expected))
-    for g, e in zip(got, expected):
-        assert g == e, (g, e)

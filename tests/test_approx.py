@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duck
+from sql_results import duck
 from starforge.plans import approx, stays
 from starforge.plans.warehouse import FACT_ARRIVALS_SQL
 
@@ -40,21 +40,6 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert abs(est - truth[key]) <= 0.0025
 
 
-def test_heavy_hitters_sampled_months_stay_within_bounds(spark, sf001):
-    raw = spark.read.parquet(f"{sf001}/arrival_records.parquet")
-    # A looser error forces sampling even on small months.
-    got = {(r[0], r[1], r[2]): r[3]
-           for r in approx.heavy_hitters(raw, error=0.02).collect()}
-    truth = {(y, m, p): s for y, m, p, s in exact(sf001, f"""
-        WITH f AS ({FACT_ARRIVALS_SQL}),
-        c AS (SELECT arrive_year, arrive_month, arrive_port, count(*) AS n FROM f
-              GROUP BY arrive_year, arrive_month, arrive_port)
-        SELECT arrive_year, arrive_month, arrive_port,
-               n / sum(n) OVER (PARTITION BY arrive_year, arrive_month) FROM c""")}
-    for key, est in got.items():
-        assert abs(est - truth[key]) <= 0.02
-
-
 def test_stratified_sample(spark, sf001):
     rows = approx.arrivals_stratified_sample(spark, sf001, 0.05, 3).collect()
     again = approx.arrivals_stratified_sample(spark, sf001, 0.05, 3).collect()

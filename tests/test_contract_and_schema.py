@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck
+from sql_results import duck
 from starforge.plans import audits, profiling
 from starforge.plans.warehouse import (
     DIM_AIRPORTS_SQL,

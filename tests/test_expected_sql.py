@@ -8,7 +8,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_matches_sql
+from sql_results import assert_matches_sql
 
 PLAN_MODULES = ["plans.warehouse", "plans.trends", "plans.audits", "plans.profiling",
                 "plans.labels", "plans.airports", "plans.climate", "plans.stays", "plans.joins",

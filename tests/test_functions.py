@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import math
 from datetime import date
 
@@ -85,27 +83,3 @@ def test_percentage_of_nothing_is_null(spark):
     df = spark.createDataFrame([(1, 0), (1, 4)], "a long, b long")
     got = [r[0] for r in df.select(percentage(F.col("a"), F.col("b"))).collect()]
     assert got == [None, 25.0]
-
-
-def plan_text(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_lookup_falls_back_to_shuffle_join_above_the_limit(spark):
-    from starforge.operators.dimensional import BROADCAST_MAX_ROWS_SETTING, lookup_join
-
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k").withColumn("v", F.col("k") * 2)
-    spark.conf.set(BROADCAST_MAX_ROWS_SETTING, "5")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = lookup_join(big, small, "k", "left")
-        assert "BroadcastHashJoin" not in plan_text(joined)
-        assert joined.where("v IS NOT NULL").count() == 10
-    finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_SETTING)
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in plan_text(lookup_join(big, small, "k", "left"))

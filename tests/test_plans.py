@@ -42,10 +42,12 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_fact_dedup_is_one_hash_shuffle(spark, sf0001):
-    plan = plan_text(warehouse.fact_arrivals(spark, sf0001))
-    assert "SortAggregate" not in plan
-    exchanges = re.findall(r"\(\d+\) Exchange\n", plan)
-    assert len(exchanges) == 1
+    raw = warehouse.RawInputs(spark, sf0001).arrivals
+    for clustered in (False, True):
+        plan = plan_text(warehouse.shape_fact(raw, clustered=clustered))
+        assert "SortAggregate" not in plan and "rangepartitioning" not in plan
+        exchanges = re.findall(r"\(\d+\) Exchange\n", plan)
+        assert len(exchanges) == 1
 
 
 def test_star_join_broadcasts_its_lookups(spark, sf0001):
