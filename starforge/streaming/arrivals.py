@@ -27,8 +27,16 @@ from starforge.plans.warehouse import (
     shape_countries,
     shape_fact,
 )
-from starforge.session import new_run_folder
-from starforge.sources import RawInputs, append_rows, read_if_exists, read_parquet, table_path, write_table
+from starforge.session import new_run_folder, staged
+from starforge.sources import (
+    RawInputs,
+    append_rows,
+    read_if_exists,
+    read_parquet,
+    replace_partitions,
+    table_path,
+    write_table,
+)
 from starforge.sources.tables import ARRIVAL_RECORDS
 
 
@@ -87,11 +95,25 @@ def daily_port_counts(stream: DataFrame) -> DataFrame:
 
 def write_counts(counts: DataFrame, table: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    """Keep `table` equal to the running counts (complete output, rewritten per batch)."""
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        write_table(batch, table)
+    """Keep `table` equal to the running counts, partitioned by month of arrival (`month`, as 201601).
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
+    A batch brings the new totals of the days and ports it changed, and only the months of those
+    days are rewritten. A batch that is replayed brings the same totals again.
+    """
+    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        month = (F.year("arrive_date") * 100 + F.month("arrive_date")).alias("month")
+        changed = staged(batch.select("*", month), "changed-counts")
+        existing = read_if_exists(batch.sparkSession, table)
+        if existing is not None:
+            new, old = changed.alias("new"), existing.alias("old")
+            same = ((F.col("old.arrive_date") == F.col("new.arrive_date"))
+                    & F.col("old.arrive_port").eqNullSafe(F.col("new.arrive_port")))
+            kept = (old.join(changed.select("month").distinct(), "month", "left_semi").alias("old")
+                    .join(new, same, "left_anti"))
+            changed = staged(changed.unionByName(kept), "changed-counts")
+        replace_partitions(changed.repartition("month"), table, ["month"])
+
+    writer = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -156,7 +178,7 @@ def stream_daily_port_counts(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "stream-counts")
     _run(write_counts(daily_port_counts(arrival_stream(spark, _source(folder))),
                       f"{out}/daily_port_counts", f"{out}/_progress"))
-    return read_parquet(spark, f"{out}/daily_port_counts")
+    return read_parquet(spark, f"{out}/daily_port_counts").drop("month")
 
 
 def stream_dimension_extend(spark: SparkSession, folder: str) -> DataFrame:

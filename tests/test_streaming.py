@@ -60,7 +60,7 @@ def test_daily_counts_resume(spark, sf0001, landing):
     out = landing / "counts"
     _in_two_runs(spark, landing, "counts", lambda s: streams.write_counts(
         streams.daily_port_counts(s), str(out / "counts"), str(out / "_progress")))
-    got = spark.read.parquet(str(out / "counts"))
+    got = spark.read.parquet(str(out / "counts")).drop("month")  # the partition column
     fact = warehouse.fact_arrivals(spark, sf0001)
     expected = (fact.where("arrive_date IS NOT NULL").groupBy("arrive_date", "arrive_port")
                 .agg(F.count(F.lit(1)).alias("arrivals")))
