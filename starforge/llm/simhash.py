@@ -193,12 +193,12 @@ def keep_one_each(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int =
     id stay, as nothing tells them apart."""
     found = near_duplicates(docs, length, max_bits)
     copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
-    first = docs.join(copies, docs["doc_id"] == F.col("other_id"), "left_anti")
+    first = docs.join(copies, docs["doc_id"] == copies["other_id"], "left_anti")
     repeated = (found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
                 .select(F.col("doc_id").alias("other_id")))
     if repeated.isEmpty():
         return first
-    same = first["doc_id"] == F.col("other_id")
+    same = first["doc_id"] == repeated["other_id"]
     return (first.join(repeated, same, "left_anti")
             .unionByName(first.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])))
 

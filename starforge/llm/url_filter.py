@@ -82,10 +82,11 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     The rule decides where there is one. Otherwise `score`, the mean log-likelihood difference per
     character, decides: at or above the threshold the URL is accepted. The threshold lies halfway
     between the median scores of accepted and of rejected URLs. Without URLs of both kinds to learn
-    from, URLs without a rule are accepted. Equal URLs get equal verdicts; repeated rows stay.
+    from, URLs without a rule are accepted. Equal URLs get equal verdicts; repeated rows stay. Existing
+    columns of the new names are replaced.
     """
     host, path = url_parts(F.col("url"))
-    pages = pages.withColumns({"host": host, "path": path})
+    pages = pages.drop("score").withColumns({"host": host, "path": path})
     pages = pages.withColumn("_fit", matching_rule(F.col("host"), F.col("path"),
                                                    DEFAULT_RULES if rules is None else rules))
     # Rules look at host and path alone, so each distinct text has one verdict.

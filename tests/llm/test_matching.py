@@ -66,6 +66,7 @@ def test_near_links_connect_what_all_pairs_connect(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([*odd_rows(), (90, prose(80, 6), "en", 0, ""), (91, prose(80, 91), "en", 0, "")], SCHEMA)
+    docs = docs.withColumn("other_id", docs["count"]).withColumn("component_id", docs["lang"])
     kept = simhash.keep_one_each(docs)
     assert kept.columns == docs.columns
     # 2 and 3 have no words like 1; 90 copies 6, which stands there twice.
@@ -160,6 +161,6 @@ def test_url_rules_and_model(spark):
 
 
 def test_url_filter_with_nothing_to_learn_from(spark):
-    pages = spark.createDataFrame([(1, "http://a.com/x"), (2, None)], "page_id long, url string")
+    pages = spark.createDataFrame([(1, "http://a.com/x", 7), (2, None, 7)], "page_id long, url string, score int")
     assert {r.verdict for r in url_filter.filter_urls(pages).collect()} == {"allow"}
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
