@@ -17,7 +17,6 @@ from starforge.plans.warehouse import (
     DIM_STATES_SQL,
     FACT_ARRIVALS_SQL,
     Warehouse,
-    build_state_dim,
 )
 
 

@@ -166,7 +166,15 @@ class RawInputs:
 
     @property
     def labels(self) -> DataFrame:
-        return self.table("label_files")
+        """The label texts: a table of them, or the text files in the folder `label_files`."""
+        try:
+            return self.table("label_files")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            files = self.spark.read.text(f"{self.folder.rstrip('/')}/label_files", wholetext=True)
+            return files.select(F.regexp_extract(F.input_file_name(), "[^/]*$", 0).alias("file_name"),
+                                F.col("value").alias("content"))
 
     @property
     def cities(self) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starforge.operators import quality
 from starforge.operators.graph import connected_components
-from starforge.plans import approx, audits, climate, joins, maintenance, models, stays, trends, warehouse
+from starforge.plans import approx, audits, climate, joins, labels, maintenance, models, stays, trends, warehouse
 from starforge.session import new_run_folder
-from starforge.sources import RAW_SCHEMAS, table_path
+from starforge.sources import RAW_SCHEMAS, RawInputs, table_path
 
 COUNTRIES = [(101, "'ALBANIA'"), (209, "'JAPAN'")]
 CITIES = [("Reno", "Nevada", "NV", "White", 10, 10, 20, 7), ("Reno", "Nevada", "NV", "Asian", 10, 10, 20, 5),
@@ -116,12 +116,33 @@ def test_arrivals_with_climate_uses_the_states_full_names(spark, deliver):
     assert rows(climate.arrivals_with_climate(spark, folder)) == [("NV", "Nevada", 1, 2, 2.0), ("OR", "Oregon", 1, 1, None)]
 
 
-def test_late_records_and_states_without_a_name(spark, deliver):
-    folder = deliver([arrival(1), arrival(2, arrdate=day(2015, 12, 31)), arrival(3, i94addr="QQ")])
-    regional = {r[0]: r.asDict() for r in trends.trend_regional(spark, folder).collect()}
-    assert {k: r["arrivals"] for k, r in regional.items()} == {"NV": 2, "QQ": 1}
-    late = [r.asDict() for r in trends.late_reported_arrivals(spark, folder).collect()]
-    assert sum(r["late"] for r in late if "late" in r) == 1 or len(late) == 1
+def test_regional_trend(spark, deliver):
+    folder = deliver([arrival(1), arrival(2), arrival(2), arrival(3, i94addr="QQ"), arrival(4, i94addr=None)])
+    assert rows(trends.trend_regional(spark, folder)) == [
+        ("NV", "Nevada", 2, 23, pytest.approx(2000 / 23)), ("QQ", None, 1, None, None), (None, None, 1, None, None)]
+
+
+def test_late_reported_arrivals(spark, deliver):
+    folder = deliver([arrival(1), arrival(2, arrdate=day(2015, 12, 30)), arrival(3, arrdate=day(2016, 2, 1)),
+                      arrival(4, arrdate=None), arrival(5, i94mon=2.0, arrdate=day(2016, 2, 29))])
+    assert rows(trends.late_reported_arrivals(spark, folder)) == [(2016, 1, 4, 1, 1, 2), (2016, 2, 1, 0, 0, None)]
+
+
+def test_moving_average_counts_months_without_records(spark, deliver):
+    folder = deliver([*(arrival(k, i94mon=2.0) for k in range(6)), arrival(9, i94mon=4.0)])
+    found = {(r.arrive_year, r.arrive_month): (r.arrivals, r.moving_avg)
+             for r in trends.state_arrivals_moving_avg(spark, folder).collect()}
+    assert len(found) == 24
+    assert [found[2016, m] for m in (1, 2, 3, 4, 5)] == [
+        (0, 0), (6, 2), (0, 2), (1, pytest.approx(7 / 3)), (0, pytest.approx(1 / 3))]
+
+
+def test_ports_match_airports_by_city_and_state(spark, deliver):
+    folder = deliver([arrival(1)])
+    content = ("value portl\r\n" "\t'XRN'\t=\t'RENO, NV         '\r\n" "\t'XBD'\t=\t'Bend, OR'\r\n"
+               "\t'XNO'\t=\t'BEND, NV'\r\n" "\t'XXX'\t=\t'NOWHERE'\r\n;\r\n")
+    write(spark, folder, "label_files", [{"file_name": "labels.txt", "content": content}])
+    assert rows(labels.port_airport_match(spark, folder).select("code", "id")) == [("XBD", "KBDN"), ("XRN", "KRNO")]
 
 
 def test_departure_match_lag(spark, deliver):
@@ -202,3 +223,10 @@ def test_a_long_chain_of_shared_codes_is_one_cluster(spark):
     found = connected_components(nodes, "node", spark.createDataFrame(links, "node string, code int"), "code")
     sizes = {r.component: r.component_size for r in found.collect()}
     assert sizes == {"n000": 301, "n301": 1}
+
+
+def test_label_texts_may_be_plain_files(spark, tmp_path):
+    (tmp_path / "label_files").mkdir()
+    text = "value portl\r\n 'RNO'\t=\t'RENO, NV   '\r\n;\r\n"
+    (tmp_path / "label_files" / "labels.txt").write_text(text, newline="")
+    assert rows(RawInputs(spark, str(tmp_path)).labels) == [("labels.txt", text)]
