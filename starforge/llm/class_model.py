@@ -29,7 +29,6 @@ from starforge.llm.words import (
     NOT_WHITE,
     find_words,
     hash_spans,
-    mix,
     steps,
     text_buffer,
 )

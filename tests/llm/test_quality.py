@@ -63,13 +63,22 @@ def test_class_model_scores(spark):
     assert sum(r.score for r in new) > sum(r.base_score for r in new)
 
 
-def test_class_model_is_a_probability_distribution():
-    """All words and one unknown word per class share a probability of one after any class."""
-    pairs = np.zeros((6, 6))
-    pairs[0, 1:] = pairs[1:, 0] = 3
-    pairs[1, 2] = pairs[3, 4] = 9
-    classes = class_model.exchange_classes(pairs, classes=3)
-    assert classes[0] == 0 and set(classes[1:].tolist()) <= {1, 2} and len(classes) == 6
+def test_exchange_clustering_separates_words_that_never_mix():
+    """Units 1 to 4 follow each other, and so do 5 to 8, but never across."""
+    pairs = np.zeros((9, 9), int)
+    pairs[1:5, 1:5] = pairs[5:, 5:] = 10
+    pairs[0, 1:] = pairs[1:, 0] = 1
+    classes = class_model.exchange_classes(pairs, classes=3).tolist()
+    assert classes[0] == 0 and len(set(classes[1:5])) == len(set(classes[5:])) == 1 and classes[1] != classes[5]
+
+
+def test_class_model_probabilities_sum_to_one():
+    """All words, the text's end and one unknown word per class share one after any class."""
+    shares = np.array([[0.2, 0.5, 0.3], [0.1, 0.1, 0.8], [0.4, 0.4, 0.2]])
+    model = class_model.ClassModel(np.zeros(0, np.int64), np.array([0, 1, 1, 2, 2]), np.log10(shares), np.array([3.0, 6, 6]),
+                                   np.array([1.0, 2, 2]), 0.6, texts=3, tokens=15, distinct=5)
+    outcomes = [(0, 3), (1, 5), (2, 1), (3, 2), (4, 4), (1, 0), (3, 0)]
+    assert math.isclose(sum(10 ** model.score(np.array([u]), np.array([n]))[0] for u, n in outcomes), 1)
 
 
 def test_class_model_without_texts_to_learn_from(spark):
