@@ -49,13 +49,13 @@ def word_grams(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     borders; a border behind a letter is predicted too."""
     raw = buffer.tobytes()
     text = "\n".join([raw[a:b].decode("utf-8") for a, b in zip(starts.tolist(), ends.tolist())]).lower()
-    points = np.frombuffer((text + "\n").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+    points = np.frombuffer((text + "\n").encode("utf-32-le", "surrogatepass"), np.int32)
     word = np.cumsum(points == 10) - (points == 10)
     is_letter = letters()[points]
     shown = np.where(is_letter, points, BORDER)
     columns = [shown]
     for back in range(1, ORDER):
-        earlier = np.full(len(shown), BORDER)
+        earlier = np.full(len(shown), BORDER, np.int32)
         earlier[back:] = shown[:-back]
         if back > 1:
             earlier[columns[-1] == BORDER] = BORDER
@@ -163,15 +163,14 @@ def text_entropy(models: CharacterModels, buffer: np.ndarray, offsets: np.ndarra
 
 def predict(models: CharacterModels, texts: pa.Array) -> dict[str, np.ndarray]:
     """Prediction columns for an array of texts."""
+    if not models.languages:
+        return {"lang_pred": np.full(len(texts), UNKNOWN, object), "score": np.zeros(len(texts)),
+                "cross_entropy": np.zeros(len(texts)), "rejected": np.ones(len(texts), bool)}
     buffer, offsets = text_buffer(texts)
     parts = [text_entropy(models, buffer[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
              for a, b in steps(offsets)]
-    size = len(models.languages)
-    entropy = np.concatenate([np.zeros((0, size)), *(p[0] for p in parts)])
+    entropy = np.concatenate([np.zeros((0, len(models.languages))), *(p[0] for p in parts)])
     n = np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)])
-    if not size:
-        return {"lang_pred": np.full(len(n), UNKNOWN, object), "score": np.zeros(len(n)),
-                "cross_entropy": np.zeros(len(n)), "rejected": np.ones(len(n), bool)}
     best = np.argmin(entropy, axis=1)
     lowest = entropy[np.arange(len(n)), best]
     odds = np.exp(np.maximum((lowest[:, None] - entropy) * n[:, None], -700)).sum(axis=1)
@@ -216,7 +215,8 @@ def train_models(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Chara
     labelled = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(totals, "lang").where(draw * F.col("total") < sample_texts).select("lang", "text")
+    # One row per language, so the texts need no shuffle.
+    sample = labelled.join(F.broadcast(totals), "lang").where(draw * F.col("total") < sample_texts).select("lang", "text")
     schema = "lang string, " + ", ".join(f"{c} int" for c in GRAM_FIELDS) + ", n long"
     counts = (sample.mapInArrow(count_grams, schema).groupBy("lang", *GRAM_FIELDS)
               .agg(F.sum("n").alias("n")).toArrow())
@@ -270,7 +270,8 @@ def identify(docs: DataFrame, models: CharacterModels) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, models: CharacterModels) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose text is in a known language."""
+    """The rows of `docs`, with all their columns, whose text is in a known language. If the models
+    know none, no row stays."""
     shared, place = docs.sparkSession.sparkContext.broadcast(models), docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.subword import encoder_for, read_vocabulary
-from starforge.llm.words import text_buffer
+from starforge.llm.words import batch_steps
 from starforge.session import new_run_folder
 
 # Pieces packed together. A group wastes at most about one sequence more than a global packing.
@@ -93,8 +93,8 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id:
         from pyspark import TaskContext
 
         encoder, task, serial = encoder_for(shared.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids, at = encoder.encode(*text_buffer(batch.column(1)))
+        for batch, buffer, offsets in batch_steps(batches, 1):
+            ids, at = encoder.encode(buffer, offsets)
             rows = []
             for k, doc_id in enumerate(batch.column(0).to_pylist()):
                 own = np.append(ids[at[k]:at[k + 1]], end_id).astype("<u4")

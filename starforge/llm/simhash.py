@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.words import LOWER, NOT_WHITE, find_words, steps, text_buffer
 from starforge.operators.graph import linked_components
-from starforge.session import new_run_folder
+from starforge.session import new_run_folder, staged
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -192,7 +192,9 @@ def keep_one_each(docs: DataFrame, length: int = SHINGLE_WORDS, max_bits: int =
     with the group's smallest id. Of repeated rows with one id and text, one stays. Rows with a null
     id stay, as nothing tells them apart."""
     found = near_duplicates(docs, length, max_bits)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct()
+    # Written first, so that Spark knows the size of the id list and need not shuffle the texts for a
+    # short one.
+    copies = staged(found.where("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct())
     first = docs.join(copies, docs["doc_id"] == copies["other_id"], "left_anti")
     repeated = (found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
                 .select(F.col("doc_id").alias("other_id")))

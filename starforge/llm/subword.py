@@ -13,7 +13,7 @@ import numpy as np
 from starforge.llm.words import WHITE, byte_table, hash_spans, steps
 
 # Distinct pieces that a worker process remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _LETTER = byte_table(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
 _SIGN = byte_table(bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97))

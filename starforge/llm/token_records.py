@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.subword import encoder_for, read_vocabulary
-from starforge.llm.words import text_buffer
+from starforge.llm.words import batch_steps
 from starforge.session import new_run_folder
 
 HEADER = struct.Struct("<qBB")
@@ -113,15 +113,13 @@ def write_records(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int =
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         name = f"part-{shard:06d}-{uuid.uuid4().hex}.records"
         try:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
+            for batch, buffer, starts in batch_steps(batches, 1):
                 if out is None:
                     store, base = open_store(records)
                     store.create_dir(base, recursive=True)
                     out = store.open_output_stream(f"{base}/{name}")
                 keys = batch.column(0).to_pylist()
-                ids, at = encoder.encode(*text_buffer(batch.column(1)))
+                ids, at = encoder.encode(buffer, starts)
                 offsets = []
                 for k, doc_id in enumerate(keys):
                     data = frame(pack_tokens(doc_id, np.append(ids[at[k]:at[k + 1]], end_id), width))

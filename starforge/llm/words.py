@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # What one step works on: bytes of text whose numpy temporaries fit in a few dozen megabytes.
-STEP_BYTES = 1 << 21
+STEP_BYTES = 1 << 20
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -89,6 +89,15 @@ def steps(offsets: np.ndarray, limit: int = STEP_BYTES) -> Iterator[tuple[int, i
         first = last
 
 
+def batch_steps(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of Arrow batches whose texts fill at most one step, each with its text buffer."""
+    for batch in batches:
+        buffer, offsets = text_buffer(batch.column(column))
+        for first, last in steps(offsets):
+            yield (batch.slice(first, last - first), buffer[offsets[first]:offsets[last]],
+                   offsets[first:last + 1] - offsets[first])
+
+
 def find_words(buffer: np.ndarray, offsets: np.ndarray, member: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every longest run of member bytes, and the number of words before each
