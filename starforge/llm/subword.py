@@ -61,12 +61,13 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        # Sorted hashes of the known pieces and their slots: a tenth of a dictionary's memory.
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids = np.zeros(1 << 16, dtype=np.int32)
         self.ends = np.zeros(1 << 14, dtype=np.int64)  # slot k holds ids[ends[k]:ends[k + 1]]
 
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        known = len(self.slots)
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        known = len(self.keys)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         ends = self.ends[known] + np.cumsum([len(x) for x in found])
         while known + len(found) >= len(self.ends):
@@ -75,7 +76,10 @@ class PieceEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.ends[known]:ends[-1]] = [i for x in found for i in x]
         self.ends[known + 1:known + 1 + len(found)] = ends
-        self.slots.update(zip(hashes, range(known, known + len(found))))
+        keys = np.concatenate([self.keys, hashes])
+        order = np.argsort(keys, kind="stable")
+        slots = np.concatenate([self.slots, np.arange(known, len(keys), dtype=np.int32)])
+        self.keys, self.slots = keys[order], slots[order]
 
     def encode(self, buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text's ids begin."""
@@ -93,14 +97,13 @@ class PieceEncoder:
             ends = np.append(starts[1:], len(part)) if len(starts) else starts
             distinct, where, place = np.unique(hash_spans(part, starts, ends), return_index=True,
                                                return_inverse=True)
-            if len(self.slots) + len(distinct) > self.remembered:
+            if len(self.keys) + len(distinct) > self.remembered:
                 self._forget()
-            keys = distinct.tolist()
-            missing = [i for i, h in enumerate(keys) if h not in self.slots]
-            if missing:
+            missing = ~np.isin(distinct, self.keys, assume_unique=True)
+            if missing.any():
                 spans = zip(starts[where[missing]].tolist(), ends[where[missing]].tolist())
-                self._learn([keys[i] for i in missing], [raw[a:b].decode("utf-8") for a, b in spans])
-            slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[place]
+                self._learn(distinct[missing], [raw[a:b].decode("utf-8") for a, b in spans])
+            slots = self.slots[np.searchsorted(self.keys, distinct)][place]
             begins, sizes = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
             total = np.concatenate([[0], np.cumsum(sizes)])
             parts.append(self.ids[np.repeat(begins - total[:-1], sizes) + np.arange(total[-1])])
