@@ -24,7 +24,7 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 # Every text that a rule can match holds one of these.
 ANCHORS = [" licen", " copyright", " reserved ", " public domain ", " permission ", " redistribution ",
            " warranties ", " advertising materials ", " endorse ", " altered ", " want to ", " proprietary ",
-           " prohibited ", " gpl", " lgpl", " agpl", " cc ", " bsd ", " openrail "]
+           " prohibited ", " gpl", " lgpl", " agpl", " cc ", " creative commons ", " bsd ", " openrail "]
 
 TEXT, NOTICE, MENTION = 0, 1, 2
 CONFIDENCE = {TEXT: 1.0, NOTICE: 0.9, MENTION: 0.6}
@@ -81,8 +81,8 @@ LICENSE_NAMES = [
     ("eupl", "european", "european union public licen[cs]e", ["1 1", "1 2"]),
     ("mit", "mit", "(the )?mit( x11)? licen[cs]e", []),
     ("bsd", "bsd", "bsd( style)? licen[cs]e", []),
-    ("bsd-2-clause", "clause", "(bsd 2 clause|(2|two) clause bsd|simplified bsd)( licen[cs]e)?", []),
-    ("bsd-3-clause", "clause", "(bsd 3 clause|(3|three) clause bsd|new bsd)( licen[cs]e)?", []),
+    ("bsd-2-clause", "bsd", "(bsd 2 clause|(2|two) clause bsd|simplified bsd)( licen[cs]e)?", []),
+    ("bsd-3-clause", "bsd", "(bsd 3 clause|(3|three) clause bsd|new bsd)( licen[cs]e)?", []),
     ("isc", "isc", "isc licen[cs]e", []),
     ("zlib", "zlib", "zlib( libpng)? licen[cs]e", []),
     ("artistic", "artistic", "artistic licen[cs]e", ["1 0", "2 0"]),

@@ -145,6 +145,29 @@ def test_every_license_rule_has_an_anchor_and_its_keyword():
         assert any(a.strip() in plain for a in license_scan.ANCHORS), (label, pattern)
 
 
+def shortest_texts(pattern: str) -> list[str]:
+    """What a license expression matches with every optional part left out, for each alternative."""
+    pattern = re.sub(r"\.\{(\d),\d+\}\?", lambda m: "x" * int(m[1]), pattern)
+    pattern = pattern.replace("[0-9]{2}", "20").replace("[cs]", "s")
+    group = re.search(r"\(([^()]*)\)([?*]?)", pattern)
+    if not group:
+        return [re.sub(r".\?", "", pattern)]
+    choices = [""] if group[2] else group[1].split("|")
+    return [t for c in choices for t in shortest_texts(pattern[:group.start()] + c + pattern[group.end():])]
+
+
+def test_the_shortest_text_of_every_license_rule_has_an_anchor():
+    for _, label, keyword, pattern in license_scan.signature_rules():
+        for text in shortest_texts(pattern):
+            assert re.fullmatch(pattern, text), (pattern, text)
+            assert keyword in text and any(a in f" {text} " for a in license_scan.ANCHORS), (label, text)
+
+
+def test_creative_commons_without_the_word_license(spark):
+    found = scan(spark, "Available under Creative Commons Attribution 4.0", "Creative Commons Attribution-ShareAlike")
+    assert [r[-1] for r in found] == ["cc-by-4.0", "cc-by-sa"]
+
+
 def test_url_rules_and_model(spark):
     rows = [(k, f"https://{'shop' if k % 2 else 'news'}{k}.example.{'com/de' if k % 2 else 'net/en'}/{'buy-cheap' if k % 2 else 'report'}/{k}")
             for k in range(200)]
