@@ -89,21 +89,21 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = Non
     pages = pages.drop("score").withColumns({"host": host, "path": path})
     pages = pages.withColumn("_fit", matching_rule(F.col("host"), F.col("path"),
                                                    DEFAULT_RULES if rules is None else rules))
-    # Rules look at host and path alone, so each distinct text has one verdict.
-    texts = cut_lineage(pages.groupBy("host", "path").agg(F.first("_fit.verdict").alias("known"))
-                        .withColumn("text", F.concat("host", "path")))
+    # Rules look at host and path alone, the models at the whole URL; each distinct URL has one verdict.
+    pages = pages.withColumn("_text", F.coalesce("url", F.lit("")))
+    texts = cut_lineage(pages.groupBy(F.col("_text").alias("text")).agg(F.first("_fit.verdict").alias("known")))
     placed = sequences(texts)
     counts = cut_lineage(placed.groupBy("seq").agg(F.count_if(F.col("known") == ALLOW).alias("accepted"),
                                                    F.count_if(F.col("known") == BLOCK).alias("rejected")))
-    scores = cut_lineage(placed.join(sequence_scores(counts), "seq").groupBy("host", "path")
+    scores = cut_lineage(placed.join(sequence_scores(counts), "seq").groupBy("text")
                          .agg(F.avg("gain").alias("score"), F.first("known").alias("known")))
     middle = lambda kind: F.percentile_approx(F.when(F.col("known") == kind, F.col("score")), 0.5)
     threshold = scores.agg(((middle(ALLOW) + middle(BLOCK)) / 2).alias("threshold")).first()[0]
     accepted = F.lit(True) if threshold is None else F.col("score") >= threshold
-    return (pages.join(scores.drop("known"), ["host", "path"], "left")
+    return (pages.join(scores.select(F.col("text").alias("_text"), "score"), "_text", "left")
             .withColumns({"rule": F.col("_fit.rule"),
                           "verdict": F.coalesce("_fit.verdict", F.when(accepted, ALLOW).otherwise(BLOCK))})
-            .drop("_fit"))
+            .drop("_fit", "_text"))
 
 
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -183,6 +183,17 @@ def test_url_rules_and_model(spark):
     assert (by_id[907].verdict, by_id[908].verdict) == ("allow", "block")
 
 
+def test_url_model_reads_queries_fragments_and_urls_without_a_scheme(spark):
+    rows = [(k, f"https://example.{'com/de' if k % 2 else 'net/en'}/page?{'ref=buy-cheap' if k % 2 else 'id=report'}#{k}")
+            for k in range(200)]
+    tested = [(900, "http://x.example.org/page?id=report"), (901, "http://x.example.org/page?ref=buy-cheap"),
+              (902, "x.example.org/page#id=report"), (903, "x.example.org/page#ref=buy-cheap")]
+    found = url_filter.filter_urls(spark.createDataFrame(rows + tested, "page_id long, url string"))
+    by_id = {r.page_id: r for r in found.where("page_id >= 900").collect()}
+    assert [by_id[k].verdict for k in range(900, 904)] == ["allow", "block", "allow", "block"]
+    assert [(by_id[k].host, by_id[k].path) for k in (900, 902)] == [("x.example.org", "/page"), ("", "")]
+
+
 def test_url_filter_with_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([(1, "http://a.com/x", 7), (2, None, 7)], "page_id long, url string, score int")
     assert {r.verdict for r in url_filter.filter_urls(pages).collect()} == {"allow"}
