@@ -1,7 +1,9 @@
 """Benchmark items inside training documents, exact or edited.
 
-A document is contaminated if a stretch of it turns into an item's words by changing, adding or
-dropping at most a fifth of them. The search goes over windows as long as the items:
+A document is contaminated if a stretch of it turns into an item by changing, adding or dropping at
+most a fifth of its words, or at most a fifth of its letters. Letters find small changes in many
+words, and items in scripts without spaces; see `letters`. The search for words goes over windows as
+long as the items:
 
 1. Windows are laid where a match is possible at all. If so few words of an item change, some run
    of up to four of its words stays whole, so a place without any such run needs no window.
@@ -24,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.letters import LetterItems, allowed_edits, find_letters
 from starforge.llm.words import LOWER, WORDLIKE, find_words, hash_spans, mix, steps, text_buffer
 
-MAX_EDIT_SHARE = 0.2
 SEED_WORDS = 4
 WALKS = 4
 SAMPLED_STEPS = 2
@@ -37,7 +39,8 @@ STEP_AGREEMENT = 0.35
 # Items that one pass over the documents looks for; more of them take several passes.
 ITEMS_PER_PASS = 100_000
 
-MATCH_SCHEMA = "doc_id long, item_id long, first_word long, edits int, item_words int"
+MATCH_SCHEMA = ("doc_id long, item_id long, first_word long, edits int, item_words int, "
+                "edited_letters int, item_letters int")
 
 
 def samples_per_walk(recall: float = TARGET_RECALL) -> int:
@@ -46,10 +49,6 @@ def samples_per_walk(recall: float = TARGET_RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(miss) / WALKS)
 
 
-def allowed_edits(words: np.ndarray) -> np.ndarray:
-    return (words * MAX_EDIT_SHARE + 1e-9).astype(np.int64)
-
-
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of the `length` words from each place on; the last places have none."""
     n = max(len(words) - length + 1, 0)
@@ -67,6 +66,7 @@ class Items:
     words: np.ndarray
     offsets: np.ndarray
     seeds: dict[int, tuple[np.ndarray, np.ndarray]]  # run length: sorted run hashes, item lengths
+    letters: LetterItems
 
     @staticmethod
     def of(ids: np.ndarray, texts: pa.Array) -> Items:
@@ -82,7 +82,7 @@ class Items:
                      for h in [window_hashes(words[firsts[k]:firsts[k + 1]], length)]]
             table = np.unique(np.concatenate(pairs), axis=0)
             seeds[length] = (table[:, 0], table[:, 1].astype(np.int64))
-        return Items(ids, words, firsts, seeds)
+        return Items(ids, words, firsts, seeds, LetterItems.of(buffer, offsets))
 
 
 def possible_windows(items: Items, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -188,12 +188,21 @@ def find_items(items: Items, words: np.ndarray, firsts: np.ndarray) -> np.ndarra
 
 
 def search_texts(items: Items, texts: pa.Array) -> np.ndarray:
-    """`find_items` over an array of texts; texts without a shared run of words are left out early."""
+    """Rows (text, item, first word, edits, item words, edited letters, item letters), one for each
+    item in each text. Where its words are close enough, they count and the letters are -1; else the
+    other way round. Texts without a shared run of words are left out early from the search for words."""
     buffer, offsets = text_buffer(texts)
-    parts, kept, counts = [np.zeros(0, np.uint64)], [], []
+    parts, kept, counts, by_letters = [np.zeros(0, np.uint64)], [], [], [np.zeros((0, 7), np.int64)]
     for first, last in steps(offsets):
-        text = LOWER[buffer[offsets[first]:offsets[last]]]
-        starts, ends, firsts = find_words(text, offsets[first:last + 1] - offsets[first], WORDLIKE)
+        text, at = buffer[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        letters, places, letter_firsts = find_letters(text, at)
+        text = LOWER[text]
+        starts, ends, firsts = find_words(text, at, WORDLIKE)
+        close = items.letters.search(letters, letter_firsts)
+        word = np.searchsorted(starts, places[close[:, 2]], side="right") - 1 - firsts[close[:, 0]]
+        unknown = np.full(len(close), -1)
+        by_letters.append(np.column_stack([close[:, 0] + first, close[:, 1], np.maximum(word, 0), unknown, unknown,
+                                           close[:, 3:]]))
         words = hash_spans(text, starts, ends)
         hits = np.zeros(len(words) + 1, np.int64)
         for length, (keys, _) in items.seeds.items():
@@ -205,11 +214,15 @@ def search_texts(items: Items, texts: pa.Array) -> np.ndarray:
             parts.append(words[firsts[k]:firsts[k + 1]])
             kept.append(first + k)
             counts.append(len(parts[-1]))
-    if not kept:
-        return np.zeros((0, 5), np.int64)
-    rows = find_items(items, np.concatenate(parts), np.concatenate([[0], np.cumsum(counts)]))
-    rows[:, 0] = np.array(kept)[rows[:, 0]]
-    return rows
+    rows = np.concatenate(by_letters)
+    if kept:
+        by_words = find_items(items, np.concatenate(parts), np.concatenate([[0], np.cumsum(counts)]))
+        by_words[:, 0] = np.array(kept)[by_words[:, 0]]
+        rows = np.concatenate([np.column_stack([by_words, np.full((len(by_words), 2), -1)]), rows])
+    rows = rows[np.lexsort((rows[:, 2], rows[:, 5], rows[:, 1], rows[:, 0]))]
+    best = np.ones(len(rows), bool)
+    best[1:] = (rows[1:, :2] != rows[:-1, :2]).any(axis=1)
+    return rows[best]
 
 
 def item_passes(benchmark: DataFrame, per_pass: int) -> Iterator[Items]:
@@ -224,7 +237,8 @@ def item_passes(benchmark: DataFrame, per_pass: int) -> Iterator[Items]:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITEMS_PER_PASS) -> DataFrame:
     """Matches (MATCH_SCHEMA) of benchmark items in `docs` (doc_id, text), the best one of each item
-    in each row. Words are runs of letters and digits, regardless of ASCII case.
+    in each row. Words are runs of letters and digits, regardless of ASCII case. An item found by its
+    letters only has null `edits` and `item_words`; one found by its words has null letter columns.
 
     Null or empty texts and items match nothing. Repeated rows each give their own matches.
     """
@@ -236,11 +250,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITEMS_PE
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                text, item, first, edits, size = search_texts(shared.value, batch.column(1)).T
+                text, item, first, *sizes = search_texts(shared.value, batch.column(1)).T
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(text)), pa.array(shared.value.ids[item].tolist(), pa.int64()),
-                     pa.array(first), pa.array(edits.astype(np.int32)), pa.array(size.astype(np.int32))],
-                    ["doc_id", "item_id", "first_word", "edits", "item_words"])
+                     pa.array(first), *(pa.array(x.astype(np.int32), mask=x < 0) for x in sizes)],
+                    ["doc_id", "item_id", "first_word", "edits", "item_words", "edited_letters", "item_letters"])
 
         found = found.unionByName(rows.mapInArrow(search, MATCH_SCHEMA))
     return found
@@ -263,6 +277,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITE
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every benchmark item found in a document, with its place and number of edited words."""
+    """Every benchmark item found in a document, with its place and number of edited words or letters."""
     return contaminated(spark.read.parquet(f"{sf_dir}/documents.parquet"),
                         spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

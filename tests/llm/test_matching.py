@@ -108,6 +108,26 @@ def test_edited_items_are_found_and_other_texts_are_not(spark):
     assert contamination.contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_items_are_found_by_their_letters(spark):
+    """Items in scripts without spaces, and changed letters in more words than may change. All texts
+    are made up for the test."""
+    rng = random.Random(5)
+    script = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(n))
+    dense, short, spaced = script(60), script(9), prose(40, 77).split()
+    typos = [w[:-1] + "q" if k % 4 == 0 or k % 7 == 0 else w for k, w in enumerate(spaced)]
+    edited_dense = "".join("。" if k % 20 == 7 else c for k, c in enumerate(dense))
+    texts = [script(300) + dense + script(200), script(50) + edited_dense + script(50), f"{script(40)}，{short}{script(40)}",
+             " ".join([prose(50, 78), *typos, prose(50, 79)]), script(500), prose(200, 80)]
+    docs = spark.createDataFrame([(k, t, "", 0, "") for k, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(0, dense), (1, short), (2, " ".join(spaced))], "item_id long, text string")
+    found = contamination.contaminated(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 0), (2, 1), (3, 2)}
+    by_doc = {r.doc_id: r for r in found}
+    assert (by_doc[0].edited_letters, by_doc[0].item_letters, by_doc[1].edited_letters) == (0, 60, 3)
+    assert by_doc[3].first_word == 50 and by_doc[3].edits is None
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [4, 5]
+
+
 def test_edit_distance_within_a_text():
     patterns = np.array([[1, 2, 3, 4]] * 4, np.uint64)
     texts = np.array([[9, 1, 2, 3, 4, 9], [1, 2, 9, 3, 4, 9], [9, 2, 3, 4, 9, 9], [9, 9, 9, 9, 9, 9]], np.uint64)
