@@ -67,8 +67,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffles start fine and are merged to the advisory size, so large inputs get small tasks.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
@@ -81,9 +79,13 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str = "starforge") -> SparkSession:
-    """A session with the recommended settings wherever the submitted configuration is silent."""
+    """The running session as it is, or a new one with the recommended settings wherever the
+    submitted configuration is silent."""
     from pyspark import SparkConf
 
+    running = SparkSession.getActiveSession()
+    if running is not None:
+        return running
     submitted = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     for key, value in RECOMMENDED_SETTINGS.items():

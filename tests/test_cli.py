@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 from starforge.__main__ import main
+from starforge.session import build_session
+
+
+def test_running_session_keeps_its_settings(spark):
+    before = spark.conf.getAll
+    assert build_session().conf.getAll == before
 
 
 def test_run_job_to_parquet(spark, sf0001, tmp_path):
