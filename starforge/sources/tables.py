@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -19,6 +18,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from starforge.sources.delimited import LOSSLESS, bind_columns, read_source_text, read_text_files, typed_columns
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -100,9 +101,10 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",",
 
     With a schema the columns are bound by position and typed without an
     inference pass; without one the types are inferred (an extra full read), or
-    all columns are text if `infer` is false.
+    all columns are text if `infer` is false. Values in quotes may hold doubled
+    quotes and line breaks; an empty value without quotes is null.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
+    reader = spark.read.options(**LOSSLESS, multiLine=True, sep=sep)
     if schema is None:
         reader = reader.option("inferSchema", infer)
     else:
@@ -123,16 +125,10 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 def read_named_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read delimited text whose header names the columns of `schema` in any order.
 
-    Case, spaces and hyphens in the header do not matter (`Foreign-born` is `foreign_born`). The
-    separator is the semicolon if the header has more of them than commas. A value that does not
-    fit its declared type becomes null, and columns outside the schema are left out.
+    Case, spaces and hyphens in the header do not matter (`Foreign-born` is `foreign_born`). A value
+    that does not fit its declared type becomes null, and columns outside the schema are left out.
     """
-    header = spark.read.text(path).first()[0]
-    rows = read_delimited(spark, path, ";" if header.count(";") > header.count(",") else ",",
-                          infer=False)
-    plain = {c.strip().lower().replace(" ", "_").replace("-", "_"): c for c in rows.columns}
-    return rows.select(*[F.col(f"`{plain[f.name.lower()]}`").try_cast(f.dataType).alias(f.name)
-                         for f in schema.fields])
+    return typed_columns(bind_columns(read_source_text(spark, path), schema, path), schema)
 
 
 class RawInputs:
@@ -172,9 +168,7 @@ class RawInputs:
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            files = self.spark.read.text(f"{self.folder.rstrip('/')}/label_files", wholetext=True)
-            return files.select(F.regexp_extract(F.input_file_name(), "[^/]*$", 0).alias("file_name"),
-                                F.col("value").alias("content"))
+            return read_text_files(self.spark, f"{self.folder.rstrip('/')}/label_files")
 
     @property
     def cities(self) -> DataFrame:
