@@ -112,10 +112,10 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",",
     return reader.csv(path)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at `path`, or None if nothing is there; any other fault is raised."""
     try:
-        return read_parquet(spark, path)
+        return read_parquet(spark, path, schema)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -12,7 +12,7 @@ from sql_results import assert_matches_sql
 
 PLAN_MODULES = ["plans.warehouse", "plans.trends", "plans.audits", "plans.profiling",
                 "plans.labels", "plans.airports", "plans.climate", "plans.stays", "plans.joins",
-                "streaming.arrivals"]
+                "plans.dashboard", "streaming.arrivals"]
 
 
 def _pairs():
