@@ -134,7 +134,10 @@ def _same_partition(cols: Sequence[str], key: Sequence) -> Column:
 
 
 def _finish_swaps(spark: SparkSession, table_path: str, journal: str, cols: Sequence[str]) -> None:
-    """Bring back partitions that an earlier run removed but did not replace."""
+    """Bring back partitions that an earlier run removed but did not replace, and close every entry.
+
+    An entry left open would bring old rows back once its partition is emptied on purpose.
+    """
     entries = read_if_exists(spark, journal)
     if entries is None:
         return
@@ -146,6 +149,13 @@ def _finish_swaps(spark: SparkSession, table_path: str, journal: str, cols: Sequ
         # Spark removes a partition before it moves the new one in, so it is whole or missing.
         if table is None or table.where(_same_partition(cols, key)).isEmpty():
             replace_partitions(read_parquet(spark, row.staging).repartition(row.files), table_path, cols)
+        _note_swap(spark, journal, row.staging, row.files, dict(zip(cols, key)), done=True)
+
+
+def _note_swap(spark: SparkSession, journal: str, staging: str, files: int, key: dict, done: bool) -> None:
+    kinds = read_parquet(spark, staging).schema
+    append_rows(spark.range(1).select(F.lit(staging).alias("staging"), F.lit(files).alias("files"), *[
+        F.lit(v).cast(kinds[c].dataType).alias(c) for c, v in key.items()], F.lit(done).alias("done")), journal)
 
 
 def compact_partitions(spark: SparkSession, table_path: str,
@@ -174,11 +184,9 @@ def compact_partitions(spark: SparkSession, table_path: str,
         staged = spark.read.schema(table.schema).parquet(staging)
         if staged.count() != row["rows"]:
             raise RuntimeError(f"the copy of partition {key} differs from the table; the table is unchanged")
-        entry = spark.range(1).select(F.lit(staging).alias("staging"), F.lit(files).alias("files"), *[
-            F.lit(v).cast(table.schema[c].dataType).alias(c) for c, v in zip(cols, key)])
-        append_rows(entry.withColumn("done", F.lit(False)), journal)
+        _note_swap(spark, journal, staging, files, dict(zip(cols, key)), done=False)
         replace_partitions(staged.repartition(files), table_path, cols)
-        append_rows(entry.withColumn("done", F.lit(True)), journal)
+        _note_swap(spark, journal, staging, files, dict(zip(cols, key)), done=True)
     return (read_parquet(spark, table_path).groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("rows")))
 

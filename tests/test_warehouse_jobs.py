@@ -101,6 +101,28 @@ def test_compaction_keeps_every_row(spark, sf0001):
     assert rows(read(spark, path).select(*warehouse.FACT_NAMES)) == before
 
 
+def test_compaction_leaves_a_month_empty_that_was_emptied_after_a_stop(spark, monkeypatch):
+    path, cols = f"{new_run_folder(spark, 'test-compact')}/table", ["y", "m"]
+    rows_of = spark.createDataFrame([(k, 2015, 1 + k % 2) for k in range(40)], "v int, y int, m int").repartition(4)
+    rows_of.write.partitionBy(*cols).parquet(path)
+    real = maintenance._note_swap
+
+    def stopping(*args, done, **kw):
+        if done:
+            raise KeyboardInterrupt
+        real(*args, done=done, **kw)
+
+    monkeypatch.setattr(maintenance, "_note_swap", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        maintenance.compact_partitions(spark, path, cols)
+    monkeypatch.undo()
+    maintenance.compact_partitions(spark, path, cols)
+    for month in (1, 2):
+        rows_of.limit(0).drop(*cols).write.mode("overwrite").parquet(maintenance.partition_path(path, cols, (2015, month)))
+        maintenance.compact_partitions(spark, path, cols)
+        assert spark.read.schema("v int, y int, m int").parquet(path).where(f"m = {month}").isEmpty()
+
+
 def test_quarantine_splits_every_record_once(spark, sf0001):
     out = new_run_folder(spark, "test-quarantine")
     wh = warehouse.Warehouse(spark, sf0001)
