@@ -168,7 +168,8 @@ def test_every_license_rule_has_an_anchor_and_its_keyword():
 def shortest_texts(pattern: str) -> list[str]:
     """What a license expression matches with every optional part left out, for each alternative."""
     pattern = re.sub(r"\.\{(\d),\d+\}\?", lambda m: "x" * int(m[1]), pattern)
-    pattern = pattern.replace("[0-9]{2}", "20").replace("[cs]", "s")
+    pattern = re.sub(r"\(\?:[^()]*\)\*\+|\([^()]*\)\{0,3\}", "", pattern)
+    pattern = pattern.replace("[0-9]{2}", "20").replace("[0-9]", "2").replace("[cs]", "s")
     group = re.search(r"\(([^()]*)\)([?*]?)", pattern)
     if not group:
         return [re.sub(r".\?", "", pattern)]
