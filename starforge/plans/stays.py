@@ -73,6 +73,25 @@ def overstays(fact: DataFrame, as_of: date) -> DataFrame:
                     F.datediff(F.lit(as_of), allowed).alias("days_over")))
 
 
+def survival_curve(fact: DataFrame, as_of: date) -> DataFrame:
+    """Share of visitors still present `day` days after arrival, per visa category.
+
+    A stay without a departure by `as_of` is open: it counts as present up to its last observed day and
+    then leaves the number at risk (the product-limit estimate). Stays are counted per day first, so the
+    running totals and products run over days, not over records. Departures before arrival are left out.
+    """
+    arrived, departed, end = F.col("arrive_date"), F.col("depart_date"), F.lit(as_of)
+    known = F.coalesce(departed <= end, F.lit(False))
+    per_day = (fact.where((arrived <= end) & F.coalesce(departed >= arrived, F.lit(True)))
+               .groupBy("visa", day_span(F.when(known, departed).otherwise(end), "arrive_date").alias("day"))
+               .agg(F.count(F.lit(1)).alias("observed"), F.count_if(known).alias("ended")))
+    later = Window.partitionBy("visa").orderBy(F.desc("day"))
+    at_risk = per_day.withColumn("at_risk", F.sum("observed").over(later)).where("ended > 0")
+    earlier = Window.partitionBy("visa").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return at_risk.select("visa", "day", "at_risk", "ended",
+                          F.product(1 - F.col("ended") / F.col("at_risk")).over(earlier).alias("remaining"))
+
+
 def running_totals(per_day: DataFrame, day: str, columns: list[str]) -> DataFrame:
     """Add the running sum of each column, ordered by `day`, as a two-level prefix sum.
 
@@ -240,6 +259,12 @@ def stay_length_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return stay_quantiles(fact)
 
 
+def stay_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of visitors still in the country by days since arrival, as known on DEFAULT_AS_OF."""
+    fact = Warehouse(spark, folder).fact_of("arrive_date", "depart_date", "visa")
+    return survival_curve(fact, DEFAULT_AS_OF)
+
+
 def overstay_candidates(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     ended = (epoch_days_to_date("depdate").isNull()
              & (parse_mmddyyyy("dtaddto") < F.lit(as_of)))
@@ -334,3 +359,14 @@ SELECT arrive_port, count(*) AS matched, count(lag) AS dated,
        CAST(quantile_disc(lag, 0.5) AS INTEGER) AS median_days
 FROM m GROUP BY arrive_port
 """
+
+STAY_SURVIVAL_CURVE_SQL = f"""
+WITH f AS (SELECT *, depart_date IS NOT NULL AND depart_date <= DATE '{DEFAULT_AS_OF}' AS known FROM ({FACT_ARRIVALS_SQL})
+           WHERE arrive_date <= DATE '{DEFAULT_AS_OF}' AND (depart_date IS NULL OR depart_date >= arrive_date)),
+s AS (SELECT visa, known, CAST((CASE WHEN known THEN depart_date ELSE DATE '{DEFAULT_AS_OF}' END) - arrive_date AS INTEGER) AS day FROM f),
+d AS (SELECT visa, day, count(*) FILTER (WHERE known) AS ended, count(*) AS seen FROM s GROUP BY ALL),
+r AS (SELECT visa, day, ended, sum(seen) OVER (PARTITION BY visa ORDER BY day DESC) AS at_risk FROM d)
+SELECT visa, day, CAST(at_risk AS BIGINT) AS at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY visa ORDER BY day) AS remaining
+FROM r WHERE ended > 0
+"""

@@ -12,7 +12,8 @@ from sql_results import assert_matches_sql
 
 PLAN_MODULES = ["plans.warehouse", "plans.trends", "plans.audits", "plans.profiling",
                 "plans.labels", "plans.airports", "plans.climate", "plans.stays", "plans.joins",
-                "plans.dashboard", "streaming.arrivals"]
+                "plans.dashboard", "plans.discovery", "plans.deliveries",
+                "streaming.arrivals"]
 
 
 def _pairs():
