@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.letters import LetterItems, allowed_edits, find_letters
-from starforge.llm.words import LOWER, WORDLIKE, find_words, hash_spans, mix, steps, text_buffer
+from starforge.llm.words import LOWER, WORDLIKE, find_words, gives_back_memory, hash_spans, mix, steps, text_buffer
 
 SEED_WORDS = 4
 WALKS = 4
@@ -248,6 +248,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITEMS_PE
     for items in item_passes(benchmark, per_pass):
         shared = spark.sparkContext.broadcast(items)
 
+        @gives_back_memory
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 text, item, first, *sizes = search_texts(shared.value, batch.column(1)).T
@@ -266,6 +267,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, per_pass: int = ITE
     for items in item_passes(benchmark, per_pass):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
+        @gives_back_memory
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)

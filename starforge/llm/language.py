@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.words import NOT_WHITE, find_words, hash_spans, mix, steps, text_buffer
+from starforge.llm.words import NOT_WHITE, find_words, gives_back_memory, hash_spans, mix, steps, text_buffer
 
 ORDER = 4
 # About how many labelled texts of each language the models learn from.
@@ -188,6 +188,7 @@ def distance(models: CharacterModels, entropy: np.ndarray, n: np.ndarray, langua
     return (entropy - models.mean[language]) / error
 
 
+@gives_back_memory
 def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of distinct character sequences from rows (lang, text)."""
     for batch in batches:
@@ -238,6 +239,7 @@ def calibrate(sample: DataFrame, models: CharacterModels) -> float:
     """The largest accepted distance, from the labelled texts' own distances."""
     shared = sample.sparkSession.sparkContext.broadcast(models)
 
+    @gives_back_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buffer, offsets = text_buffer(batch.column(1))
@@ -259,6 +261,7 @@ def identify(docs: DataFrame, models: CharacterModels) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = predict(shared.value, batch.column(1))
@@ -274,6 +277,7 @@ def keep_identified(docs: DataFrame, models: CharacterModels) -> DataFrame:
     know none, no row stays."""
     shared, place = docs.sparkSession.sparkContext.broadcast(models), docs.columns.index("text")
 
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(~predict(shared.value, batch.column(place))["rejected"]))

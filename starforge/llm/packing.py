@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.subword import encoder_for, read_vocabulary
-from starforge.llm.words import batch_steps
+from starforge.llm.words import batch_steps, gives_back_memory
 from starforge.session import new_run_folder
 
 # Pieces packed together. A group wastes at most about one sequence more than a global packing.
@@ -89,6 +89,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id:
     and the CRC-32 of the ids as little-endian 32-bit integers."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
+    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 

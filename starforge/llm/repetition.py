@@ -19,6 +19,7 @@ from starforge.llm.words import (
     NOT_WHITE,
     byte_table,
     find_words,
+    gives_back_memory,
     hash_spans,
     mix,
     steps,
@@ -115,6 +116,7 @@ def repetition_report(docs: DataFrame) -> DataFrame:
 
     Windows are compared within a text, never between texts. A null text has no words and fails.
     """
+    @gives_back_memory
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buffer, offsets = text_buffer(batch.column(1))
@@ -132,6 +134,7 @@ def keep_varied(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, that pass the rules."""
     place = docs.columns.index("text")
 
+    @gives_back_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buffer, offsets = text_buffer(batch.column(place))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.words import LOWER, NOT_WHITE, find_words, steps, text_buffer
+from starforge.llm.words import LOWER, NOT_WHITE, find_words, gives_back_memory, steps, text_buffer
 from starforge.operators.graph import linked_components
 from starforge.session import new_run_folder, staged
 
@@ -71,6 +71,7 @@ def fingerprints(buffer: np.ndarray, offsets: np.ndarray, length: int = SHINGLE_
 
 def fingerprint_table(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """FINGERPRINT_SCHEMA for each row of `docs` (doc_id, text); a null text has no words."""
+    @gives_back_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buffer, offsets = text_buffer(batch.column(1))
@@ -147,6 +148,7 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     size = distinct.count()
     extra = min(EXTRA_BITS, max(0, (size // FINGERPRINTS_PER_CODE).bit_length()))
 
+    @gives_back_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, keys = anchors(batch.column(1).to_numpy(), extra)

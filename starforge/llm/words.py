@@ -7,7 +7,9 @@ All separators are ASCII, so working on UTF-8 bytes gives the same words as work
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,26 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def gives_back_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+                      ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Let a task over Arrow batches return freed memory to the system when it ends.
+
+    Spark reuses its worker processes. Without this each would hold on to the most that any earlier
+    stage needed, and a job of many stages would fill its executors.
+    """
+    @wraps(run)
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # a function of the GNU C library
+            if trim:
+                trim(0)
+
+    return tidy
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after another, and where each begins (one more entry than
     texts). A null text is empty."""
