@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from starforge.operators import quality
 from starforge.functions import placeholder_label
 from starforge.operators.dimensional import missing_members
+from starforge.operators.id_sets import id_sets, shared_ids
 from starforge.plans.warehouse import (
     DATE_PARTITIONS,
     FACT_PARTITIONS,
+    ID_SETS,
     RawInputs,
     build_date_dim,
     build_warehouse_to,
@@ -46,17 +48,23 @@ def _table_rows(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def batch_checks(batch: DataFrame, existing_fact: DataFrame | None, year: int,
-                 month: int) -> DataFrame:
-    """Null ids, repeated ids and ids already held by another month, as a report."""
+ID_SET_SCHEMA = "bucket long, ids binary, arrive_year int, arrive_month int"
+
+
+def held_ids(spark: SparkSession, ids_path: str, fact: DataFrame) -> DataFrame:
+    """The id sets of the months in a warehouse, made from its fact if it has none yet."""
+    if read_if_exists(spark, ids_path, ID_SET_SCHEMA) is None:
+        replace_partitions(id_sets(fact, "i94_id", *FACT_PARTITIONS), ids_path, FACT_PARTITIONS)
+    return read_parquet(spark, ids_path, ID_SET_SCHEMA)
+
+
+def batch_checks(batch: DataFrame, held: DataFrame | None, year: int, month: int) -> DataFrame:
+    """Null ids, repeated ids and ids already held by another month (by the id sets `held`), as a report."""
     checks = [quality.not_null_check("batch_id_not_null", batch, ["i94_id"]),
               quality.unique_check("batch_id_unique", batch, ["i94_id"])]
-    if existing_fact is not None:
-        others = (existing_fact
-                  .where(~((F.col("arrive_year") == year) & (F.col("arrive_month") == month)))
-                  .select("i94_id"))
-        held = batch.select("i94_id").join(others, "i94_id", "left_semi")
-        checks.append(quality.check("batch_id_in_other_month", held.agg(F.count(F.lit(1)))))
+    if held is not None:
+        others = held.where(~((F.col("arrive_year") == year) & (F.col("arrive_month") == month)))
+        checks.append(quality.check("batch_id_in_other_month", shared_ids(id_sets(batch, "i94_id"), others)))
     return quality.report(checks)
 
 
@@ -65,10 +73,12 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
     """Load delivery month (year, month) of the raw records into the warehouse.
 
     Replaces that month's fact partition only, appends missing dates and
-    placeholder countries, and returns (table, rows) after the load.
+    placeholder countries, and returns (table, rows) after the load. Ids held by
+    other months are known from stored bitmaps, so their records are not read.
     """
     out = warehouse.rstrip("/")
     paths = {"i94data": f"{out}/i94data", "date": f"{out}/date", "countries": f"{out}/countries"}
+    ids_path = f"{out}/{ID_SETS}"
     raw = RawInputs(spark, raw_folder)
     # One month only: each task of the hash distinct already writes a single file.
     batch = shape_fact(raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month)))
@@ -76,7 +86,8 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
     try:
         existing_fact = read_if_exists(spark, paths["i94data"])
         try:
-            quality.enforce(batch_checks(batch, existing_fact, year, month))
+            held = None if existing_fact is None else held_ids(spark, ids_path, existing_fact)
+            quality.enforce(batch_checks(batch, held, year, month))
         except quality.QualityGateError as err:
             raise RefreshError(str(err)) from err
 
@@ -95,13 +106,16 @@ def refresh_month(spark: SparkSession, raw_folder: str, warehouse: str, year: in
             new_dates = new_dates.join(F.broadcast(dates.select("date")), "date", "left_anti")
         append_rows(new_dates.repartition(*DATE_PARTITIONS), paths["date"], DATE_PARTITIONS)
 
-        if batch.isEmpty():
-            # A dynamic overwrite leaves partitions alone that it has no rows for.
-            if existing_fact is not None:
-                empty = batch.drop(*FACT_PARTITIONS)
-                empty.write.mode("overwrite").parquet(partition_path(paths["i94data"], FACT_PARTITIONS, (year, month)))
-        else:
-            replace_partitions(batch, paths["i94data"], FACT_PARTITIONS)
+        # Until the fact is replaced, both its old and its new ids count as held.
+        new_ids = id_sets(batch, "i94_id", *FACT_PARTITIONS)
+        append_rows(new_ids, ids_path, FACT_PARTITIONS)
+        for table, path in ((batch, paths["i94data"]), (new_ids, ids_path)):
+            if not batch.isEmpty():
+                replace_partitions(table, path, FACT_PARTITIONS)
+            elif existing_fact is not None:
+                # A dynamic overwrite leaves partitions alone that it has no rows for.
+                empty = table.drop(*FACT_PARTITIONS).limit(0)
+                empty.write.mode("overwrite").parquet(partition_path(path, FACT_PARTITIONS, (year, month)))
     finally:
         batch.unpersist()
     return _table_rows(spark, paths)

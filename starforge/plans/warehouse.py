@@ -33,6 +33,7 @@ from starforge.operators.dimensional import (
     date_dimension,
     rollup_at_grain,
 )
+from starforge.operators.id_sets import id_sets
 from starforge.session import new_run_folder, staged
 from starforge.sources import RawInputs, read_parquet, write_partitioned, write_table
 
@@ -42,6 +43,8 @@ HOME_COUNTRY = "US"
 HOME_COUNTRY_NAME = "United States"
 FACT_PARTITIONS = ("arrive_year", "arrive_month")
 MONTHS_PER_YEAR = 12
+# Where a warehouse keeps the ids of each month as bitmaps, for later loads.
+ID_SETS = "_ids"
 DATE_PARTITIONS = ("year", "month")
 
 # Output column of the fact, the raw column it comes from, and how it is decoded.
@@ -372,6 +375,9 @@ def build_warehouse_to(spark: SparkSession, raw_folder: str, out_folder: str,
     }
     checks = gate_checks({**tables, "i94data": distinct_row_ids(wh.arrivals)}, wh.country_codes)
     quality.enforce(quality.report(checks))
+    # Copies of a record have one id, so the sets need no deduplication.
+    ids = id_sets(decoded_records(wh.arrivals, ["i94_id", *FACT_PARTITIONS]), "i94_id", *FACT_PARTITIONS)
+    write_partitioned(ids, f"{out_folder.rstrip('/')}/{ID_SETS}", FACT_PARTITIONS)
     paths = write_warehouse(tables, out_folder)
     report = f"{out_folder.rstrip('/')}/_reports/air_port_match"
     write_table(air_port_match(wh.arrivals, wh.airports), report)
