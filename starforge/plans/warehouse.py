@@ -34,7 +34,7 @@ from starforge.operators.dimensional import (
     rollup_at_grain,
 )
 from starforge.operators.id_sets import id_sets
-from starforge.session import new_run_folder, staged
+from starforge.session import estimated_bytes, new_run_folder, staged
 from starforge.sources import RawInputs, read_parquet, write_partitioned, write_table
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,8 @@ HOME_COUNTRY = "US"
 HOME_COUNTRY_NAME = "United States"
 FACT_PARTITIONS = ("arrive_year", "arrive_month")
 MONTHS_PER_YEAR = 12
+# Raw input that one task of the fact's shuffle should get.
+TASK_BYTES = 256 * 1024 * 1024
 # Where a warehouse keeps the ids of each month as bitmaps, for later loads.
 ID_SETS = "_ids"
 DATE_PARTITIONS = ("year", "month")
@@ -160,7 +162,7 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
     happens after the shuffle, on the narrow raw values.
 
     With `clustered`, the one shuffle hashes the file year, file month and one
-    of a few buckets of the record id. Copies still meet in one task, so the
+    of a few buckets of the record id, more of them the larger the input is. Copies still meet in one task, so the
     distinct needs no second exchange, and each task holds a few slices of
     months: a partitioned write makes few files per month, not one per task.
     """
@@ -169,10 +171,12 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
     narrow = raw_arrivals.select(*sources).repartition(F.col(RECORD_KEY))
     if clustered:
         missing = [c for c in ("i94yr", "i94mon") if c not in sources]
-        partitions = int(raw_arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        bucket = F.pmod(F.xxhash64(RECORD_KEY), F.lit(max(1, partitions // MONTHS_PER_YEAR)))
+        usual = int(raw_arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        wanted = estimated_bytes(raw_arrivals) // TASK_BYTES
+        bucket = F.pmod(F.xxhash64(RECORD_KEY), F.lit(max(1, max(usual, wanted) // MONTHS_PER_YEAR)))
+        # Adaptive execution merges the usual partitions where they are small, but splits none.
         narrow = raw_arrivals.select(*sources, *missing, bucket.alias("_bucket")).repartition(
-            "i94yr", "i94mon", "_bucket")
+            *([wanted] if wanted > usual else []), "i94yr", "i94mon", "_bucket")
     unique = narrow.distinct()
     return unique.select(*[fn(src).alias(name) for name, src, fn in spec])
 

@@ -50,6 +50,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a table's size, for files their size on disk. Runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def staged(df: DataFrame, purpose: str = "staged") -> DataFrame:
     """Write `df` once under the shared folder and read it back.
 

@@ -7,7 +7,8 @@ import io
 import re
 
 from starforge.plans import audits, joins, trends, warehouse
-from starforge.session import new_run_folder
+from starforge.session import estimated_bytes, new_run_folder
+from starforge.sources import RawInputs
 
 
 def plan_text(df, mode: str = "formatted") -> str:
@@ -63,3 +64,12 @@ def test_written_fact_prunes_partitions(spark, sf0001):
     plan = plan_text(month)
     assert "PartitionFilters: [isnotnull(arrive_year" in plan
     assert "(arrive_month" in plan and "= 3)" in plan
+
+
+def test_fact_tasks_grow_with_the_input(spark, sf0001, monkeypatch):
+    raw = RawInputs(spark, sf0001).arrivals
+    small = warehouse.shape_fact(raw, clustered=True)
+    monkeypatch.setattr(warehouse, "TASK_BYTES", estimated_bytes(raw) // 60)
+    large = warehouse.shape_fact(raw, clustered=True)
+    assert "REPARTITION_BY_NUM" not in small._jdf.queryExecution().executedPlan().toString()
+    assert large.rdd.getNumPartitions() >= 60 and large.count() == small.count()
