@@ -146,6 +146,8 @@ def write_records(docs: DataFrame, folder: str, vocabulary: bytes, end_id: int =
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Read every record of the indexed files back and check it; returns RECORD_SCHEMA."""
     files = index.groupBy("file", "shard").agg(F.count("*").alias("n_records"))
+    # The list of files is tiny, so Spark would leave it, and all the reading, to one task.
+    files = files.repartition(max(index.select("file").distinct().count(), 1))
     records = f"{folder}/records"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

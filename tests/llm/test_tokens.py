@@ -51,6 +51,13 @@ def test_records_round_trip_in_id_order(spark):
         start += r.n_tokens
 
 
+def test_files_are_read_in_parallel(spark):
+    docs, folder = spark.createDataFrame([(k, prose(9, k)) for k in range(400)], "doc_id long, text string"), new_run_folder(spark, "records-test")
+    index = token_records.write_records(docs, folder, BYTE_BPE)
+    found = token_records.read_records(index, folder)
+    assert found.rdd.getNumPartitions() == index.select("file").distinct().count() > 4 and found.count() == 400
+
+
 def test_any_record_can_be_read_by_its_offset(spark):
     docs = spark.createDataFrame([(k, prose(9, k)) for k in range(20)], "doc_id long, text string")
     folder = new_run_folder(spark, "records-test")
