@@ -1,8 +1,8 @@
 """Audits of the raw inputs and the built tables: keys, references, coverage, plausibility.
 
 Each audit returns a small lazy DataFrame. Large inputs are reduced to
-distinct keys or partial counts before any join, and lookups are broadcast
-only behind a size check.
+distinct keys or partial counts before any join, and Spark decides from their
+sizes which of them to broadcast.
 """
 
 from __future__ import annotations

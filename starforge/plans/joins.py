@@ -1,8 +1,8 @@
 """Dimension attributes on fact rows, and the keyed lookups that make such joins safe.
 
 Every lookup is reduced to one row per join key first, so a join can never
-multiply fact rows, and is broadcast only behind a size check; above the
-bound the join shuffles and adaptive execution splits skewed keys (one port
+multiply fact rows. Spark broadcasts a lookup whose measured size is small;
+otherwise the join shuffles and adaptive execution splits skewed keys (one port
 or country may hold a large share of all rows).
 """
 
