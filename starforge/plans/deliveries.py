@@ -1,4 +1,5 @@
-"""Comparison of monthly deliveries: how the mix of values of each column moves from month to month."""
+"""Monthly deliveries: how the mix of values of each column moves from month to month, and a profile of
+all records that each delivery brings up to date."""
 
 from __future__ import annotations
 
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import percentage
+from starforge.operators.sketches import column_sketches, running_profile
+from starforge.plans.maintenance import delivery_months
 from starforge.plans.warehouse import distinct_raw
-from starforge.session import staged
-from starforge.sources import RawInputs
+from starforge.session import new_run_folder, staged
+from starforge.sources import RawInputs, replace_partitions
 
 DRIFT_COLUMNS = ("i94cit", "i94res", "i94port", "i94mode", "i94addr", "i94visa", "visapost", "entdepa", "entdepd",
                  "gender", "airline", "visatype")
@@ -59,6 +62,30 @@ def delivery_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return delivery_drift(value_counts(RawInputs(spark, folder).arrivals, DRIFT_COLUMNS))
 
 
+def add_to_profile(records: DataFrame, store: str) -> None:
+    """Store the mergeable profile of one or more whole deliveries of raw records.
+
+    Only `records` are read. A delivery that is loaded again replaces what it left before.
+    """
+    keyed = records.withColumns({"year": F.col("i94yr").cast("int"), "month": F.col("i94mon").cast("int")})
+    replace_partitions(column_sketches(keyed, "year", "month"), store, ["year", "month"])
+
+
+def read_profile(spark: SparkSession, store: str) -> DataFrame:
+    """The profile of all records up to each delivery, merged from the stored ones: one row per delivery and column."""
+    return running_profile(spark.read.parquet(store), ["year", "month"])
+
+
+def profile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile all columns after every delivery: the latest is added to the stored profile of those before it."""
+    arrivals, store = RawInputs(spark, folder).arrivals, new_run_folder(spark, "delivery-profiles")
+    *_, (year, month) = delivery_months(arrivals) or [(0, 0)]
+    latest = (F.col("i94yr") == year) & (F.col("i94mon") == month)
+    add_to_profile(arrivals.where(~latest), store)
+    add_to_profile(arrivals.where(latest), store)
+    return read_profile(spark, store)
+
+
 DELIVERY_DRIFT_REPORT_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM arrival_records),
 v AS ({" UNION ALL ".join(f"SELECT CAST(i94yr AS INTEGER) AS year, CAST(i94mon AS INTEGER) AS month, '{c}' AS col, CAST({c} AS VARCHAR) AS value FROM r" for c in DRIFT_COLUMNS)}),

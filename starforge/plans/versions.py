@@ -19,13 +19,14 @@ from starforge.operators.dimensional import add_placeholder_members
 from starforge.operators.id_sets import id_sets, shared_ids
 from starforge.plans.maintenance import delivery_months
 from starforge.plans.warehouse import (
+    arrival_checks,
     build_date_dim,
     build_race_counts,
     build_state_dim,
-    gate_checks,
     shape_airports,
     shape_countries,
     shape_fact,
+    state_checks,
 )
 from starforge.session import new_run_folder
 from starforge.sources import RawInputs, append_rows, read_if_exists, read_parquet, write_table
@@ -63,17 +64,33 @@ def _write(table: DataFrame, root: str, name: str) -> str:
     return folder
 
 
-def publish_delivery(spark: SparkSession, raw: RawInputs, root: str, year: int, month: int, lookups: dict[str, str]) -> None:
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, t in tables.items()]
+    return {r.table: r.rows for r in reduce(DataFrame.unionByName, counts).collect()}
+
+
+def write_lookups(spark: SparkSession, raw: RawInputs, root: str) -> dict[str, tuple[str, int]]:
+    """Write and check the tables that do not depend on arrivals, once for all versions; folder and rows of each."""
+    shaped = {"states": build_state_dim(raw.cities), "state_race_counts": build_race_counts(raw.cities),
+              "airports": shape_airports(raw.airports)}
+    folders = {name: _write(table, root, name) for name, table in shaped.items()}
+    tables = {name: read_parquet(spark, folder) for name, folder in folders.items()}
+    quality.enforce(quality.report(state_checks(tables)))
+    rows = _row_counts(tables)
+    return {name: (folder, rows[name]) for name, folder in folders.items()}
+
+
+def publish_delivery(spark: SparkSession, raw: RawInputs, root: str, year: int, month: int,
+                     lookups: dict[str, tuple[str, int]]) -> None:
     """Write, check and publish the version that delivery (year, month) completes.
 
-    `lookups` names the folders of the tables that do not depend on arrivals. Only the delivery's own
-    records are read: earlier ids are known from their bitmaps. A failed check raises `QualityGateError`
-    and publishes nothing.
+    `lookups` comes from `write_lookups`. Only the delivery's own records are read: earlier ids are known
+    from their bitmaps. A failed check raises `QualityGateError` and publishes nothing.
     """
     entries = manifest(spark, root)
     version = max((r.version for r in entries), default=0) + 1
     records = raw.arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    folders = {FACT: _write(shape_fact(records), root, FACT), **lookups}
+    folders = {FACT: _write(shape_fact(records), root, FACT)}
     fact = read_parquet(spark, folders[FACT])
     dates, codes = build_date_dim(fact), fact.select("pers_country_birth")
     if version > 1:
@@ -85,14 +102,13 @@ def publish_delivery(spark: SparkSession, raw: RawInputs, root: str, year: int,
     folders["countries"] = _write(countries, root, "countries")
     folders[IDS] = _write(id_sets(fact, "i94_id"), root, IDS)
     tables = {name: read_parquet(spark, folder) for name, folder in folders.items()}
-    checks = gate_checks(tables)
+    checks = arrival_checks(tables)
     if version > 1:
         known = spark.read.parquet(*_folders(entries, IDS, version - 1))
         checks.append(quality.check("i94_unique_among_deliveries", shared_ids(tables[IDS], known)))
     quality.enforce(quality.report(checks))
-    counts = reduce(DataFrame.unionByName, [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
-                                            for n, t in tables.items()]).collect()
-    new = [(version, year, month, r.table, folders[r.table], r.rows) for r in counts]
+    written = {name: (folders[name], rows) for name, rows in _row_counts(tables).items()} | lookups
+    new = [(version, year, month, name, folder, rows) for name, (folder, rows) in written.items()]
     append_rows(spark.createDataFrame(new, MANIFEST_SCHEMA).coalesce(1), f"{root}/manifest")
 
 
@@ -105,11 +121,9 @@ def publish_deliveries(spark: SparkSession, raw_folder: str, root: str) -> DataF
     done = {(r.year, r.month) for r in manifest(spark, root)}
     waiting = [m for m in delivery_months(raw.arrivals) if m not in done]
     if waiting:
-        lookups = {"states": build_state_dim(raw.cities), "state_race_counts": build_race_counts(raw.cities),
-                   "airports": shape_airports(raw.airports)}
-        folders = {name: _write(table, root, name) for name, table in lookups.items()}
+        lookups = write_lookups(spark, raw, root)
         for year, month in waiting:
-            publish_delivery(spark, raw, root, year, month, folders)
+            publish_delivery(spark, raw, root, year, month, lookups)
     entries = manifest(spark, root)
     rows = [(r.version, r.year, r.month, r.table, sum(e.rows for e in entries if e.table == FACT and e.version <= r.version)
              if r.table == FACT else r.rows) for r in entries if r.table != IDS]

@@ -311,13 +311,28 @@ class Warehouse:
 
 
 def gate_checks(tables: dict[str, DataFrame], codes: DataFrame | None = None) -> list[DataFrame]:
-    """The ten blocking checks: keys unique and non-null, country codes resolvable.
+    """The ten blocking checks: keys unique and non-null, country codes resolvable."""
+    return arrival_checks(tables, codes) + state_checks(tables)
+
+
+def state_checks(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """The checks on tables that do not depend on arrivals."""
+    states, races = tables["states"], tables["state_race_counts"]
+    return [
+        quality.unique_check("states_unique", states, ["state", "state_code"]),
+        quality.not_null_check("states_not_null", states, ["state", "state_code"]),
+        quality.unique_check("races_unique", races, ["state", "state_code", "race"]),
+        quality.not_null_check("races_not_null", races, ["state", "state_code", "race"]),
+    ]
+
+
+def arrival_checks(tables: dict[str, DataFrame], codes: DataFrame | None = None) -> list[DataFrame]:
+    """The checks on the fact and the tables that follow from it.
 
     `codes` may supply the fact's country codes from the raw records (copies
     included): the foreign-key checks count distinct values, which copies cannot change.
     """
     fact, date, countries = tables["i94data"], tables["date"], tables["countries"]
-    states, races = tables["states"], tables["state_race_counts"]
     code_rows = fact if codes is None else codes
     return [
         quality.unique_check("i94_unique", fact, ["i94_id"]),
@@ -328,10 +343,6 @@ def gate_checks(tables: dict[str, DataFrame], codes: DataFrame | None = None) ->
                                 "id"),
         quality.reference_check("countries_birth", code_rows, "pers_country_birth", countries,
                                 "id"),
-        quality.unique_check("states_unique", states, ["state", "state_code"]),
-        quality.not_null_check("states_not_null", states, ["state", "state_code"]),
-        quality.unique_check("races_unique", races, ["state", "state_code", "race"]),
-        quality.not_null_check("races_not_null", races, ["state", "state_code", "race"]),
     ]
 
 
