@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from samples import SCHEMA, odd_rows, prose
 
 from starforge.llm import class_model, language, repetition
-from starforge.llm.words import text_buffer
+from starforge.llm.words import hash_bytes, text_buffer
+from starforge.session import new_run_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,13 +73,49 @@ def test_exchange_clustering_separates_words_that_never_mix():
     assert classes[0] == 0 and len(set(classes[1:5])) == len(set(classes[5:])) == 1 and classes[1] != classes[5]
 
 
+def test_all_words_get_classes_from_their_neighbours(spark, monkeypatch):
+    """Two kinds of sentences that share no word: words outside the core join the classes of their own kind.
+    Scores equal those of a plain chain over the learned classes."""
+    folder = new_run_folder(spark, "class-model-test")
+    monkeypatch.setattr(class_model, "new_run_folder", lambda *_: folder)
+    texts = [" ".join(f"{'ab'[k % 2]}{(k * 7 + j * j) % (5 if j % 2 else 40)}{'xy'[j % 2]}" for j in range(60)) for k in range(80)]
+    docs = spark.createDataFrame([(k, t + (" new words" if k == 79 else "")) for k, t in enumerate(texts)], "doc_id long, text string")
+    scores = class_model.score_documents(docs, F.col("doc_id") >= 70, block_bytes=2000, core_words=12).collect()
+    found = {r.word: r for r in spark.read.parquet(f"{folder}/lexicon").collect()}
+    of = lambda word: found.get(int(np.uint64(hash_bytes(word.encode())).astype(np.int64)))
+    counts = Counter(w for t in texts[:70] for w in t.split())
+    assert len(found) == len(counts) == 50 and all(of(w).n == n for w, n in counts.items())
+    kinds = {of(w)["class"]: w[0] for w in counts}
+    assert all(kinds[of(w)["class"]] == w[0] for w in counts) and min(kinds) > class_model.OTHER
+    size = class_model.class_count(len(counts))
+    classes = lambda text: [*(of(w)["class"] if of(w) else size for w in text.split()), 0]
+    pairs = np.zeros((size, size))
+    for t in texts[:70]:
+        np.add.at(pairs, ([0, *classes(t)[:-1]], classes(t)), 1)
+    once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+    discount, tokens = (once + 1) / (once + 2 * twice + 2), pairs.sum(axis=0)
+    kinds_in = Counter(of(w)["class"] for w in counts)
+    shares = (tokens + 1) / (tokens.sum() + size)
+
+    def chance(before, now, word):
+        after = shares if before == size else (pairs[before] + size * shares) / (pairs[before].sum() + size)
+        if now == size:
+            return sum(after[c] * (discount * kinds_in[c] / tokens[c] if kinds_in[c] else 1) for c in range(1, size))
+        return after[now] * ((counts[word] - discount) / tokens[now] if now else 1)
+
+    for r in scores:
+        text = texts[r.doc_id] + (" new words" if r.doc_id == 79 else "")
+        chain = classes(text)
+        want = sum(math.log10(chance(*step)) for step in zip([0, *chain], chain, [*text.split(), None]))
+        assert math.isclose(r.score, want, rel_tol=1e-9)
+
+
 def test_class_model_probabilities_sum_to_one():
-    """All words, the text's end and one unknown word per class share one after any class."""
-    shares = np.array([[0.2, 0.5, 0.3], [0.1, 0.1, 0.8], [0.4, 0.4, 0.2]])
-    model = class_model.ClassModel(np.zeros(0, np.int64), np.array([0, 1, 1, 2, 2]), np.log10(shares), np.array([3.0, 6, 6]),
-                                   np.array([1.0, 2, 2]), 0.6, texts=3, tokens=15, distinct=5)
-    outcomes = [(0, 3), (1, 5), (2, 1), (3, 2), (4, 4), (1, 0), (3, 0)]
-    assert math.isclose(sum(10 ** model.score(np.array([u]), np.array([n]))[0] for u, n in outcomes), 1)
+    """All words, the text's end and a word never seen share one after any class."""
+    model = class_model.ClassModel(np.array([3.0, 1, 6, 6]), np.array([0, 0, 2, 2]), 0.6, texts=3, tokens=15, distinct=5)
+    after = 10 ** model.transitions(np.array([[0, 0, 2, 1], [0, 0, 0, 0], [1, 0, 1, 4], [2, 0, 3, 1]]))
+    words = 10 ** model.emissions(np.array([5, 1, 2, 4]), np.array([2, 2, 3, 3]))
+    assert np.allclose(after[:, 0] + after[:, [2, 2, 3, 3]] @ words + after[:, model.unseen], 1)
 
 
 def test_class_model_without_texts_to_learn_from(spark):
