@@ -1,8 +1,12 @@
 """Token counts of whole documents without making their token ids.
 
 A sentencepiece BPE vocabulary never merges across the start of a run of spaces, so the tokens of a
-text are the tokens of its pieces: each run of spaces with the characters behind it. Every distinct
-piece is counted once and the count is joined to the piece frequencies of each document.
+text are the tokens of its pieces: each run of spaces with the characters behind it.
+
+1. Documents become blocks: a list of the block's distinct pieces, and how often each document holds which.
+2. The pieces of all blocks meet by their text. Each distinct piece of the corpus is counted once, and its
+   number of tokens goes back to every block that holds it.
+3. A document's tokens are the sum over its pieces of frequency times tokens.
 """
 
 from __future__ import annotations
@@ -14,84 +18,141 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.llm.class_model import pack_places, unpack_places
 from starforge.llm.subword import read_vocabulary
 from starforge.llm.words import hash_spans, steps, text_buffer
+from starforge.session import new_run_folder
 
 SPACE_MARK = "▁"
-# Distinct pieces that a worker process remembers before it starts anew.
-REMEMBERED = 2_000_000
+BLOCK_BYTES = 12 << 20
 
+BLOCK_SCHEMA = ("block long, doc_ids array<long>, n_bytes array<long>, firsts array<long>, places binary, "
+                "times binary, pieces array<string>")
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long"
 _counters: dict[int, PieceCounter] = {}
 
 
 class PieceCounter:
-    """Counts tokens by one vocabulary and remembers the counts of the pieces it has met."""
+    """Counts the tokens of pieces by one vocabulary."""
 
-    def __init__(self, vocabulary: bytes, remembered: int = REMEMBERED):
+    def __init__(self, vocabulary: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=vocabulary)
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         if any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces):
             raise ValueError("this vocabulary merges across spaces, so pieces cannot be counted alone")
-        self.remembered = remembered
-        self.known: dict[int, int] = {}
 
-    def count(self, buffer: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Number of tokens of each text."""
-        found = [np.zeros(0, np.int64)]
+    def count(self, pieces: list[str]) -> np.ndarray:
+        """Tokens of each piece, given without its first space, which the model adds."""
+        found = self.model.encode(pieces, num_threads=1)
+        return np.array([len(x) if piece else 1 for piece, x in zip(pieces, found)], np.int64)
+
+
+def cut_pieces(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with a space before each, start and end of every piece in them, and the number of pieces before
+    each text (one more entry than texts)."""
+    # The model puts one space before every text that is not empty; so does this.
+    filled = np.flatnonzero(np.diff(offsets))
+    if not len(filled):
+        return buffer, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    padded = np.insert(buffer, offsets[:-1][filled], 32)
+    at = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
+    begins = padded == 32
+    begins[1:] &= padded[:-1] != 32
+    # A literal space mark counts as a space, so a space behind one does not begin a piece.
+    begins[3:] &= ~((padded[2:-1] == 0x81) & (padded[1:-2] == 0x96) & (padded[:-3] == 0xE2))
+    begins[at[:-1][filled]] = True
+    starts = np.flatnonzero(begins)
+    return padded, starts, np.append(starts[1:], len(padded)), np.searchsorted(starts, at)
+
+
+def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Blocks (BLOCK_SCHEMA) of at least `block_bytes` of text from rows (doc_id, text)."""
+    from pyspark import TaskContext
+
+    task, serial, size = TaskContext.get().partitionId(), 0, 0
+    parts: list[tuple] = []
+
+    def block() -> pa.RecordBatch:
+        doc_ids, n_bytes, hashes, pieces, entries, places, times = zip(*parts)
+        before = np.cumsum([0, *map(len, hashes[:-1])])
+        _, where, merged = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        firsts = np.concatenate([[0], np.cumsum(np.concatenate(entries))])
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([(task << 32) + serial]), one(pa.concat_arrays(doc_ids)), one(pa.array(np.concatenate(n_bytes))),
+             one(pa.array(firsts)), pa.array([pack_places(merged[np.concatenate([p + b for p, b in zip(places, before)])])]),
+             pa.array([pack_places(np.concatenate(times))]), one(pa.concat_arrays(pieces).take(pa.array(where)))],
+            ["block", "doc_ids", "n_bytes", "firsts", "places", "times", "pieces"])
+
+    for batch in batches:
+        buffer, offsets = text_buffer(batch.column("text"))
         for first, last in steps(offsets):
-            part, at = buffer[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-            # The model puts one space before every text that is not empty; so does this.
-            filled = np.flatnonzero(np.diff(at))
-            part = np.insert(part, at[:-1][filled], 32)
-            at = at + np.concatenate([[0], np.cumsum(np.diff(at) > 0)])
-            if not len(part):
-                found.append(np.zeros(last - first, np.int64))
-                continue
-            begins = part == 32
-            begins[1:] &= part[:-1] != 32
-            # A literal space mark counts as a space, so a space behind one does not begin a piece.
-            begins[3:] &= ~((part[2:-1] == 0x81) & (part[1:-2] == 0x96) & (part[:-3] == 0xE2))
-            begins[at[:-1][filled]] = True
-            starts = np.flatnonzero(begins)
-            ends = np.append(starts[1:], len(part))
-            distinct, where, place = np.unique(hash_spans(part, starts, ends), return_index=True,
-                                               return_inverse=True)
-            found.append(np.diff(np.concatenate([[0], np.cumsum(self._counts(part, starts[where], ends[where],
-                                                                             distinct)[place])])
-                                 [np.searchsorted(starts, at)]))
-        return np.concatenate(found)
-
-    def _counts(self, part: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Token counts of distinct pieces, each without its first space, which the model adds."""
-        if len(self.known) + len(keys) > self.remembered:
-            self.known = {}
-        raw, names = part.tobytes(), keys.tolist()
-        missing = [i for i, key in enumerate(names) if key not in self.known]
-        if missing:
-            texts = [raw[a + 1:b].decode("utf-8") for a, b in zip(starts[missing].tolist(), ends[missing].tolist())]
-            sizes = [len(x) if t else 1 for t, x in zip(texts, self.model.encode(texts, num_threads=1))]
-            self.known.update(zip([names[i] for i in missing], sizes))
-        return np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))
-
-
-def count_tokens(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """UTF-8 bytes and tokens of each row of `docs` (doc_id, text); a null text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+            part, starts, ends, firsts = cut_pieces(buffer[offsets[first]:offsets[last]],
+                                                    offsets[first:last + 1] - offsets[first])
+            distinct, where, place = np.unique(hash_spans(part, starts, ends), return_index=True, return_inverse=True)
+            raw, width = part.tobytes(), max(len(distinct), 1)
+            doc = np.repeat(np.arange(last - first), np.diff(firsts))
+            held, times = np.unique(doc * width + place, return_counts=True)
+            parts.append((batch.column("doc_id").slice(first, last - first), np.diff(offsets[first:last + 1]), distinct,
+                          pa.array([raw[a + 1:b].decode("utf-8") for a, b in zip(starts[where].tolist(), ends[where].tolist())],
+                                   pa.string()),
+                          np.bincount(held // width, minlength=last - first), held % width, times))
+            size += len(part)
+            if size >= block_bytes:
+                yield block()
+                parts, size, serial = [], 0, serial + 1
+    if parts:
+        yield block()
+
+
+def count_pieces(blocks: DataFrame, vocabulary: bytes) -> DataFrame:
+    """Tokens of every block's pieces: rows (of_block, place, n). Equal pieces stand together and are counted once."""
+    shared = blocks.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shared.value)
         if key not in _counters:
             _counters[key] = PieceCounter(shared.value)
+        last, last_size = None, np.zeros(0, np.int64)
         for batch in batches:
-            buffer, offsets = text_buffer(batch.column(1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(offsets)), pa.array(_counters[key].count(buffer, offsets))],
-                ["doc_id", "n_bytes", "n_tokens"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(count, COUNT_SCHEMA)
+            if not batch.num_rows:
+                continue
+            coded = batch.column("piece").dictionary_encode()
+            pieces, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            known = int(pieces[0] == last)  # a piece may go on from the batch before
+            sizes = np.concatenate([last_size[:known], _counters[key].count(pieces[known:])])
+            last, last_size = pieces[index[-1]], sizes[index[-1:]]
+            yield pa.RecordBatch.from_arrays([batch.column("of_block"), batch.column("place"), pa.array(sizes[index])],
+                                             ["of_block", "place", "n"])
+
+    return (blocks.select(F.col("block").alias("of_block"), F.posexplode("pieces").alias("place", "piece"))
+            .repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "of_block long, place int, n long"))
+
+
+def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Token counts (COUNT_SCHEMA) of a block's documents from the tokens of its pieces."""
+    row = {n: left.column(n)[0] for n in left.column_names}
+    sizes = np.zeros(right.num_rows, np.int64)
+    sizes[right.column("place").to_numpy()] = right.column("n").to_numpy()
+    places, times = (unpack_places(row[c].as_py()) for c in ("places", "times"))
+    sums = np.concatenate([[0], np.cumsum(sizes[places] * times)])
+    return pa.table({"doc_id": row["doc_ids"].values, "n_bytes": row["n_bytes"].values,
+                     "n_tokens": np.diff(sums[row["firsts"].values.to_numpy()])})
+
+
+def count_tokens(docs: DataFrame, vocabulary: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """UTF-8 bytes and tokens of each row of `docs` (doc_id, text); a null text has none. Repeated rows each
+    give their own counts."""
+    spark = docs.sparkSession
+    folder = new_run_folder(spark, "token-counts")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .mapInArrow(lambda batches: encode_blocks(batches, block_bytes), BLOCK_SCHEMA)
+     .write.option("compression", "zstd").parquet(folder))
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
+    return (blocks.drop("pieces").groupBy("block").cogroup(count_pieces(blocks, vocabulary).groupBy("of_block"))
+            .applyInArrow(add_up, COUNT_SCHEMA))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str, limit: int = 4096) -> DataFrame:

@@ -29,7 +29,9 @@ def direct_ids(text: str | None) -> list[int]:
 def test_pieces_encode_and_count_like_whole_texts(texts):
     ids, at = encoder.encode(*text_buffer(pa.array(texts)))
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [direct_ids(t) for t in texts]
-    assert counter.count(*text_buffer(pa.array(texts))).tolist() == [len(counter.model.encode(t)) for t in texts]
+    padded, starts, ends, firsts = token_counts.cut_pieces(*text_buffer(pa.array(texts)))
+    sizes = counter.count([padded[a + 1:b].tobytes().decode() for a, b in zip(starts, ends)])
+    assert [sizes[a:b].sum() for a, b in zip(firsts[:-1], firsts[1:])] == [len(counter.model.encode(t)) for t in texts]
 
 
 def test_forgetting_pieces_changes_nothing():
@@ -115,8 +117,9 @@ def test_packed_pieces_hold_every_token_once(spark, group_pieces):
         assert all(zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32 for r in own)
 
 
-def test_token_counts_of_odd_rows(spark):
-    rows = token_counts.count_tokens(spark.createDataFrame(odd_rows(), SCHEMA), PIECE_BPE).collect()
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_token_counts_of_odd_rows(spark, block_bytes):
+    rows = token_counts.count_tokens(spark.createDataFrame(odd_rows(), SCHEMA), PIECE_BPE, block_bytes).collect()
     key = lambda r: (r[0] or 0, r[1], r[2])
     want = [(r[0], len((r[1] or "").encode()), len(counter.model.encode(r[1] or ""))) for r in odd_rows()]
     assert sorted(map(tuple, rows), key=key) == sorted(want, key=key)
