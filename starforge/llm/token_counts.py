@@ -25,6 +25,8 @@ from starforge.session import new_run_folder
 
 SPACE_MARK = "▁"
 BLOCK_BYTES = 12 << 20
+# Counted pieces that a task gathers before it sends them back to their blocks.
+GATHERED = 1 << 21
 
 BLOCK_SCHEMA = ("block long, doc_ids array<long>, n_bytes array<long>, firsts array<long>, places binary, "
                 "times binary, pieces array<string>")
@@ -107,15 +109,27 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         yield block()
 
 
+def by_block(counted: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Counted pieces (block, place, tokens) as one row per block, with the steps from place to place and the tokens."""
+    block, place, n = map(np.concatenate, zip(*counted))
+    order = np.lexsort((place, block))
+    block, place, n = block[order], place[order], n[order]
+    firsts = np.append(np.flatnonzero(np.diff(block, prepend=block[0] - 1)), len(block))
+    spans = list(zip(firsts[:-1].tolist(), firsts[1:].tolist()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block[firsts[:-1]]), pa.array([pack_places(np.diff(place[a:b], prepend=0)) for a, b in spans], pa.binary()),
+         pa.array([pack_places(n[a:b]) for a, b in spans], pa.binary())], ["of_block", "steps", "n"])
+
+
 def count_pieces(blocks: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Tokens of every block's pieces: rows (of_block, place, n). Equal pieces stand together and are counted once."""
+    """Tokens of every block's pieces, as `by_block` packs them. Equal pieces stand together and are counted once."""
     shared = blocks.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = hash(shared.value)
         if key not in _counters:
             _counters[key] = PieceCounter(shared.value)
-        last, last_size = None, np.zeros(0, np.int64)
+        last, last_size, counted, rows = None, np.zeros(0, np.int64), [], 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -124,18 +138,26 @@ def count_pieces(blocks: DataFrame, vocabulary: bytes) -> DataFrame:
             known = int(pieces[0] == last)  # a piece may go on from the batch before
             sizes = np.concatenate([last_size[:known], _counters[key].count(pieces[known:])])
             last, last_size = pieces[index[-1]], sizes[index[-1:]]
-            yield pa.RecordBatch.from_arrays([batch.column("of_block"), batch.column("place"), pa.array(sizes[index])],
-                                             ["of_block", "place", "n"])
+            counted.append((batch.column("of_block").to_numpy(), batch.column("place").to_numpy(), sizes[index]))
+            rows += batch.num_rows
+            if rows >= GATHERED:
+                yield by_block(counted)
+                counted, rows = [], 0
+        if counted:
+            yield by_block(counted)
 
     return (blocks.select(F.col("block").alias("of_block"), F.posexplode("pieces").alias("place", "piece"))
-            .repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "of_block long, place int, n long"))
+            .repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "of_block long, steps binary, n binary"))
 
 
 def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
     """Token counts (COUNT_SCHEMA) of a block's documents from the tokens of its pieces."""
     row = {n: left.column(n)[0] for n in left.column_names}
-    sizes = np.zeros(right.num_rows, np.int64)
-    sizes[right.column("place").to_numpy()] = right.column("n").to_numpy()
+    found = [(np.cumsum(unpack_places(a)), unpack_places(b))
+             for a, b in zip(right.column("steps").to_pylist(), right.column("n").to_pylist())]
+    sizes = np.zeros(sum(len(n) for _, n in found), np.int64)
+    for place, n in found:
+        sizes[place] = n
     places, times = (unpack_places(row[c].as_py()) for c in ("places", "times"))
     sums = np.concatenate([[0], np.cumsum(sizes[places] * times)])
     return pa.table({"doc_id": row["doc_ids"].values, "n_bytes": row["n_bytes"].values,
