@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starforge.llm.words import NOT_WHITE, WORDLIKE, find_words, hash_spans, steps, text_buffer
+from starforge.llm.words import NOT_WHITE, WORDLIKE, find_words, hash_spans, number_values, steps, text_buffer
 
 texts = st.lists(st.one_of(st.none(), st.text(alphabet="ab é\n\t.Z漢", max_size=12)), max_size=8)
 
@@ -31,3 +31,10 @@ def test_slices_of_arrow_arrays_keep_their_own_texts():
 def test_steps_cover_all_texts_and_leave_long_ones_alone():
     offsets = np.array([0, 5, 5, 100, 101, 109])
     assert list(steps(offsets, 10)) == [(0, 2), (2, 3), (3, 5)]
+
+
+def test_numbered_values_spell_out_the_input():
+    values = np.array([7, 2**64 - 1, 7, 0, 2**64 - 1], np.uint64)
+    distinct, numbers = number_values(values)
+    assert distinct.tolist() == [7, 2**64 - 1, 0] and numbers.tolist() == [0, 1, 0, 2, 1]
+    assert [len(x) for x in number_values(values[:0])] == [0, 0]
