@@ -1,15 +1,15 @@
 """Alignment of the tokens that two vocabularies cut the same texts into.
 
-Texts are tokenized whole by both. Where tokens of both end at the same byte and the next ones begin
-with a space, a text is cut into windows of about a word each. A window is aligned once and remembered
-by its token ids. How often two ids overlap in the whole corpus is counted by Spark, and each run of
-texts gets back only the counts of the pairs that it holds.
+Texts are tokenized whole by both, and the ends of all tokens of a run of texts are compared at once.
+How often two ids overlap in the whole corpus is counted by Spark, and each run of texts gets back only
+the counts of the pairs that it holds.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,20 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.class_model import pack_places, unpack_places
 from starforge.llm.subword import PieceEncoder, read_vocabulary
 from starforge.llm.token_bytes import TokenBytes, byte_level_tokens, sentence_piece_tokens
-from starforge.llm.words import hash_spans, mix, steps, text_buffer
+from starforge.llm.words import gives_back_memory, number_values, steps, text_buffer
 from starforge.session import staged
 
-# Windows that a worker process remembers before it starts anew.
-REMEMBERED = 200_000
+# Distinct pieces whose ids a worker process remembers before it starts anew.
+REMEMBERED = 500_000
+# Bytes of text whose tokens are compared at once.
+RUN_BYTES = 1 << 18
+# Texts of a task are stored in row groups of so many runs: writers and readers hold one in memory.
+ROW_GROUP = 4
 # Bytes of text that are aligned together and share one list of id pairs.
 CHUNK_BYTES = 1 << 21
 
 GROUPS_SCHEMA = "doc_id long, groups string"
 CHUNK_SCHEMA = ("chunk long, docs array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, "
-                "groups_sha256: string, n_windows: long>>, windows binary, window_links binary, links binary, "
-                "pairs array<struct<pair: long, n: long>>")
+                "groups_sha256: string>>, links binary, pairs array<struct<pair: long, n: long>>")
 SCORE_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                 "groups_sha256 string")
 _aligners: dict[int, Aligner] = {}
@@ -39,41 +43,20 @@ _aligners: dict[int, Aligner] = {}
 class PlainEncoder(PieceEncoder):
     """A byte-level encoder that takes special strings inside texts as ordinary text."""
 
-    def __init__(self, vocabulary: bytes):
-        super().__init__(vocabulary)
+    def __init__(self, vocabulary: bytes, remembered: int):
+        super().__init__(vocabulary, remembered)
         self.tokenizer.encode_special_tokens = True
         self.special = []
 
 
 class Aligned(NamedTuple):
-    """Texts cut into windows. `windows` holds each text's windows as numbers into the lists behind it."""
+    """Aligned texts. A window is a whole text that both vocabularies spell out; other texts have none."""
 
     n_windows: np.ndarray
     windows: np.ndarray
     groups: list[str]
-    links: list[bytes]
-    sizes: np.ndarray  # tokens of the first vocabulary, of the second, and groups of each window
-
-
-def align_window(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[str, bytes, int]:
-    """Groups of a window as text, its overlapping id pairs (a << 32 | b), and the number of groups."""
-    i = j = 0
-    a_end, b_end = a_sizes[0], b_sizes[0]
-    groups, links, first = [], [], (0, 0)
-    while True:
-        links.append(a[i] << 32 | b[j])
-        if a_end == b_end:
-            groups.append(f"{','.join(map(str, a[first[0]:i + 1]))}|{','.join(map(str, b[first[1]:j + 1]))}")
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return ";".join(groups), np.array(links, np.int64).tobytes(), len(groups)
-            first, a_end, b_end = (i, j), a_end + a_sizes[i], b_end + b_sizes[j]
-        elif a_end < b_end:
-            i += 1
-            a_end += a_sizes[i]
-        else:
-            j += 1
-            b_end += b_sizes[j]
+    links: list[bytes]  # overlapping id pairs (a << 32 | b) in text order
+    sizes: np.ndarray   # tokens of the first vocabulary, of the second, and groups of each window
 
 
 class Aligner:
@@ -82,66 +65,74 @@ class Aligner:
     def __init__(self, a_vocabulary: bytes, b_vocabulary: bytes, remembered: int = REMEMBERED):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = PlainEncoder(a_vocabulary), SentencePieceProcessor(model_proto=b_vocabulary)
+        self.a, self.b = PlainEncoder(a_vocabulary, remembered), SentencePieceProcessor(model_proto=b_vocabulary)
         self.a_tokens = TokenBytes(byte_level_tokens(self.a.tokenizer))
         self.b_tokens = TokenBytes(sentence_piece_tokens(self.b))
-        self.remembered, self.known = remembered, {}
-
-    def _encode(self, buffer: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both vocabularies and each text's number of ids. The buffer's texts begin with the
-        space that the second vocabulary adds by itself."""
-        ids, at = self.a.encode(buffer, offsets)
-        yield ids, np.diff(at)
-        raw = buffer.tobytes()
-        found = self.b.encode([raw[s + 1:e].decode() for s, e in zip(offsets[:-1], offsets[1:])], num_threads=1)
-        counts = np.array([len(x) for x in found], np.int64)
-        yield np.fromiter((i for x in found for i in x), np.int64, int(counts.sum())), counts
+        self.numbers = TokenBytes([b"%d," % i for i in range(max(len(self.a_tokens.sizes), len(self.b_tokens.sizes)))])
 
     def align(self, buffer: np.ndarray, offsets: np.ndarray) -> Aligned:
         """Align texts; those that are empty or that a vocabulary does not spell out have no windows."""
         filled = np.flatnonzero(np.diff(offsets))
+        # The second vocabulary adds a space before a text by itself, the first needs it written.
         buffer = np.insert(buffer, offsets[filled], 32)
-        lengths = np.diff(offsets)[filled] + 1
-        (a, a_counts), (b, b_counts) = self._encode(buffer, np.concatenate([[0], np.cumsum(lengths)]))
-        sound = np.ones(len(filled), bool)
+        at = np.concatenate([[0], np.cumsum(np.diff(offsets)[filled] + 1)])
+        a, a_at = self.a.encode(buffer, at)
+        n_windows, groups, links, sizes = np.zeros(len(offsets) - 1, np.int64), [], [], [np.zeros((3, 0), np.int64)]
+        for first, last in steps(at, RUN_BYTES):
+            sound, own_groups, own_links, own_sizes = self._align_run(
+                buffer[at[first]:at[last]], at[first:last + 1] - at[first], a[a_at[first]:a_at[last]],
+                np.diff(a_at[first:last + 1]))
+            n_windows[filled[first:last][sound]] = 1
+            groups += own_groups
+            links += own_links
+            sizes.append(own_sizes)
+        return Aligned(n_windows, np.arange(len(groups)), groups, links, np.hstack(sizes))
+
+    def _align_run(self, buffer: np.ndarray, at: np.ndarray, a: np.ndarray, a_counts: np.ndarray
+                   ) -> tuple[np.ndarray, list[str], list[bytes], np.ndarray]:
+        """Which texts both vocabularies spell out, and the groups, links and sizes of these."""
+        raw, lengths = buffer.tobytes(), np.diff(at)
+        found = self.b.encode([raw[s + 1:e].decode() for s, e in zip(at[:-1].tolist(), at[1:].tolist())], num_threads=1)
+        b_counts = np.array([len(x) for x in found], np.int64)
+        b = np.fromiter(chain.from_iterable(found), np.int64, int(b_counts.sum()))
+        sound = np.ones(len(lengths), bool)
         for ids, counts, tokens in ((a, a_counts, self.a_tokens), (b, b_counts, self.b_tokens)):
-            ends = np.concatenate([[0], np.cumsum(tokens.sizes[ids])])
-            same = np.diff(ends[np.concatenate([[0], np.cumsum(counts)])]) == lengths
+            same = _sum_runs(tokens.sizes[ids], counts) == lengths
             spelled = tokens.spell(ids[np.repeat(same, counts)])
             differs = np.flatnonzero(spelled != buffer[np.repeat(same, lengths)])
             same[np.flatnonzero(same)[np.searchsorted(np.cumsum(lengths[same]), differs, side="right")]] = False
             sound &= same
-        a, b = a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)]
-        buffer, borders = buffer[np.repeat(sound, lengths)], np.cumsum(lengths[sound])
-        a_ends, b_ends = np.cumsum(self.a_tokens.sizes[a]), np.cumsum(self.b_tokens.sizes[b])
-        # Both vocabularies' next tokens begin at a shared end, so the byte there is their first.
-        cut = np.zeros(len(buffer) + 1, bool)
-        cut[:-1] = buffer == 32
-        cut[borders] = True
-        shared = np.intersect1d(a_ends, b_ends, assume_unique=True) if len(a) else np.zeros(0, np.int64)
-        window_ends = shared[cut[shared]]
-        n_windows = np.zeros(len(offsets) - 1, np.int64)
-        n_windows[filled[sound]] = np.diff(np.searchsorted(window_ends, borders, side="right"), prepend=0)
-        a_stops, b_stops = (np.searchsorted(e, window_ends, side="right") for e in (a_ends, b_ends))
-        return self._distinct(n_windows, a, b, np.concatenate([[0], a_stops]), np.concatenate([[0], b_stops]))
-
-    def _distinct(self, n_windows: np.ndarray, a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray) -> Aligned:
-        a, b = a.astype("<u4"), b.astype("<u4")
-        keys = (hash_spans(a.view(np.uint8), a_at[:-1] * 4, a_at[1:] * 4)
-                + mix(hash_spans(b.view(np.uint8), b_at[:-1] * 4, b_at[1:] * 4)))
-        _, where, windows = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self.known) + len(where) > self.remembered:
-            self.known = {}
-        found = []
-        for a_from, a_to, b_from, b_to in zip(*[x.tolist() for x in (a_at[where], a_at[where + 1], b_at[where], b_at[where + 1])]):
-            own_a, own_b = a[a_from:a_to], b[b_from:b_to]
-            ids = own_a.tobytes(), own_b.tobytes()
-            if ids not in self.known:
-                self.known[ids] = align_window(own_a.tolist(), own_b.tolist(), self.a_tokens.sizes[own_a].tolist(),
-                                               self.b_tokens.sizes[own_b].tolist())
-            found.append(self.known[ids])
-        sizes = np.stack([np.diff(a_at)[where], np.diff(b_at)[where], np.array([f[2] for f in found], np.int64)])
-        return Aligned(n_windows, windows, [f[0] for f in found], [f[1] for f in found], sizes)
+        if not sound.any():
+            return sound, [], [], np.zeros((3, 0), np.int64)
+        a, b = a[np.repeat(sound, a_counts)].astype(np.int64), b[np.repeat(sound, b_counts)]
+        borders = np.cumsum(lengths[sound])
+        a_ends, b_ends = (np.zeros(borders[-1] + 1, bool) for _ in range(2))
+        a_ends[np.cumsum(self.a_tokens.sizes[a])] = b_ends[np.cumsum(self.b_tokens.sizes[b])] = True
+        # Two tokens overlap in exactly one of the stretches between neighbouring ends.
+        ends = np.flatnonzero(a_ends | b_ends)
+        a_ends, b_ends = a_ends[ends], b_ends[ends]
+        a_stops, b_stops, shared = np.cumsum(a_ends), np.cumsum(b_ends), a_ends & b_ends
+        links = (a[a_stops - a_ends] << 32 | b[b_stops - b_ends]).tobytes()
+        n_links = np.searchsorted(ends, borders, side="right")
+        n_groups = np.searchsorted(ends[shared], borders, side="right")
+        sizes = np.stack([a_counts[sound], b_counts[sound], np.diff(n_groups, prepend=0)])
+        return (sound, self._spell_groups(a, b, a_stops[shared], b_stops[shared], n_groups),
+                [links[8 * s:8 * e] for s, e in zip([0, *n_links.tolist()], n_links.tolist())], sizes)
+
+    def _spell_groups(self, a: np.ndarray, b: np.ndarray, a_stops: np.ndarray, b_stops: np.ndarray,
+                      n_groups: np.ndarray) -> list[str]:
+        """Each text's groups in writing. Group k ends before tokens `a_stops[k]` and `b_stops[k]`; a text's last
+        group is the one before `n_groups`."""
+        ids = np.empty(len(a) + len(b), np.int64)
+        a_sizes, b_sizes = np.diff(a_stops, prepend=0), np.diff(b_stops, prepend=0)
+        ids[np.arange(len(a)) + np.repeat(b_stops - b_sizes, a_sizes)] = a
+        ids[np.arange(len(b)) + np.repeat(a_stops, b_sizes)] = b
+        text, ends = self.numbers.spell(ids), np.cumsum(self.numbers.sizes[ids])
+        text[ends[a_stops + b_stops - b_sizes - 1] - 1] = ord("|")
+        group_ends = ends[a_stops + b_stops - 1]
+        text[group_ends - 1] = ord(";")
+        raw, stops = text.tobytes().decode("ascii"), group_ends[n_groups - 1].tolist()
+        return [raw[s:e - 1] for s, e in zip([0, *stops], stops)]
 
 
 def aligner_for(a_vocabulary: bytes, b_vocabulary: bytes) -> Aligner:
@@ -158,10 +149,9 @@ def _aligned(batches: Iterator[pa.RecordBatch], aligner: Aligner) -> Iterator[tu
         buffer, offsets = text_buffer(batch.column(1))
         for first, last in steps(offsets, CHUNK_BYTES):
             found = aligner.align(buffer[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
-            ends = np.cumsum(found.n_windows)
-            texts = (";".join(map(found.groups.__getitem__, found.windows[e - n:e].tolist()))
-                     for n, e in zip(found.n_windows.tolist(), ends.tolist()))
-            yield batch.column(0).slice(first, last - first), found, texts
+            groups = iter(found.groups)
+            yield (batch.column(0).slice(first, last - first), found,
+                   [next(groups) if n else "" for n in found.n_windows.tolist()])
 
 
 def _sum_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -182,7 +172,7 @@ def aligned_groups(docs: DataFrame, a_vocabulary: bytes, b_vocabulary: bytes) ->
         for ids, _, texts in _aligned(batches, aligner_for(*shared.value)):
             yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string())], ["doc_id", "groups"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, GROUPS_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(gives_back_memory(align), GROUPS_SCHEMA)
 
 
 def align_chunks(docs: DataFrame, a_vocabulary: bytes, b_vocabulary: bytes) -> DataFrame:
@@ -195,25 +185,27 @@ def align_chunks(docs: DataFrame, a_vocabulary: bytes, b_vocabulary: bytes) -> D
 
         chunk = TaskContext.get().partitionId() << 33
         for ids, found, texts in _aligned(batches, aligner_for(*shared.value)):
-            window_links = np.array([len(x) // 8 for x in found.links], np.int64)
-            pairs, links = np.unique(np.frombuffer(b"".join(found.links), np.int64), return_inverse=True)
-            times = np.bincount(found.windows, minlength=len(window_links))
-            n = np.bincount(links, np.repeat(times, window_links), len(pairs)).astype(np.int64)
-            sums = [_sum_runs(x[found.windows], found.n_windows) for x in (*found.sizes, window_links)]
+            pairs, links = number_values(np.frombuffer(b"".join(found.links), np.int64))
+            n = np.bincount(links, minlength=len(pairs))
+            # Small numbers for frequent pairs compress well.
+            order = np.argsort(-n, kind="stable")
+            place = np.empty_like(order)
+            place[order] = np.arange(len(order))
+            sums = np.zeros((4, len(ids)), np.int64)
+            sums[:, found.n_windows > 0] = *found.sizes, [len(x) // 8 for x in found.links]
             digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
-            names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_windows"]
-            docs = pa.StructArray.from_arrays([ids, *map(pa.array, sums), pa.array(digests, pa.string()),
-                                               pa.array(found.n_windows)], names)
-            counted = pa.StructArray.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+            docs = pa.StructArray.from_arrays([ids, *map(pa.array, sums), pa.array(digests, pa.string())],
+                                              ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+            counted = pa.StructArray.from_arrays([pa.array(pairs[order]), pa.array(n[order])], ["pair", "n"])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([chunk]), pa.ListArray.from_arrays([0, len(docs)], docs),
-                 *[pa.array([x.astype("<i4").tobytes()]) for x in (found.windows, window_links, links)],
+                 pa.array([pack_places(place[links])], pa.binary()),
                  pa.ListArray.from_arrays([0, len(counted)], counted).cast(pair_type)],
-                ["chunk", "docs", "windows", "window_links", "links", "pairs"])
+                ["chunk", "docs", "links", "pairs"])
             chunk += 1
 
-    return staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, CHUNK_SCHEMA),
-                  "aligned")
+    return staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(gives_back_memory(align), CHUNK_SCHEMA),
+                  "aligned", **{"parquet.block.row.count.limit": ROW_GROUP})
 
 
 def pair_counts(chunks: DataFrame) -> DataFrame:
@@ -242,10 +234,8 @@ def score_alignment(docs: DataFrame, a_vocabulary: bytes, b_vocabulary: bytes) -
         n, best = np.zeros(len(found), np.int64), np.zeros(len(found), np.int64)
         place = found.column("place").to_numpy()
         n[place], best[place] = found.column("n").to_numpy(), found.column("best").to_numpy()
-        windows, window_links, links = (np.frombuffer(chunk.column(c)[0].as_py(), "<i4")
-                                        for c in ("windows", "window_links", "links"))
-        docs = chunk.column("docs").combine_chunks().flatten()
-        sums = {name: pa.array(_sum_runs(_sum_runs(x[links], window_links)[windows], docs.field("n_windows").to_numpy()))
+        links, docs = unpack_places(chunk.column("links")[0].as_py()), chunk.column("docs").combine_chunks().flatten()
+        sums = {name: pa.array(_sum_runs(x[links], docs.field("n_links").to_numpy()))
                 for name, x in (("n_best", best), ("count_sum", n))}
         names = [f.split()[0] for f in SCORE_SCHEMA.split(", ")]
         return pa.table({name: sums[name] if name in sums else docs.field(name) for name in names})

@@ -55,14 +55,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def staged(df: DataFrame, purpose: str = "staged") -> DataFrame:
-    """Write `df` once under the shared folder and read it back.
+def staged(df: DataFrame, purpose: str = "staged", **options: str | int) -> DataFrame:
+    """Write `df` once under the shared folder, with the writer's `options`, and read it back.
 
     Unlike a checkpoint, the written files tell the planner their size, so a small table is
     broadcast in later joins without a size limit in this library.
     """
     folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.options(**options).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

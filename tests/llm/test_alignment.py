@@ -4,6 +4,7 @@ import hashlib
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from samples import SCHEMA, odd_rows, prose
@@ -89,3 +90,15 @@ def test_very_long_texts(spark):
 
 def test_no_texts(spark):
     assert alignment.score_alignment(spark.createDataFrame([], SCHEMA), A, B).count() == 0
+
+
+def test_stored_texts_are_read_a_few_at_a_time(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        docs = spark.createDataFrame([(k, prose(20, k), "en", 1, "x") for k in range(12)], SCHEMA).coalesce(1)
+        (path,) = alignment.align_chunks(docs, A, B).inputFiles()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stored = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert stored.num_rows == 12
+    assert max(stored.row_group(k).num_rows for k in range(stored.num_row_groups)) <= alignment.ROW_GROUP
