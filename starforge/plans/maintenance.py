@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.operators import quality
 from starforge.functions import placeholder_label
@@ -36,6 +37,8 @@ from starforge.session import new_run_folder, shared_root
 from starforge.sources import append_rows, read_if_exists, read_parquet, replace_partitions, write_table
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
+# In a copy of partitions, the number of the new file that a row goes to.
+NEW_FILE = "_new_file"
 
 
 class RefreshError(RuntimeError):
@@ -162,7 +165,8 @@ def _finish_swaps(spark: SparkSession, table_path: str, journal: str, cols: Sequ
         table = read_if_exists(spark, table_path)
         # Spark removes a partition before it moves the new one in, so it is whole or missing.
         if table is None or table.where(_same_partition(cols, key)).isEmpty():
-            replace_partitions(read_parquet(spark, row.staging).repartition(row.files), table_path, cols)
+            copy = read_parquet(spark, row.staging).where(_same_partition(cols, key)).drop(NEW_FILE)
+            replace_partitions(copy.repartition(row.files), table_path, cols)
         _note_swap(spark, journal, row.staging, row.files, dict(zip(cols, key)), done=True)
 
 
@@ -172,14 +176,41 @@ def _note_swap(spark: SparkSession, journal: str, staging: str, files: int, key:
         F.lit(v).cast(kinds[c].dataType).alias(c) for c, v in key.items()], F.lit(done).alias("done")), journal)
 
 
+def _rewrite(spark: SparkSession, table: DataFrame, table_path: str, journal: str, cols: Sequence[str],
+             wanted: Sequence[tuple], total: int) -> None:
+    """Rewrite the partitions `wanted` (key..., number of the first new file, files, rows) into `total` files."""
+    plan = spark.createDataFrame(wanted, StructType([
+        *[StructField(f"_{c}", table.schema[c].dataType) for c in cols],
+        *[StructField(c, LongType()) for c in ("_first", "_files", "_rows")]]))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
+    # Each old file's rows are dealt in turn, beginning anywhere, so the new files get equal shares.
+    turn = F.col("_metadata.row_index") + F.crc32(F.col("_metadata.file_path").cast("binary"))
+    placed = (table.select("*", turn.alias("_turn")).join(F.broadcast(plan), same)
+              .select(*table.columns, (F.col("_first") + F.col("_turn") % F.col("_files")).cast("int").alias(NEW_FILE)))
+    staging = new_run_folder(spark, "compact")
+    placed.repartitionById(total, F.col(NEW_FILE)).write.parquet(staging)
+    staged = spark.read.schema(placed.schema).parquet(staging)
+    copied = {tuple(r[c] for c in cols): r["rows"] for r in
+              staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()}
+    for *key, _, _, rows in wanted:
+        if copied.get(tuple(key)) != rows:
+            raise RuntimeError(f"the copy of partition {key} differs from the table; the table is unchanged")
+    for *key, _, files, _ in wanted:
+        _note_swap(spark, journal, staging, files, dict(zip(cols, key)), done=False)
+    replace_partitions(staged.repartitionById(total, F.col(NEW_FILE)).drop(NEW_FILE), table_path, cols)
+    for *key, _, files, _ in wanted:
+        _note_swap(spark, journal, staging, files, dict(zip(cols, key)), done=True)
+
+
 def compact_partitions(spark: SparkSession, table_path: str,
                        partition_cols: list[str] | None = None,
                        target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition of a Parquet table into files near `target_bytes`.
 
-    One partition at a time is copied to the shared folder, checked and noted in
-    a journal; then the copy replaces the partition. A rerun after a stop first
-    puts back, from its copy, a partition that is missing. The journal belongs
+    All partitions that need it are copied to the shared folder at once, a task
+    for each new file, checked and noted in a journal; then the copies replace
+    them. A rerun after a stop first puts back, from its copy, a partition that
+    is missing. The journal belongs
     to the table's path, so the rerun needs the same shared folder.
     Returns (partition..., rows).
     """
@@ -188,19 +219,14 @@ def compact_partitions(spark: SparkSession, table_path: str,
     journal = f"{shared_root(spark)}/compaction-journal-{name}"
     _finish_swaps(spark, table_path, journal, cols)
     table = read_parquet(spark, table_path)
+    wanted, total = [], 0
     for row in partition_files(table, cols).collect():
-        key, files = [row[c] for c in cols], max(1, math.ceil(row["bytes"] / target_bytes))
-        if row["files"] == files:
-            continue
-        staging = new_run_folder(spark, "compact")
-        part = read_parquet(spark, table_path).where(_same_partition(cols, key))
-        part.repartition(files).write.parquet(staging)
-        staged = spark.read.schema(table.schema).parquet(staging)
-        if staged.count() != row["rows"]:
-            raise RuntimeError(f"the copy of partition {key} differs from the table; the table is unchanged")
-        _note_swap(spark, journal, staging, files, dict(zip(cols, key)), done=False)
-        replace_partitions(staged.repartition(files), table_path, cols)
-        _note_swap(spark, journal, staging, files, dict(zip(cols, key)), done=True)
+        files = max(1, math.ceil(row["bytes"] / target_bytes))
+        if row["files"] != files:
+            wanted.append((*[row[c] for c in cols], total, files, row["rows"]))
+            total += files
+    if wanted:
+        _rewrite(spark, table, table_path, journal, cols, wanted, total)
     return (read_parquet(spark, table_path).groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("rows")))
 

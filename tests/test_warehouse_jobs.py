@@ -139,3 +139,17 @@ def test_latest_month_loaded_into_a_built_warehouse(spark, sf0001):
     counts = {r["table"]: r["rows"] for r in maintenance.monthly_refresh(spark, sf0001).collect()}
     assert counts == {"i94data": wh.fact.count(), "date": wh.date.count(),
                       "countries": wh.countries.count()}
+
+
+def test_compaction_rewrites_all_months_at_once(spark, monkeypatch):
+    path, cols = f"{new_run_folder(spark, 'test-compact')}/table", ["y", "m"]
+    rows_of = spark.range(3000).selectExpr("id v", "2015 y", "if(id % 4 = 3, null, int(id % 4)) m")
+    rows_of.repartition(5).write.partitionBy(*cols).parquet(path)
+    replaced, swap = [], maintenance.replace_partitions
+    monkeypatch.setattr(maintenance, "replace_partitions", lambda *args: (replaced.append(args), swap(*args)))
+    month = maintenance.partition_files(spark.read.parquet(path), cols).first()
+    maintenance.compact_partitions(spark, path, cols, target_bytes=month["bytes"] // 2 + 200)
+    after = spark.read.parquet(path)
+    assert len(replaced) == 1 and rows(after.select("v", *cols)) == rows(rows_of)
+    sizes = [r.rows for r in after.groupBy("_metadata.file_path").agg(F.count("*").alias("rows")).collect()]
+    assert len(sizes) == 8 and min(sizes) > 300
