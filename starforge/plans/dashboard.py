@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.plans.warehouse import FACT_ARRIVALS_SQL, FACT_COLUMNS, distinct_raw
+from starforge.plans.warehouse import FACT_ARRIVALS_SQL, FACT_COLUMNS, distinct_raw, record_tasks
 from starforge.session import new_run_folder
 from starforge.sources import RawInputs, append_rows, read_if_exists, replace_partitions
 
@@ -45,6 +45,10 @@ def partial_counts(raw_arrivals: DataFrame) -> DataFrame:
     spec = [s for s in FACT_COLUMNS if s[0] in (*GROUPS, *MEASURES)]
     records = distinct_raw(raw_arrivals, ["dtadfile", *[src for _, src, _ in spec]]).select(
         added_day().alias("day"), *[fn(src).alias(name) for name, src, fn in spec])
+    tasks = record_tasks(raw_arrivals)
+    if tasks:
+        # Of a large table, no task sees enough of a group's records to make merging its partial sets pay.
+        records = records.repartition(*tasks, "day", *GROUPS)
     return records.groupBy("day", *GROUPS).agg(
         F.count(F.lit(1)).alias("arrivals"), F.sum("pers_age").alias("age_sum"), F.count("pers_age").alias("ages"),
         # At most one entry for each country code.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +44,10 @@ HOME_COUNTRY = "US"
 HOME_COUNTRY_NAME = "United States"
 FACT_PARTITIONS = ("arrive_year", "arrive_month")
 MONTHS_PER_YEAR = 12
-# Raw input that one task of the fact's shuffle should get.
-TASK_BYTES = 256 * 1024 * 1024
+# Raw input that one task of a shuffle of all records should get: about a million records.
+TASK_BYTES = 32 * 1024 * 1024
+# Spark gives inputs of unknown size, such as rows made in a program, a size beyond any table's.
+UNKNOWN_BYTES = 1 << 60
 # Where a warehouse keeps the ids of each month as bitmaps, for later loads.
 ID_SETS = "_ids"
 DATE_PARTITIONS = ("year", "month")
@@ -112,11 +115,23 @@ def _fact_spec(columns):
     return [spec for spec in FACT_COLUMNS if spec[0] in columns]
 
 
+def record_tasks(raw_arrivals: DataFrame) -> list[int]:
+    """The number of partitions to pass to `repartition` for a shuffle of all records, if it needs one.
+
+    Adaptive execution merges partitions whose number is not given until each core has one, so tasks would
+    grow with the table. Only a table that one task can hold is left to it.
+    """
+    size = estimated_bytes(raw_arrivals)
+    if not TASK_BYTES < size < UNKNOWN_BYTES:
+        return []
+    return [max(ceil(size / TASK_BYTES), raw_arrivals.sparkSession.sparkContext.defaultParallelism)]
+
+
 def distinct_raw(raw_arrivals: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One raw row per record with the record id and `columns`: copies removed by one shuffle
     on the id (see shape_fact)."""
     cols = list(dict.fromkeys([RECORD_KEY, *columns]))
-    return raw_arrivals.select(*cols).repartition(F.col(RECORD_KEY)).distinct()
+    return raw_arrivals.select(*cols).repartition(*record_tasks(raw_arrivals), F.col(RECORD_KEY)).distinct()
 
 
 def distinct_row_ids(raw_arrivals: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -168,15 +183,14 @@ def shape_fact(raw_arrivals: DataFrame, columns: Sequence[str] | None = None,
     """
     spec = _fact_spec(columns)
     sources = list(dict.fromkeys([RECORD_KEY, *[src for _, src, _ in spec]]))
-    narrow = raw_arrivals.select(*sources).repartition(F.col(RECORD_KEY))
+    tasks = record_tasks(raw_arrivals)
+    narrow = raw_arrivals.select(*sources).repartition(*tasks, F.col(RECORD_KEY))
     if clustered:
         missing = [c for c in ("i94yr", "i94mon") if c not in sources]
         usual = int(raw_arrivals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = estimated_bytes(raw_arrivals) // TASK_BYTES
-        bucket = F.pmod(F.xxhash64(RECORD_KEY), F.lit(max(1, max(usual, wanted) // MONTHS_PER_YEAR)))
-        # Adaptive execution merges the usual partitions where they are small, but splits none.
+        bucket = F.pmod(F.xxhash64(RECORD_KEY), F.lit(max(1, max(usual, *tasks, 0) // MONTHS_PER_YEAR)))
         narrow = raw_arrivals.select(*sources, *missing, bucket.alias("_bucket")).repartition(
-            *([wanted] if wanted > usual else []), "i94yr", "i94mon", "_bucket")
+            *tasks, "i94yr", "i94mon", "_bucket")
     unique = narrow.distinct()
     return unique.select(*[fn(src).alias(name) for name, src, fn in spec])
 

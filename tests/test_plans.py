@@ -6,7 +6,7 @@ import contextlib
 import io
 import re
 
-from starforge.plans import audits, joins, trends, warehouse
+from starforge.plans import audits, dashboard, joins, trends, warehouse
 from starforge.session import estimated_bytes, new_run_folder
 from starforge.sources import RawInputs
 
@@ -73,3 +73,13 @@ def test_fact_tasks_grow_with_the_input(spark, sf0001, monkeypatch):
     large = warehouse.shape_fact(raw, clustered=True)
     assert "REPARTITION_BY_NUM" not in small._jdf.queryExecution().executedPlan().toString()
     assert large.rdd.getNumPartitions() >= 60 and large.count() == small.count()
+
+
+def test_tasks_of_record_shuffles_do_not_grow_with_the_input(spark, sf0001, monkeypatch):
+    raw = RawInputs(spark, sf0001).arrivals
+    build = {"fact": lambda: warehouse.shape_fact(raw), "dashboard": lambda: dashboard.partial_counts(raw)}
+    small = {name: make().count() for name, make in build.items()}
+    monkeypatch.setattr(warehouse, "TASK_BYTES", estimated_bytes(raw) // 60)
+    for name, make in build.items():
+        large = make()
+        assert large.rdd.getNumPartitions() >= 60 and large.count() == small[name], name
