@@ -142,17 +142,17 @@ def distinct_row_ids(raw_arrivals: DataFrame, columns: Sequence[str] = ()) -> Da
     columns (two independent hashes). The distinct then keeps one entry per
     distinct row, so two different rows that share an id both remain and
     the uniqueness check sees them, while the shuffle carries three numbers
-    per row instead of the whole record.
+    per row instead of the whole record. The rows stay partitioned by i94_id,
+    so counting rows per id needs no second shuffle.
     """
     cols = [F.col(c) for c in raw_arrivals.columns]
     cols += [c.isNull() for c in cols]  # the hashes skip nulls, so values could change columns unseen
     spec = [s for s in _fact_spec(columns) if s[0] != "i94_id"] if columns else []
     sources = [src for _, src, _ in spec if src != RECORD_KEY]
-    prints = raw_arrivals.select(F.col(RECORD_KEY), F.xxhash64(*cols).alias("_h64"),
+    prints = raw_arrivals.select(cast_integer(RECORD_KEY).alias("i94_id"), F.col(RECORD_KEY), F.xxhash64(*cols).alias("_h64"),
                                  F.hash(*cols).alias("_h32"), *sources)
-    unique = prints.repartition(F.col(RECORD_KEY)).distinct()
-    return unique.select(cast_integer(RECORD_KEY).alias("i94_id"),
-                         *[fn(src).alias(name) for name, src, fn in spec])
+    unique = prints.repartition(*record_tasks(raw_arrivals), F.col("i94_id")).distinct()
+    return unique.select("i94_id", *[fn(src).alias(name) for name, src, fn in spec])
 
 
 def decoded_records(raw_arrivals: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -77,7 +77,8 @@ def test_fact_tasks_grow_with_the_input(spark, sf0001, monkeypatch):
 
 def test_tasks_of_record_shuffles_do_not_grow_with_the_input(spark, sf0001, monkeypatch):
     raw = RawInputs(spark, sf0001).arrivals
-    build = {"fact": lambda: warehouse.shape_fact(raw), "dashboard": lambda: dashboard.partial_counts(raw)}
+    build = {"ids": lambda: warehouse.distinct_row_ids(raw, ["arrive_date"]).groupBy("i94_id").count(),
+             "fact": lambda: warehouse.shape_fact(raw), "dashboard": lambda: dashboard.partial_counts(raw)}
     small = {name: make().count() for name, make in build.items()}
     monkeypatch.setattr(warehouse, "TASK_BYTES", estimated_bytes(raw) // 60)
     for name, make in build.items():
