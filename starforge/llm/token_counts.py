@@ -4,8 +4,9 @@ A sentencepiece BPE vocabulary never merges across the start of a run of spaces,
 text are the tokens of its pieces: each run of spaces with the characters behind it.
 
 1. Documents become blocks: a list of the block's distinct pieces, and how often each document holds which.
-2. The pieces of all blocks meet by their text. Each distinct piece of the corpus is counted once, and its
-   number of tokens goes back to every block that holds it.
+2. Each block's pieces are sent out by their hash, packed together for each range of hashes, so equal pieces of
+   all blocks meet. Each distinct piece of the corpus is counted once, and its number of tokens goes back to
+   every block that holds it.
 3. A document's tokens are the sum over its pieces of frequency times tokens.
 """
 
@@ -25,11 +26,15 @@ from starforge.session import new_run_folder
 
 SPACE_MARK = "▁"
 BLOCK_BYTES = 12 << 20
-# Counted pieces that a task gathers before it sends them back to their blocks.
-GATHERED = 1 << 21
+# Pieces meet in this many ranges of hashes at least; more blocks make more ranges, so none outgrows a task.
+LEAST_RANGES = 64
+BLOCKS_PER_RANGE = 4
+# Pieces whose token ids are in memory at once.
+COUNTED_AT_ONCE = 1 << 14
 
 BLOCK_SCHEMA = ("block long, doc_ids array<long>, n_bytes array<long>, firsts array<long>, places binary, "
                 "times binary, pieces array<string>")
+SENT_SCHEMA = "range int, of_block long, first long, sizes binary, texts binary"
 COUNT_SCHEMA = "doc_id long, n_bytes long, n_tokens long"
 _counters: dict[int, PieceCounter] = {}
 
@@ -47,7 +52,8 @@ class PieceCounter:
 
     def count(self, pieces: list[str]) -> np.ndarray:
         """Tokens of each piece, given without its first space, which the model adds."""
-        found = self.model.encode(pieces, num_threads=1)
+        found = (x for k in range(0, len(pieces), COUNTED_AT_ONCE)
+                 for x in self.model.encode(pieces[k:k + COUNTED_AT_ONCE], num_threads=1))
         return np.array([len(x) if piece else 1 for piece, x in zip(pieces, found)], np.int64)
 
 
@@ -70,7 +76,8 @@ def cut_pieces(buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks (BLOCK_SCHEMA) of at least `block_bytes` of text from rows (doc_id, text)."""
+    """Blocks (BLOCK_SCHEMA) of at least `block_bytes` of text from rows (doc_id, text). Pieces stand in the order
+    of their hashes; the places of a document's pieces are kept as steps from one to the next."""
     from pyspark import TaskContext
 
     task, serial, size = TaskContext.get().partitionId(), 0, 0
@@ -81,11 +88,12 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         before = np.cumsum([0, *map(len, hashes[:-1])])
         _, where, merged = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         firsts = np.concatenate([[0], np.cumsum(np.concatenate(entries))])
+        held = merged[np.concatenate([p + b for p, b in zip(places, before)])]
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         return pa.RecordBatch.from_arrays(
             [pa.array([(task << 32) + serial]), one(pa.concat_arrays(doc_ids)), one(pa.array(np.concatenate(n_bytes))),
-             one(pa.array(firsts)), pa.array([pack_places(merged[np.concatenate([p + b for p, b in zip(places, before)])])]),
-             pa.array([pack_places(np.concatenate(times))]), one(pa.concat_arrays(pieces).take(pa.array(where)))],
+             one(pa.array(firsts)), pa.array([pack_places(np.diff(held, prepend=0))], pa.binary()),
+             pa.array([pack_places(np.concatenate(times))], pa.binary()), one(pa.concat_arrays(pieces).take(pa.array(where)))],
             ["block", "doc_ids", "n_bytes", "firsts", "places", "times", "pieces"])
 
     for batch in batches:
@@ -93,7 +101,8 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         for first, last in steps(offsets):
             part, starts, ends, firsts = cut_pieces(buffer[offsets[first]:offsets[last]],
                                                     offsets[first:last + 1] - offsets[first])
-            distinct, where, place = np.unique(hash_spans(part, starts, ends), return_index=True, return_inverse=True)
+            distinct, where, place = np.unique(hash_spans(part, starts + 1, ends), return_index=True,
+                                               return_inverse=True)
             raw, width = part.tobytes(), max(len(distinct), 1)
             doc = np.repeat(np.arange(last - first), np.diff(firsts))
             held, times = np.unique(doc * width + place, return_counts=True)
@@ -109,56 +118,51 @@ def encode_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterat
         yield block()
 
 
-def by_block(counted: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Counted pieces (block, place, tokens) as one row per block, with the steps from place to place and the tokens."""
-    block, place, n = map(np.concatenate, zip(*counted))
-    order = np.lexsort((place, block))
-    block, place, n = block[order], place[order], n[order]
-    firsts = np.append(np.flatnonzero(np.diff(block, prepend=block[0] - 1)), len(block))
-    spans = list(zip(firsts[:-1].tolist(), firsts[1:].tolist()))
-    return pa.RecordBatch.from_arrays(
-        [pa.array(block[firsts[:-1]]), pa.array([pack_places(np.diff(place[a:b], prepend=0)) for a, b in spans], pa.binary()),
-         pa.array([pack_places(n[a:b]) for a, b in spans], pa.binary())], ["of_block", "steps", "n"])
+def send_pieces(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of blocks (block, pieces) as rows (SENT_SCHEMA), one for each range of hashes that a block has."""
+    for batch in batches:
+        for block, pieces in zip(batch.column(0).to_pylist(), batch.column(1)):
+            buffer, offsets = text_buffer(pieces.values)
+            hashes = hash_spans(buffer, offsets[:-1], offsets[1:])
+            part = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+            firsts = np.flatnonzero(np.diff(part, prepend=-1))
+            spans = list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(part)]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[firsts]), pa.array([block] * len(spans), pa.int64()), pa.array(firsts),
+                 pa.array([pack_places(np.diff(offsets[a:b + 1])) for a, b in spans], pa.binary()),
+                 pa.array([pa.compress(buffer[offsets[a]:offsets[b]], "zstd", asbytes=True) for a, b in spans], pa.binary())],
+                ["range", "of_block", "first", "sizes", "texts"])
 
 
 def count_pieces(blocks: DataFrame, vocabulary: bytes) -> DataFrame:
-    """Tokens of every block's pieces, as `by_block` packs them. Equal pieces stand together and are counted once."""
+    """Tokens of every block's pieces, packed as rows (of_block, first, n) for the pieces from place `first` on."""
+    ranges = max(LEAST_RANGES, blocks.count() // BLOCKS_PER_RANGE)
     shared = blocks.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(sent: pa.Table) -> pa.Table:
         key = hash(shared.value)
         if key not in _counters:
             _counters[key] = PieceCounter(shared.value)
-        last, last_size, counted, rows = None, np.zeros(0, np.int64), [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            coded = batch.column("piece").dictionary_encode()
-            pieces, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-            known = int(pieces[0] == last)  # a piece may go on from the batch before
-            sizes = np.concatenate([last_size[:known], _counters[key].count(pieces[known:])])
-            last, last_size = pieces[index[-1]], sizes[index[-1:]]
-            counted.append((batch.column("of_block").to_numpy(), batch.column("place").to_numpy(), sizes[index]))
-            rows += batch.num_rows
-            if rows >= GATHERED:
-                yield by_block(counted)
-                counted, rows = [], 0
-        if counted:
-            yield by_block(counted)
-
-    return (blocks.select(F.col("block").alias("of_block"), F.posexplode("pieces").alias("place", "piece"))
-            .repartition("piece").sortWithinPartitions("piece").mapInArrow(count, "of_block long, steps binary, n binary"))
+        sizes = [unpack_places(x) for x in sent.column("sizes").to_pylist()]
+        texts = [pa.decompress(x, int(n.sum()), "zstd", asbytes=True) for x, n in zip(sent.column("texts").to_pylist(), sizes)]
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+        pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1,
+                                       [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(texts))]).dictionary_encode()
+        n = _counters[key].count(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        parts = np.split(n, np.cumsum([len(x) for x in sizes])[:-1])
+        return pa.table({"of_block": sent.column("of_block"), "first": sent.column("first"),
+                         "n": pa.array([pack_places(x) for x in parts], pa.binary())})
+
+    return (blocks.select("block", "pieces").mapInArrow(lambda batches: send_pieces(batches, ranges), SENT_SCHEMA)
+            .groupBy("range").applyInArrow(count, "of_block long, first long, n binary"))
 
 
 def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
     """Token counts (COUNT_SCHEMA) of a block's documents from the tokens of its pieces."""
     row = {n: left.column(n)[0] for n in left.column_names}
-    found = [(np.cumsum(unpack_places(a)), unpack_places(b))
-             for a, b in zip(right.column("steps").to_pylist(), right.column("n").to_pylist())]
-    sizes = np.zeros(sum(len(n) for _, n in found), np.int64)
-    for place, n in found:
-        sizes[place] = n
-    places, times = (unpack_places(row[c].as_py()) for c in ("places", "times"))
+    found = sorted(zip(right.column("first").to_pylist(), right.column("n").to_pylist()))
+    sizes = np.concatenate([np.zeros(0, np.int64), *(unpack_places(n) for _, n in found)])
+    places, times = np.cumsum(unpack_places(row["places"].as_py())), unpack_places(row["times"].as_py())
     sums = np.concatenate([[0], np.cumsum(sizes[places] * times)])
     return pa.table({"doc_id": row["doc_ids"].values, "n_bytes": row["n_bytes"].values,
                      "n_tokens": np.diff(sums[row["firsts"].values.to_numpy()])})

@@ -125,6 +125,18 @@ def test_token_counts_of_odd_rows(spark, block_bytes):
     assert sorted(map(tuple, rows), key=key) == sorted(want, key=key)
 
 
+def test_pieces_travel_packed(spark):
+    """The pieces of a block reach their counts as few rows that take less room than the pieces' letters. The words
+    are made up for the test."""
+    rng = np.random.default_rng(1)
+    words = ["".join(w) for w in rng.choice(list("aeionrst"), (20_000, 9))]
+    docs = spark.createDataFrame([(0, " ".join(words))], "doc_id long, text string").coalesce(1)
+    blocks = docs.mapInArrow(lambda b: token_counts.encode_blocks(b, 1), token_counts.BLOCK_SCHEMA).select("block", "pieces")
+    sent = blocks.mapInArrow(lambda b: token_counts.send_pieces(b, 8), token_counts.SENT_SCHEMA).collect()
+    assert sorted(r["range"] for r in sent) == list(range(8))
+    assert sum(len(r.texts) for r in sent) < 0.6 * 9 * len(set(words))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     folder = new_run_folder(spark, "records-test")
