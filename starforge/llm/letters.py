@@ -4,9 +4,10 @@ Letters are the letters, marks and digits of any script; case, spaces and punctu
 So texts without spaces between words are searched like all others. A text holds an item if some
 stretch of it turns into the item by changing, adding or dropping at most a fifth of the letters:
 
-1. A text that holds an item shares short runs of letters with it, in the same order and at nearly
-   the same distances. Places with enough shared runs are looked at; how many are enough follows
-   from the runs that edits at random places leave whole.
+1. A text that holds an item shares pairs of short runs with it, at nearly the same distances. An edit may
+   stand between the runs of a pair, so edits at even distances leave pairs as well. Places with enough
+   shared pairs are looked at; how many are enough follows from what edits at random and at even places
+   leave. A pair counts once, however often it stands there. Short items are found by single runs.
 2. The exact edit distance decides.
 """
 
@@ -20,14 +21,19 @@ from functools import cache
 import numpy as np
 
 MAX_EDIT_SHARE = 0.2
-# Chance that edits at random places leave fewer runs of an item than asked for, and how many standard
-# deviations below the mean that is.
+# Chance that edits at random places leave fewer runs of an item than asked for.
 MISSED_SHARE = 0.01
-MISSED_DEVIATIONS = 2.33
-LONGEST_RUN = 7
-MANY_RUNS = 8
-FILTER_BITS = 22
+TRIALS = 1000
+# Letters in each run of a pair, and the fewest shared pairs that tell an item from other texts.
+PAIRED = 4
+LEAST_PAIRS = 3
+PAIRS = 0  # stands for pairs where other numbers are the length of single runs
+# Longer items keep at least the same share of their runs.
+LONGEST_TRIAL = 400
+FILTER_BITS = 20
+NEAR_BITS = 16
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+PAIR_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 # Stretches compared at once.
 BATCH = 1024
 
@@ -76,21 +82,47 @@ def run_hashes(letters: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[in
         yield length, h * FACTOR
 
 
-def needed_runs(size: int, length: int) -> int:
-    """Runs that an item shares with an edited copy, for all but few copies."""
-    whole = 1 - MAX_EDIT_SHARE
-    share, n = whole**length, size - length + 1
-    spread = share * (1 - share) + 2 * sum(whole ** (length + k) - share**2 for k in range(1, length))
-    return max(int(share * n - MISSED_DEVIATIONS * (spread * n) ** 0.5), 1)
+def pair_hashes(letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The width and hashes of pairs of runs from each place on, first without and then with a letter between
+    them. Equal runs have equal hashes either way, so a letter may be changed, added or dropped there."""
+    _, runs = next(run_hashes(letters, [PAIRED]))
+    for width in (2 * PAIRED, 2 * PAIRED + 1):
+        n = max(len(letters) - width + 1, 0)
+        yield width, (runs[:n] * PAIR_FACTOR + runs[width - PAIRED:width - PAIRED + n]) * FACTOR
 
 
-def run_length(size: int) -> int:
-    """Letters of the runs that mark an item: the longest of which many must be shared. Short items have
-    none, so theirs are as long as any edits leave one whole."""
+def marks(letters: np.ndarray, kinds: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Kind, width and hashes of all runs and pairs of the given kinds, which stand in rising order."""
+    kinds = list(kinds)
+    if PAIRS in kinds:
+        yield from ((PAIRS, *x) for x in pair_hashes(letters))
+    yield from ((length, length, h) for length, h in run_hashes(letters, [k for k in kinds if k != PAIRS]))
+
+
+@cache
+def runs_left(size: int, kind: int) -> int:
+    """Runs of a length, or pairs, that an item of `size` letters shares with nearly all of its edited copies."""
+    if size > LONGEST_TRIAL:
+        return runs_left(LONGEST_TRIAL, kind) * size // LONGEST_TRIAL
+    edited = np.random.default_rng(size).random((TRIALS, size)).argsort(axis=1) < allowed_edits(np.array(size))
+    before = np.pad(np.cumsum(edited, axis=1), ((0, 0), (1, 0)))
+    length = kind or PAIRED
+    whole = before[:, length:] == before[:, :-length]
+    if kind == PAIRS:
+        behind = np.pad(whole[:, PAIRED:], ((0, 0), (0, PAIRED)))
+        whole &= behind | np.pad(behind[:, 1:], ((0, 0), (0, 1)))
+    left = int(np.quantile(whole.sum(axis=1), MISSED_SHARE))
+    # Edits at even distances may leave one pair around each of them, or one run between two.
+    even = (size - 2 * PAIRED) // (2 * PAIRED) if kind == PAIRS else max(size // (kind + 1), 1)
+    return min(left if kind == PAIRS else max(left, 1), even)
+
+
+def run_kind(size: int) -> int:
+    """What marks an item: pairs if enough are left, else single runs as long as any edits leave one whole."""
+    if size > 2 * PAIRED and runs_left(size, PAIRS) >= LEAST_PAIRS:
+        return PAIRS
     edits = int(allowed_edits(np.array(size)))
-    whole = -(-(size - edits) // (edits + 1))
-    return next((k for k in range(LONGEST_RUN, whole, -1) if size > k and needed_runs(size, k) >= MANY_RUNS),
-                min(whole, LONGEST_RUN))
+    return -(-(size - edits) // (edits + 1))
 
 
 def close_matches(patterns: np.ndarray, sizes: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -119,57 +151,105 @@ def close_matches(patterns: np.ndarray, sizes: np.ndarray, texts: np.ndarray) ->
     return np.concatenate(found)
 
 
+def distinct_counts(groups: np.ndarray, group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each of the sorted `groups`, the distinct values in it and the group behind it."""
+    codes, width = [], int(value.max(initial=0)) + 1
+    for wanted in (group, group - 1):
+        at = np.minimum(np.searchsorted(groups, wanted), len(groups) - 1)
+        own = groups[at] == wanted
+        codes.append(at[own] * width + value[own])
+    return np.bincount(np.unique(np.concatenate(codes)) // width, minlength=len(groups))
+
+
+@dataclass
+class Runs:
+    """Runs of one kind in all items, by their hashes."""
+
+    present: np.ndarray  # filter by the first bits of a hash
+    hashes: np.ndarray   # sorted and distinct
+    firsts: np.ndarray   # first entry of each hash among items and places
+    items: np.ndarray
+    places: np.ndarray
+
+    @staticmethod
+    def of(hashes: np.ndarray, items: np.ndarray, places: np.ndarray) -> Runs:
+        order = np.argsort(hashes, kind="stable")
+        distinct, firsts = np.unique(hashes[order], return_index=True)
+        present = np.zeros(1 << FILTER_BITS, bool)
+        present[distinct >> np.uint64(64 - FILTER_BITS)] = True
+        return Runs(present, distinct, np.append(firsts, len(order)), items[order], places[order])
+
+    def shared(self, hashes: np.ndarray, width: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where texts share runs: the run's place among all letters, and its entry here. `ends` tells for
+        each letter where its text ends."""
+        at = np.flatnonzero(self.present[hashes >> np.uint64(64 - FILTER_BITS)])
+        at = at[at + width <= ends[at]]
+        slot = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
+        same = self.hashes[slot] == hashes[at]
+        at, slot = at[same], slot[same]
+        n = self.firsts[slot + 1] - self.firsts[slot]
+        return np.repeat(at, n), np.repeat(self.firsts[slot] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
 @dataclass
 class LetterItems:
     """Items as letters, with their runs."""
 
     letters: np.ndarray
     offsets: np.ndarray
-    runs: dict[int, tuple[np.ndarray, ...]]  # length: filter, sorted hashes, their items and places
-    needed: np.ndarray                       # shared runs that make a match possible
+    runs: dict[int, Runs]
+    needed: np.ndarray  # shared runs that make a match possible
 
     @staticmethod
     def of(buffer: np.ndarray, byte_offsets: np.ndarray) -> LetterItems:
         letters, _, offsets = find_letters(buffer, byte_offsets)
-        sizes, runs = np.diff(offsets), {}
+        sizes, parts = np.diff(offsets), {}
         owner = np.repeat(np.arange(len(sizes)), sizes)
         place = np.arange(len(letters)) - offsets[owner]
-        lengths = np.array([run_length(n) for n in sizes.tolist()], np.int64)
-        for length, hashes in run_hashes(letters, np.unique(lengths[sizes > 0]).tolist()):
+        kinds = np.array([run_kind(n) if n else -1 for n in sizes.tolist()], np.int64)
+        needed = np.array([runs_left(n, k) if n else 1 for n, k in zip(sizes.tolist(), kinds.tolist())], np.int64)
+        for kind, width, hashes in marks(letters, np.unique(kinds[kinds >= 0]).tolist()):
             own = owner[:len(hashes)]
-            at = np.flatnonzero((lengths[own] == length) & (place[:len(hashes)] + length <= sizes[own]))
-            at = at[np.argsort(hashes[at], kind="stable")]
-            present = np.zeros(1 << FILTER_BITS, bool)
-            present[hashes[at] >> np.uint64(64 - FILTER_BITS)] = True
-            runs[length] = present, hashes[at], own[at], place[at]
-        needed = [needed_runs(*x) if x[0] else 1 for x in zip(sizes.tolist(), lengths.tolist())]
-        return LetterItems(letters, offsets, runs, np.array(needed, np.int64))
+            at = np.flatnonzero((kinds[own] == kind) & (place[:len(hashes)] + width <= sizes[own]))
+            parts.setdefault(kind, []).append((hashes[at], own[at], place[at]))
+        return LetterItems(letters, offsets, {kind: Runs.of(*map(np.concatenate, zip(*found))) for kind, found in parts.items()},
+                           needed)
 
     def marked(self, letters: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """Distinct rows (item, text, block): where shared runs put an item in a
         text. Blocks of beginnings overlap by half, which is more than
         the edits allowed, so the runs of a match meet in one block."""
-        found, sizes = [np.zeros(0, np.int64)], np.diff(self.offsets)
+        found, sizes, hits = [np.zeros(0, np.int64)], np.diff(self.offsets), {}
         margin = int(sizes.max(initial=0)) + 2
         span = int(np.diff(firsts).max(initial=0)) + 2 * margin
-        for length, hashes in run_hashes(letters, self.runs):
-            present, keys, owners, places = self.runs[length]
-            at = np.flatnonzero(present[hashes >> np.uint64(64 - FILTER_BITS)])
-            text = np.searchsorted(firsts, at, side="right") - 1
-            inside = at + length <= firsts[text + 1]
-            at, text = at[inside], text[inside]
-            low, high = np.searchsorted(keys, hashes[at]), np.searchsorted(keys, hashes[at], side="right")
-            n = high - low
-            row = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            item = owners[row]
-            begin = np.repeat(at - firsts[text], n) - places[row]
-            block = begin // (allowed_edits(sizes[item]) + 1)
+        text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+        ends, blocks = firsts[1:][text], allowed_edits(sizes) + 1
+        for kind, width, hashes in marks(letters, self.runs):
+            hits.setdefault(kind, []).append(self.runs[kind].shared(hashes, width, ends))
+            if kind == PAIRS and len(hits[kind]) == 1:
+                continue
+            runs, (at, row) = self.runs[kind], map(np.concatenate, zip(*hits.pop(kind)))
+            item, place = runs.items[row], runs.places[row]
             # Blocks may begin before the text, by less than an item and one block.
-            key = (item * len(firsts) + np.repeat(text, n)) * span + block + margin
-            key, many = np.unique(key, return_counts=True)
-            many[:-1] += np.where(key[1:] == key[:-1] + 1, many[1:], 0)
-            found.append(key[many >= self.needed[key // (span * len(firsts))]])
-        key, block = np.divmod(np.concatenate(found), span)
+            key = (item * len(firsts) + text[at]) * span + (at - firsts[text[at]] - place) // blocks[item] + margin
+            groups, many = np.unique(key, return_counts=True)
+            many[:-1] += np.where(groups[1:] == groups[:-1] + 1, many[1:], 0)
+            needed = self.needed[groups // (span * len(firsts))]
+            groups, needed = groups[many >= needed], needed[many >= needed]
+            if not len(groups):
+                continue
+            # Common runs stand many times in an item or a text: each place counts once on either side.
+            fold = lambda x: x.astype(np.uint64) * FACTOR >> np.uint64(64 - NEAR_BITS)
+            near = np.zeros(1 << NEAR_BITS, bool)
+            near[fold(groups)] = near[fold(groups + 1)] = True
+            kept = near[fold(key)]
+            for value in (place, at):
+                enough = distinct_counts(groups, key[kept], value[kept]) >= needed
+                groups, needed = groups[enough], needed[enough]
+                if not len(groups):
+                    break
+            found.append(groups)
+        key, block = np.divmod(np.unique(np.concatenate(found)), span)
         return np.column_stack([*np.divmod(key, len(firsts)), block - margin])
 
     def search(self, letters: np.ndarray, firsts: np.ndarray) -> np.ndarray:

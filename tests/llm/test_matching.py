@@ -7,6 +7,7 @@ import xxhash
 from samples import SCHEMA, odd_rows, prose
 
 from starforge.llm import contamination, license_scan, simhash, url_filter
+from starforge.llm.letters import LetterItems, find_letters
 from starforge.llm.words import text_buffer
 
 
@@ -128,6 +129,23 @@ def test_items_are_found_by_their_letters(spark):
     assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [4, 5]
 
 
+def test_evenly_edited_letters_are_found_at_few_places():
+    """Items with every k-th letter changed, dropped or doubled by another, and how few places need a comparison. All
+    texts are made up for the test."""
+    texts = ["".join(prose(n, 300 + n).split()) for n in range(15, 60, 3)]
+    items = LetterItems.of(*text_buffer(pa.array(texts)))
+    for every in range(5, 11):
+        for edit in ("q", "", "{}q"):
+            copies = ["zu" * 50 + "".join(edit.format(c) if k % every == every - 1 else c for k, c in enumerate(t)) + "ky" * 50
+                      for t in texts]
+            letters, _, firsts = find_letters(*text_buffer(pa.array(copies)))
+            found = items.search(letters, firsts)
+            assert {(k, k) for k in range(len(texts))} <= set(map(tuple, found[:, :2].tolist())), (every, edit)
+    # A common run that stands many times in a text is no sign of an item.
+    letters, _, firsts = find_letters(*text_buffer(pa.array([texts[-1][:12] * 200])))
+    assert not len(items.marked(letters, firsts))
+
+
 def test_edit_distance_within_a_text():
     patterns = np.array([[1, 2, 3, 4]] * 4, np.uint64)
     texts = np.array([[9, 1, 2, 3, 4, 9], [1, 2, 9, 3, 4, 9], [9, 2, 3, 4, 9, 9], [9, 9, 9, 9, 9, 9]], np.uint64)
