@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, NumericType, StringType
 
 from starforge.functions import ratio
 from starforge.sources import RAW_SCHEMAS, RawInputs
@@ -19,15 +19,39 @@ from starforge.sources import RAW_SCHEMAS, RawInputs
 MASK_BITS = 63
 
 
-def _comparable(column: Column, kind: DataType) -> Column:
-    """A value as text that is equal for equal values: text behind `t`, numbers behind `n`."""
+def _is_whole(number: Column) -> Column:
+    return (number == F.floor(number)) & (F.abs(number) < float(1 << 62))
+
+
+def _cell(column: Column, kind: DataType) -> tuple[Column, Column, Column]:
+    """A value as (value, whole, real), of which `_comparable` makes its key.
+
+    Doubles stay as they are in `real`, so that their text is made by code for one cell, not by code for each column.
+    """
+    no_text, no_whole, no_real = [F.lit(None).cast(t) for t in ("string", "long", "double")]
     if isinstance(kind, StringType):
-        return F.concat(F.lit("t"), column)
-    if isinstance(kind, (DoubleType, FloatType)):
-        whole = (column == F.floor(column)) & (F.abs(column) < float(1 << 62))
-        text = F.when(whole, column.cast("long").cast("string")).when(~F.isnan(column), column.cast("string"))
-        return F.concat(F.lit("n"), text)
-    return F.concat(F.lit("n"), column.cast("string"))
+        return column, no_whole, no_real
+    if isinstance(kind, DoubleType):
+        return no_text, no_whole, column
+    if isinstance(kind, FloatType):  # through its text, so that 0.1 equals the double 0.1
+        return no_text, no_whole, F.when(_is_whole(column), column.cast("double")).otherwise(column.cast("string").cast("double"))
+    if isinstance(kind, DecimalType):
+        text = column.cast("string")
+        whole = text.try_cast("long")
+        return F.when(whole.isNotNull(), "").otherwise(text), F.coalesce(whole, F.lit(0)), no_real
+    return F.when(column.isNotNull(), ""), column.cast("long"), no_real
+
+
+def _comparable(cells: DataFrame) -> DataFrame:
+    """Cells without nulls and NaN, with a key (value, whole) that is equal for equal values.
+
+    Texts have no `whole`. Whole numbers have no text in `value`; other numbers have theirs, and 0 in `whole`.
+    """
+    real, found = F.col("real"), F.col("real").isNotNull()
+    value = F.when(found, F.when(_is_whole(real), "").otherwise(real.cast("string"))).otherwise(F.col("value"))
+    whole = F.when(found, F.when(_is_whole(real), real.cast("long")).otherwise(0)).otherwise(F.col("whole"))
+    return (cells.where(F.col("value").isNotNull() | (found & ~F.isnan(real)))
+            .withColumns({"value": value, "whole": whole}).drop("real"))
 
 
 def value_index(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[str, str]]]:
@@ -42,11 +66,15 @@ def value_index(tables: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple[str
     masks = [f"mask_{k}" for k in range(-(-len(names) // MASK_BITS))]
     parts = []
     for table, df in tables.items():
-        cells = [F.struct(_comparable(F.col(f"`{c}`"), df.schema[c].dataType).alias("value"), *[
-                     F.lit(1 << number % MASK_BITS if number // MASK_BITS == k else 0).cast("long").alias(m)
-                     for k, m in enumerate(masks)]) for number, (t, c) in enumerate(names) if t == table]
-        parts.append(df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where(F.col("value").isNotNull()))
-    holders = (reduce(DataFrame.unionByName, parts).groupBy("value").agg(*[F.bit_or(m).alias(m) for m in masks])
+        cells = []
+        for number, (t, c) in enumerate(names):
+            if t == table:
+                value, whole, real = _cell(F.col(f"`{c}`"), df.schema[c].dataType)
+                cells.append(F.struct(value.alias("value"), whole.alias("whole"), real.alias("real"), *[
+                    F.lit(1 << number % MASK_BITS if number // MASK_BITS == k else 0).cast("long").alias(m)
+                    for k, m in enumerate(masks)]))
+        parts.append(_comparable(df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")))
+    holders = (reduce(DataFrame.unionByName, parts).groupBy("value", "whole").agg(*[F.bit_or(m).alias(m) for m in masks])
                .groupBy(*masks).agg(F.count(F.lit(1)).alias("n")))
     held = [F.when(F.col(masks[k // MASK_BITS]).bitwiseAND(F.lit(1 << k % MASK_BITS)) != 0, F.lit(k)) for k in range(len(names))]
     return holders.select(F.array_compact(F.array(*held)).alias("columns"), "n"), names
@@ -58,8 +86,9 @@ def column_overlaps(tables: dict[str, DataFrame]) -> DataFrame:
     index, names = value_index(tables)
     label = F.array(*[F.struct(F.lit(t).alias("table"), F.lit(c).alias("column")) for t, c in names])
     total = F.sum("n").over(Window.partitionBy("left"))
-    left = index.select("columns", "n", F.explode("columns").alias("left")).withColumn("left_values", total)
-    pairs = left.select("left", "left_values", "n", F.explode("columns").alias("right"))
+    # Every value lies in a column. A plain `explode` would have Spark check that for each value, before they are counted.
+    left = index.select("columns", "n", F.explode_outer("columns").alias("left")).withColumn("left_values", total)
+    pairs = left.select("left", "left_values", "n", F.explode_outer("columns").alias("right"))
     pairs = pairs.select(label[F.col("left")].alias("l"), label[F.col("right")].alias("r"), "left_values", "n")
     return (pairs.where(F.col("l.table") != F.col("r.table"))
             .groupBy(F.col("l.table").alias("left_table"), F.col("l.column").alias("left_column"),

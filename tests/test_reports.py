@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from decimal import Decimal
 
 from starforge.plans import airports, deliveries, discovery, stays
 from starforge.sources import RAW_SCHEMAS
@@ -32,6 +33,31 @@ def test_join_discovery_plan_does_not_grow_with_pairs(spark, sf0001):
     assert "Join" not in plan and plan.count("hashpartitioning(value") == 1
 
 
+def test_join_discovery_makes_keys_once_and_unpacks_columns_after_counting(spark):
+    """The work for a value does not grow with the table's columns, and columns are listed for counts, not for values."""
+    def plan(columns):
+        one = spark.createDataFrame([(1.5,) * columns], ", ".join(f"c{k} double" for k in range(columns)))
+        return discovery.column_overlaps({"l": one, "r": one})._jdf.queryExecution().optimizedPlan().toString()
+
+    assert plan(3).count("FLOOR(") == plan(9).count("FLOOR(")
+    assert not [line for line in plan(3).splitlines() if "Filter" in line and "array_compact" in line]
+
+
+def test_overlaps_of_odd_values_and_all_number_types(spark):
+    nan, inf, big = float("nan"), float("inf"), float(1 << 62)
+    left = spark.createDataFrame(
+        [(0.1, 0.1, "", Decimal("1.50"), Decimal(7), 7), (nan, nan, None, None, None, None), (-inf, big, "0", Decimal("0.50"), Decimal(10**30), 0),
+         (-0.0, -0.0, "0.5", Decimal("1.00"), Decimal(7), 1 << 62)],
+        "f float, d double, t string, m decimal(10,2), w decimal(38,0), i bigint")
+    right = spark.createDataFrame([(0.1, "", 7), (big, "0.5", 0), (-inf, "n", None), (1.5, None, 0)], "d double, t string, i int")
+    found = {(r.left_column, r.right_column): (r.left_values, r.shared)
+             for r in discovery.column_overlaps({"l": left, "r": right}).collect() if r.left_table == "l"}
+    assert found == {("f", "d"): (3, 2), ("f", "i"): (3, 1), ("d", "d"): (3, 2), ("d", "i"): (3, 1), ("t", "t"): (3, 2),
+                     ("w", "i"): (2, 1), ("i", "i"): (3, 2)}
+    empty = spark.createDataFrame([], right.schema)
+    assert discovery.column_overlaps({"l": left, "r": empty}).isEmpty()
+
+
 def test_survival_equals_a_plain_loop(spark):
     rng, start, end = random.Random(2), date(2016, 12, 1), date(2017, 1, 1)
     rows = [(start + timedelta(rng.randint(0, 40)) if rng.random() < 0.95 else None, rng.choice("xy")) for _ in range(400)]
