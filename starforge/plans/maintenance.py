compact_fact_files: shuffle rows to their new files once

Symptom: compact_fact_files shuffled 956 MB for 0.08 GB of input.
Evidence: Of three shuffles of all rows, one writes the uncompacted table, one arranged the safety copy by new file (332 MB), and one arranged the same rows again when they were written from the copy to the table (332 MB).
Fix: The safety copy is written by the tasks that read the table, without a shuffle. It only has to be complete before a month is replaced; the files are formed on the way back.
Effect: at 1 GB of input CPU 1543 -> 1159 s, shuffle 9.65 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.57 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1376 -> 1376 MB; at 6 GB of input CPU 6301 -> 4700 s, shuffle 58.31 -> 37.92 GB, spill 14.65 -> 14.49 GB, read 15.42 -> 15.44 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1221 -> 1082 s, shuffle 9.57 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.56 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 1376 -> 1376 MB.

@@ -188,7 +188,8 @@ def _rewrite(spark: SparkSession, table: DataFrame, table_path: str, journal: st
     placed = (table.select("*", turn.alias("_turn")).join(F.broadcast(plan), same)
               .select(*table.columns, (F.col("_first") + F.col("_turn") % F.col("_files")).cast("int").alias(NEW_FILE)))
     staging = new_run_folder(spark, "compact")
-    placed.repartitionById(total, F.col(NEW_FILE)).write.parquet(staging)
+    # The copy only has to be complete. Rows are dealt to their new files once, on the way back to the table.
+    placed.write.parquet(staging)
     staged = spark.read.schema(placed.schema).parquet(staging)
     copied = {tuple(r[c] for c in cols): r["rows"] for r in
               staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows")).collect()}
@@ -207,9 +208,9 @@ def compact_partitions(spark: SparkSession, table_path: str,
                        target_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition of a Parquet table into files near `target_bytes`.
 
-    All partitions that need it are copied to the shared folder at once, a task
-    for each new file, checked and noted in a journal; then the copies replace
-    them. A rerun after a stop first puts back, from its copy, a partition that
+    All partitions that need it are copied to the shared folder at once, checked
+    and noted in a journal; then the copies replace them, a task for each new
+    file. A rerun after a stop first puts back, from its copy, a partition that
     is missing. The journal belongs
     to the table's path, so the rerun needs the same shared folder.
     Returns (partition..., rows).

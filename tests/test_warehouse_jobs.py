@@ -153,3 +153,35 @@ def test_compaction_rewrites_all_months_at_once(spark, monkeypatch):
     assert len(replaced) == 1 and rows(after.select("v", *cols)) == rows(rows_of)
     sizes = [r.rows for r in after.groupBy("_metadata.file_path").agg(F.count("*").alias("rows")).collect()]
     assert len(sizes) == 8 and min(sizes) > 300
+
+
+def test_compaction_deals_rows_to_new_files_once(spark, monkeypatch):
+    path, cols = f"{new_run_folder(spark, 'test-compact')}/table", ["y", "m"]
+    rows_of = spark.range(400).selectExpr("if(id % 5 = 0, null, id) v", "2015 y", "if(id < 300, 1, 2) m")
+    rows_of = rows_of.union(rows_of.where("v < 9 OR v IS NULL"))
+    rows_of.repartition(4).write.partitionBy(*cols).parquet(path)
+    dealt, frame = [], type(rows_of)
+    deal = frame.repartitionById
+    monkeypatch.setattr(frame, "repartitionById", lambda df, *args: (dealt.append(args), deal(df, *args))[1])
+    maintenance.compact_partitions(spark, path, cols)
+    after = spark.read.parquet(path)
+    assert len(dealt) == 1 and after.select("_metadata.file_path").distinct().count() == 2
+    assert sorted(map(repr, after.select("v", *cols).collect())) == sorted(map(repr, rows_of.collect()))
+
+
+def test_compaction_stopped_while_a_month_was_gone_brings_it_back(spark, monkeypatch):
+    path, cols = f"{new_run_folder(spark, 'test-compact')}/table", ["y", "m"]
+    rows_of = spark.range(90).selectExpr("id v", "2015 y", "int(id % 3) m")
+    rows_of.repartition(4).write.partitionBy(*cols).parquet(path)
+
+    def stopping(*args):
+        rows_of.limit(0).drop(*cols).write.mode("overwrite").parquet(maintenance.partition_path(path, cols, (2015, 1)))
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(maintenance, "replace_partitions", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        maintenance.compact_partitions(spark, path, cols)
+    monkeypatch.undo()
+    assert read(spark, path).count() == 60
+    maintenance.compact_partitions(spark, path, cols)
+    assert rows(read(spark, path).select("v", *cols)) == rows(rows_of)
